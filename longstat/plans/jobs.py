@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from longstat.operators import audits as a
 from longstat.operators import codelists as cl
 from longstat.operators import gold as g
+from longstat.operators import reconcile as rc
 from longstat.operators import reports as r
 from longstat.operators import silver as s
 from longstat.session import new_run_dir
@@ -169,3 +171,146 @@ def country_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def annotation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.annotation_check(read_table(spark, base_dir, "anomaly_notes"), _gold(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- audits
+
+def _obs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return a.observation_tables(read_table(spark, base_dir, "obs_totals"),
+                                read_table(spark, base_dir, "obs_detail"))
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL and blank counts per column of the three Bronze observation tables."""
+    return a.null_profile({t: read_table(spark, base_dir, t)
+                           for t in ("obs_totals", "obs_detail", "obs_export")})
+
+
+def unknown_geos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geo codes unknown to the country reference."""
+    return a.unknown_geos({t: read_table(spark, base_dir, t) for t in ("obs_totals", "obs_detail")},
+                          read_table(spark, base_dir, "countries"))
+
+
+def unparseable_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value texts that the number rule turns into NULL."""
+    return a.unparseable_values({t: read_table(spark, base_dir, t) for t in ("obs_totals", "obs_detail")})
+
+
+def flag_code_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag codes per table and the Silver flag each decodes to."""
+    return a.flag_code_profile({t: read_table(spark, base_dir, t) for t in ("obs_totals", "obs_detail")})
+
+
+def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First, last and missing years of each totals series."""
+    return a.series_gaps(read_table(spark, base_dir, "obs_totals"))
+
+
+def late_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per dataflow that arrived after its first load."""
+    return a.late_loaded_rows(_obs(spark, base_dir))
+
+
+def repeated_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Natural keys that occur on more than one Bronze row."""
+    return a.repeated_key_report(_obs(spark, base_dir))
+
+
+def latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze rows of each key's latest load, repeats dropped."""
+    return a.latest_observations(_obs(spark, base_dir))
+
+
+def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count against distinct natural keys per observation table."""
+    return a.key_uniqueness({
+        "obs_totals": (read_table(spark, base_dir, "obs_totals"), a.KEYS["obs_totals"]),
+        "obs_detail": (read_table(spark, base_dir, "obs_detail"), a.KEYS["obs_detail"]),
+        "obs_export": (read_table(spark, base_dir, "obs_export"), a.KEYS["obs_export"]),
+    })
+
+
+def unresolved_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes in the observations without a label in the codelist lookup."""
+    return a.unresolved_labels({t: read_table(spark, base_dir, t) for t in ("obs_totals", "obs_detail")},
+                               _code_reference(spark, base_dir))
+
+
+def export_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported share of generated tonnage per dataflow, geo and year."""
+    return a.export_share(read_table(spark, base_dir, "obs_detail"))
+
+
+def export_mass_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export-lens tonnage per operation and its DSP + RCV = GEN residual."""
+    return a.export_mass_balance(read_table(spark, base_dir, "obs_detail"))
+
+
+def approx_series_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct series per detail dataflow."""
+    return a.approx_series_count(read_table(spark, base_dir, "obs_detail"))
+
+
+def approx_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of values per dataflow, operation and unit."""
+    return a.approx_value_quantiles(read_table(spark, base_dir, "obs_detail"))
+
+
+def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per Bronze table, entries and lists for the codelists."""
+    tables = {t: read_table(spark, base_dir, t) for t in ("obs_totals", "obs_detail", "obs_export")}
+    return a.load_report(tables, _codelists(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- reconciliation
+
+def _datasets(spark: SparkSession, base_dir: str):
+    return rc.datasets(read_table(spark, base_dir, "obs_export"),
+                       read_table(spark, base_dir, "obs_totals"),
+                       read_table(spark, base_dir, "obs_detail"))
+
+
+def diff_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export-versus-API diff counters per dataset."""
+    return rc.diff_summary(_datasets(spark, base_dir))
+
+
+def shifted_control_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same diff with API periods moved one year later (negative control)."""
+    return rc.diff_summary(_datasets(spark, base_dir), shift=1)
+
+
+def reconcile_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict per dataset: unique keys, clean real diff, non-clean control."""
+    return rc.reconcile(_datasets(spark, base_dir))
+
+
+def diff_by_dataflow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Diff counters per dataset and dataflow."""
+    return rc.diff_by_dataflow(_datasets(spark, base_dir))
+
+
+def diff_cell_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every differing measure cell of matched keys."""
+    return rc.diff_cell_listing(_datasets(spark, base_dir))
+
+
+def symmetric_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows present on one side only, export against API."""
+    export = read_table(spark, base_dir, "obs_export")
+    api = rc.scope_to_export(rc.api_side(read_table(spark, base_dir, "obs_totals"))
+                             .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))), export)
+    return rc.symmetric_difference(rc.export_side(export), api)
+
+
+def vintage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dataflow versions and release stamps of export and API per flow."""
+    return rc.vintage_check(read_table(spark, base_dir, "obs_export"),
+                            [read_table(spark, base_dir, "obs_totals"),
+                             read_table(spark, base_dir, "obs_detail")])
+
+
+def label_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels inlined in the export against codelist labels."""
+    return rc.label_parity(read_table(spark, base_dir, "obs_export"), _code_reference(spark, base_dir))
