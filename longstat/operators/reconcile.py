@@ -66,27 +66,29 @@ def shift_period(api: DataFrame, by: int = 1) -> DataFrame:
                           (strict_year("time_period", "time_period") + F.lit(by)).cast("string"))
 
 
-def _groups(side: DataFrame, prefix: str) -> DataFrame:
-    cols = KEY + list(MEASURES.values())
+def _groups(side: DataFrame, prefix: str, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    cols = list(key) + list(measures)
     g = side.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return g.select(*[F.col(c).alias(prefix + c) for c in cols + ["n"]])
 
 
-def paired_groups(raw: DataFrame, api: DataFrame) -> DataFrame:
+def paired_groups(raw: DataFrame, api: DataFrame, key: Sequence[str] = KEY,
+                  measures: Sequence[str] = tuple(MEASURES.values())) -> DataFrame:
     """Full outer join of the two sides' (key, measures) groups on the exact key.
 
     ``==`` makes NULL key parts never match; every row carries ``r_n``/``a_n``
-    multiplicities (0 on the missing side).
+    multiplicities (0 on the missing side).  Both sides are hash-partitioned
+    on the key by their own aggregation, which the join reuses.
     """
-    r, a = _groups(raw, "r_"), _groups(api, "a_")
+    r, a = _groups(raw, "r_", key, measures), _groups(api, "a_", key, measures)
     cond = None
-    for k in KEY:
+    for k in key:
         c = F.col("r_" + k) == F.col("a_" + k)
         cond = c if cond is None else cond & c
     j = r.join(a, cond, "full_outer")
     return (j.withColumn("r_n", F.coalesce("r_n", F.lit(0)))
              .withColumn("a_n", F.coalesce("a_n", F.lit(0)))
-             .withColumn("dataflow", F.coalesce("r_dataflow", "a_dataflow")))
+             .withColumn(key[0], F.coalesce("r_" + key[0], "a_" + key[0])))
 
 
 def _counter_aggs() -> list[Column]:
@@ -250,6 +252,36 @@ def label_parity(export: DataFrame, code_reference: DataFrame,
                     F.col("export_label").eqNullSafe(F.col("codelist_label")).alias("matches"))
 
 
+def release_diff(new: DataFrame, current: DataFrame) -> DataFrame:
+    """A newly landed release against the current Bronze load, per flow id.
+
+    Versions change between releases, so rows pair on the flow id (the
+    dataflow without agency and version).  Only flows present in the new
+    release count.
+    """
+    key = ["flow_id", "freq", "wst_oper", "waste", "unit", "geo", "time_period"]
+    measures = ["obs_value", "obs_flag"]
+    new = new.withColumn("flow_id", flow_id("dataflow"))
+    flows = new.select(F.col("flow_id").alias("__f")).distinct()
+    current = (current.withColumn("flow_id", flow_id("dataflow"))
+               .join(broadcast_checked(flows), F.col("flow_id") == F.col("__f"), "left_semi"))
+    paired = paired_groups(current, new, key, measures)
+    both = (F.col("r_n") > 0) & (F.col("a_n") > 0)
+    pairs = F.col("r_n") * F.col("a_n")
+
+    def differing(cond: Column) -> Column:
+        return F.sum(F.when(both & cond, pairs).otherwise(0)).cast("bigint")
+
+    return paired.groupBy("flow_id").agg(
+        F.sum(F.when(F.col("a_n") == 0, F.col("r_n")).otherwise(0)).cast("bigint").alias("keys_only_in_current"),
+        F.sum(F.when(F.col("r_n") == 0, F.col("a_n")).otherwise(0)).cast("bigint").alias("keys_only_in_new"),
+        F.sum(F.when(both, pairs).otherwise(0)).cast("bigint").alias("keys_matched"),
+        differing(~F.col("r_obs_value").eqNullSafe(F.col("a_obs_value"))).alias("obs_value_diff"),
+        differing(~F.col("r_obs_flag").eqNullSafe(F.col("a_obs_flag"))).alias("obs_flag_diff"),
+        differing(~typed_value("r_obs_value").eqNullSafe(typed_value("a_obs_value")))
+        .alias("obs_value_numeric_diff"))
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -18,6 +18,8 @@ from longstat.operators import reconcile as rc
 from longstat.operators import reports as r
 from longstat.operators import silver as s
 from longstat.session import new_run_dir
+from longstat.sources import ingest
+from longstat.sources import landed_csv as lc
 from longstat.sources.structure import dsd_codes as _dsd_codes
 from longstat.sources.structure import dsd_components as _dsd_components
 from longstat.sources.structure import dsd_guard_report as _dsd_guard_report
@@ -314,3 +316,54 @@ def vintage_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels inlined in the export against codelist labels."""
     return rc.label_parity(read_table(spark, base_dir, "obs_export"), _code_reference(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- ingest
+
+def _landed(spark: SparkSession, base_dir: str, file_format: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return read_table(spark, base_dir, "landed_files").filter(F.col("file_format") == file_format)
+
+
+def ingest_api_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse landed codes-only CSV files into the Bronze table; quarantine and drift beside it."""
+    out = new_run_dir(spark, "bronze_api")
+    result = ingest.ingest_api_files(_landed(spark, base_dir, "sdmx_csv"), out + "/bronze",
+                                     out + "/quarantine", out + "/header_drift")
+    return result.rows
+
+
+def ingest_labelled_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load landed labelled CSV exports by position into the export Bronze table."""
+    out = new_run_dir(spark, "bronze_export")
+    result = ingest.ingest_labelled_exports(_landed(spark, base_dir, "labelled_csv"), out + "/bronze",
+                                            out + "/quarantine")
+    return result.rows
+
+
+def _staged_api_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.stage_parse(_landed(spark, base_dir, "sdmx_csv"), new_run_dir(spark, "parsed_api"))
+
+
+def header_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed API file: header against the expected columns and data rows."""
+    return lc.header_drift(_staged_api_parse(spark, base_dir))
+
+
+def duplicate_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files whose bodies are byte-identical."""
+    return lc.duplicate_landings(read_table(spark, base_dir, "landed_files"))
+
+
+def invalid_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingested API records whose period is not a plain year."""
+    return ingest.invalid_periods(lc.api_rows(_staged_api_parse(spark, base_dir)))
+
+
+def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newly landed release against the current Bronze load, per flow."""
+    new = lc.api_rows(_staged_api_parse(spark, base_dir))
+    current = (rc.api_side(read_table(spark, base_dir, "obs_totals"))
+               .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))))
+    return rc.release_diff(rc.api_side(new), current)
