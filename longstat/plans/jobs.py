@@ -18,7 +18,8 @@ from longstat.operators import reconcile as rc
 from longstat.operators import reports as r
 from longstat.operators import silver as s
 from longstat.session import new_run_dir
-from longstat.sources import ingest
+from longstat.plans import refresh
+from longstat.sources import extract, ingest
 from longstat.sources import landed_csv as lc
 from longstat.sources.structure import dsd_codes as _dsd_codes
 from longstat.sources.structure import dsd_components as _dsd_components
@@ -367,3 +368,33 @@ def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     current = (rc.api_side(read_table(spark, base_dir, "obs_totals"))
                .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))))
     return rc.release_diff(rc.api_side(new), current)
+
+
+# --------------------------------------------------------------------------- extract and refresh
+
+def _stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = new_run_dir(spark, "gold")
+    _gold(spark, base_dir).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the sorted CSV extract of Gold; returns its rows with file positions."""
+    return extract.write_extract(_stored_gold(spark, base_dir), new_run_dir(spark, "extract"))
+
+
+def read_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the extract, then read it back under the Gold schema."""
+    path = new_run_dir(spark, "extract")
+    extract.write_extract(_stored_gold(spark, base_dir), path)
+    return extract.read_extract(spark, path)
+
+
+def refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole refresh in dependency order; one row per produced table."""
+    return refresh.refresh_run(spark, read_table(spark, base_dir, "landed_files"),
+                               read_table(spark, base_dir, "structure_docs"),
+                               read_table(spark, base_dir, "obs_totals"),
+                               read_table(spark, base_dir, "countries"),
+                               read_table(spark, base_dir, "anomaly_notes"),
+                               new_run_dir(spark, "refresh"))
