@@ -147,18 +147,26 @@ def observation_tables(totals: DataFrame, detail: DataFrame) -> dict[str, DataFr
 
 
 def repeated_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Natural keys on two or more rows: rows, distinct rows, loads, values and latest load."""
+    """Natural keys on two or more rows: rows, distinct rows, loads, values and latest load.
+
+    Keys are counted first (one partial aggregate); only rows of repeated keys
+    are then reduced to distinct whole rows and summarised, so the detailed
+    aggregation sees a small fraction of the table and needs no distinct
+    aggregate expansion.
+    """
     frames = []
     for name, df in tables.items():
         df = with_waste(df).select(*OBS_COLUMNS)
-        whole = F.struct(*[F.col(c) for c in OBS_COLUMNS])
-        per_key = (df.groupBy(*DETAIL_KEY).agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.count_distinct(whole).cast("bigint").alias("n_distinct_rows"),
-            F.count_distinct("_loaded_at").cast("bigint").alias("n_loads"),
+        repeated = (df.groupBy(*DETAIL_KEY).agg(F.count(F.lit(1)).alias("__n"))
+                    .filter(F.col("__n") >= 2).drop("__n"))
+        rows = df.join(repeated, [df[k].eqNullSafe(repeated[k]) for k in DETAIL_KEY], "left_semi")
+        whole = rows.groupBy(*OBS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+        per_key = whole.groupBy(*DETAIL_KEY).agg(
+            F.sum("__copies").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
+            F.size(F.collect_set("_loaded_at")).cast("bigint").alias("n_loads"),
             F.array_sort(F.collect_set("OBS_VALUE")).alias("obs_values"),
             F.max("_loaded_at").alias("latest_loaded_at"))
-            .filter(F.col("n_rows") >= 2))
         frames.append(_tag(per_key.select(
             F.col("DATAFLOW").alias("dataflow"), "freq", "wst_oper", "waste", "unit", "geo",
             F.col("TIME_PERIOD").alias("time_period"), "n_rows", "n_distinct_rows", "n_loads",

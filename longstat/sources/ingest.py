@@ -33,6 +33,20 @@ def _write(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    Landed files are large rows, so a small table may arrive in fewer input
+    splits than there are cores; it is then redistributed by file id.  A big
+    table already has more splits than cores and is parsed where it is read.
+    """
+    spark = landed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores, "file_id")
+    return landed
+
+
 def stage_parse(landed: DataFrame, staging: str) -> DataFrame:
     """Parse every landed file once and store the parse (status, header, records).
 
@@ -40,7 +54,7 @@ def stage_parse(landed: DataFrame, staging: str) -> DataFrame:
     computed once, and later filters and explodes work on stored columns
     rather than on re-derived regular-expression results.
     """
-    return _write(lc.parse_files(landed), staging)
+    return _write(lc.parse_files(spread(landed)), staging)
 
 
 def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: str,

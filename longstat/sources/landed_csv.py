@@ -53,9 +53,14 @@ def _unquote(f: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields as text, quotes removed (empty fields stay '')."""
+    """The record's fields as text, quotes removed (empty fields stay '').
+
+    A record without any quote is split on commas directly; only quoted
+    records take the regular-expression path.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(
+        F.split(record, ",", -1))
 
 
 def _nullify(c: Column) -> Column:
@@ -67,7 +72,7 @@ def parse_files(landed: DataFrame) -> DataFrame:
     header, rows``.
 
     ``status`` is NULL for a readable file, else the reason it is rejected;
-    ``rows`` holds the data records, each an array of field texts.  Each step
+    ``rows`` holds the data records as raw text (``split_fields`` splits one).  Each step
     is its own projection: the optimiser keeps an expensive array that later
     steps read several times as one computed column instead of inlining it.
     """
@@ -79,30 +84,40 @@ def parse_files(landed: DataFrame) -> DataFrame:
                    F.regexp_extract_all("__text", F.lit(RECORD_PATTERN), 0).alias("__pieces"))
     s3 = s2.select(*meta, "__null", "__len", "__blank",
                    F.aggregate("__pieces", F.lit(0), lambda acc, p: acc + F.length(p)).alias("__covered"),
-                   F.transform(F.filter(F.transform("__pieces",
-                                                    lambda p: F.regexp_replace(p, r"(?:\r\n|\n|\r)\z", "")),
-                                        lambda r: r != F.lit("")),
-                               split_fields).alias("__parsed"))
+                   F.filter(F.transform("__pieces", lambda p: F.regexp_replace(p, r"(?:\r\n|\n|\r)\z", "")),
+                            lambda r: r != F.lit("")).alias("__records"))
     s4 = s3.select(*meta, "__null", "__len", "__blank", "__covered",
-                   F.coalesce(F.get("__parsed", 0), F.array().cast("array<string>")).alias("header"),
-                   F.slice("__parsed", 2, F.greatest(F.size("__parsed") - 1, F.lit(0))).alias("rows"))
+                   F.coalesce(split_fields(F.get("__records", 0)), F.array().cast("array<string>")).alias("header"),
+                   F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))).alias("rows"))
     status = (F.when(F.col("__null") | F.col("__blank"), F.lit("empty body"))
                .when(F.col("__covered") != F.col("__len"), F.lit("malformed quoting"))
-               .when(F.exists("rows", lambda r: F.size(r) != F.size("header")),
+               .when(F.exists("rows", lambda r: F.size(split_fields(r)) != F.size("header")),
                      F.lit("record width differs from header")))
     return s4.select(*meta, status.alias("status"), "header", "rows")
 
 
 def api_rows(parsed: DataFrame) -> DataFrame:
-    """Bronze API rows of readable files, fields mapped to columns by header name."""
+    """Bronze API rows of readable files, fields mapped to columns by header name.
+
+    Column positions are looked up once per file; each record is turned into
+    a struct inside the file's row and the structs are inlined, so nothing
+    file-sized is carried along with every output row.
+    """
     ok = parsed.filter(F.col("status").isNull())
-    rows = ok.select("path", "landed_at", "header", F.explode("rows").alias("__r"))
-    cols = []
-    for name in API_HEADER:
-        pos = F.array_position(F.col("header"), name).cast("int")
-        value = F.when(pos > 0, F.element_at(F.col("__r"), F.greatest(pos, F.lit(1))))
-        cols.append(_nullify(value).alias(API_COLUMN_FOR.get(name, name)))
-    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
+    positions = ok.select("path", "landed_at", "rows", *[
+        F.array_position(F.col("header"), name).cast("int").alias(f"__p{i}")
+        for i, name in enumerate(API_HEADER)])
+
+    def to_struct(r: Column) -> Column:
+        return F.struct(*[
+            _nullify(F.when(F.col(f"__p{i}") > 0, F.element_at(r, F.greatest(F.col(f"__p{i}"), F.lit(1)))))
+            .alias(API_COLUMN_FOR.get(name, name))
+            for i, name in enumerate(API_HEADER)])
+
+    rows = positions.select("path", "landed_at",
+                            F.inline(F.transform(F.transform("rows", split_fields), to_struct)))
+    return rows.select(*[API_COLUMN_FOR.get(n, n) for n in API_HEADER],
+                       F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
 
 
 def labelled_status(parsed: DataFrame) -> DataFrame:
@@ -115,17 +130,22 @@ def labelled_status(parsed: DataFrame) -> DataFrame:
 def labelled_rows(parsed: DataFrame) -> DataFrame:
     """Bronze export rows by position: 21 fields, or 19 without waste and its label."""
     ok = labelled_status(parsed).filter(F.col("status").isNull())
-    rows = ok.select("path", "landed_at", F.size("header").alias("__w"), F.explode("rows").alias("__r"))
-    cols = []
-    for name in LABELLED_COLUMNS:
-        wide = F.element_at(F.col("__r"), LABELLED_COLUMNS.index(name) + 1)
-        if name in LABELLED_NARROW:
-            narrow = F.element_at(F.col("__r"), LABELLED_NARROW.index(name) + 1)
-            value = F.when(F.col("__w") == 21, wide).otherwise(narrow)
-        else:
-            value = F.when(F.col("__w") == 21, wide)
-        cols.append(_nullify(value).alias(name))
-    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
+    wide = F.size("header") == 21
+
+    def to_struct(r: Column) -> Column:
+        cols = []
+        for name in LABELLED_COLUMNS:
+            at_wide = F.element_at(r, LABELLED_COLUMNS.index(name) + 1)
+            if name in LABELLED_NARROW:
+                value = F.when(wide, at_wide).otherwise(F.element_at(r, LABELLED_NARROW.index(name) + 1))
+            else:
+                value = F.when(wide, at_wide)
+            cols.append(_nullify(value).alias(name))
+        return F.struct(*cols)
+
+    rows = ok.select("path", "landed_at", F.inline(F.transform(F.transform("rows", split_fields), to_struct)))
+    return rows.select(*LABELLED_COLUMNS, F.col("path").alias("_source_uri"),
+                       F.col("landed_at").alias("_loaded_at"))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

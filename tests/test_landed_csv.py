@@ -54,14 +54,16 @@ def python_parse(body: str):
 
 def spark_parse(spark, rows):
     landed = spark.createDataFrame(rows, SCHEMA)
-    parsed = lc.parse_files(landed).collect()
+    from pyspark.sql import functions as F
+
+    parsed = lc.parse_files(landed).withColumn("fields", F.transform("rows", lc.split_fields)).collect()
     out = {}
     for r in parsed:
         if r["status"] is not None:
             out[r["file_id"]] = None
         else:
-            out[r["file_id"]] = (list(r["header"]),
-                                 [[f if f != "" else None for f in row] for row in r["rows"]])
+            out[r["file_id"]] = (list(r["header"]), [[f if f != "" else None for f in row]
+                                                     for row in r["fields"]])
     return out
 
 
