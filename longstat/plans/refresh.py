@@ -96,6 +96,25 @@ def read_gold(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema(GOLD_SCHEMA).parquet(f"{state_dir}/gold").select(*GOLD_COLUMNS)
 
 
+def recompute_dataflows(bronze_totals: DataFrame, dataflows: DataFrame, countries: DataFrame,
+                        notes: DataFrame, state_dir: str) -> int:
+    """Rebuild the Gold partitions of the given dataflows from all their Bronze rows.
+
+    ``dataflows`` has one ``dataflow`` column; the Bronze rows of those
+    dataflows are selected by a semi-join and only their partitions of the
+    stored Gold table are replaced.
+    """
+    n = dataflows.count()
+    if n:
+        keys = dataflows.select(F.col("dataflow").alias("DATAFLOW")).distinct()
+        affected = bronze_totals.join(broadcast_checked(keys), "DATAFLOW", "left_semi")
+        gold = gold_country_year(affected, countries, notes)
+        (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dataflow").parquet(f"{state_dir}/gold"))
+        log.info("refreshed Gold for %d dataflows", n)
+    return n
+
+
 def refresh_gold(bronze_totals: DataFrame, countries: DataFrame, notes: DataFrame,
                  state_dir: str) -> int:
     """Recompute Gold only for dataflows whose Bronze rows changed; returns how many changed.
@@ -112,14 +131,7 @@ def refresh_gold(bronze_totals: DataFrame, countries: DataFrame, notes: DataFram
     stored = spark.read.parquet(fp_path) if _path_exists(spark, fp_path) else None
     changed_dataflows(current, stored).write.mode("overwrite").parquet(f"{state_dir}/changed")
     changed = spark.read.parquet(f"{state_dir}/changed")
-    n_changed = changed.count()
-    if n_changed:
-        affected = bronze_totals.join(broadcast_checked(changed.withColumnRenamed("dataflow", "DATAFLOW")),
-                                      "DATAFLOW", "left_semi")
-        gold = gold_country_year(affected, countries, notes)
-        (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dataflow").parquet(f"{state_dir}/gold"))
-        log.info("refreshed Gold for %d dataflows", n_changed)
+    n_changed = recompute_dataflows(bronze_totals, changed, countries, notes, state_dir)
     # the fingerprints are replaced last: a refresh stopped before this point recomputes again
     current.write.mode("overwrite").parquet(fp_path)
     return n_changed
