@@ -21,6 +21,8 @@ from longstat.functions.values import flow_id, strict_year, typed_value
 
 # Comparison columns shared by both sides after projection.
 KEY = ["dataflow", "freq", "wst_oper", "waste", "unit", "geo", "time_period"]
+# Totals carry no waste category: their key leaves it out (a NULL part never matches).
+TOTALS_KEY = [k for k in KEY if k != "waste"]
 MEASURES = {"OBS_VALUE": "obs_value", "OBS_FLAG": "obs_flag", "CONF_STATUS": "conf_status"}
 DIFF_COUNTERS = ["keys_only_in_raw", "keys_only_in_api", "keys_matched", "obs_value_diff",
                  "obs_flag_diff", "conf_status_diff", "obs_value_numeric_diff"]
@@ -49,14 +51,19 @@ def scope_to_export(api: DataFrame, export: DataFrame) -> DataFrame:
     return api.join(broadcast_checked(ids), F.col("dataflow") == F.col("__id"), "left_semi")
 
 
-def datasets(export: DataFrame, totals: DataFrame, detail: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """The two compared datasets: (raw, api) in comparison form, API scoped to the export's flows."""
+def datasets(export: DataFrame, totals: DataFrame, detail: DataFrame
+             ) -> dict[str, tuple[DataFrame, DataFrame, list[str]]]:
+    """The two compared datasets: (raw, api, key), API scoped to the export's flows.
+
+    Totals pair export rows without a waste category with the totals table on
+    a key without ``waste``; detail pairs the rest with the detail table.
+    """
     raw = export_side(export)
     return {
         "totals": (raw.filter(F.col("waste").isNull()),
-                   scope_to_export(api_side(totals), export)),
+                   scope_to_export(api_side(totals), export), TOTALS_KEY),
         "detail": (raw.filter(F.col("waste").isNotNull()),
-                   scope_to_export(api_side(detail), export)),
+                   scope_to_export(api_side(detail), export), KEY),
     }
 
 
@@ -100,15 +107,17 @@ def _counter_aggs() -> list[Column]:
 
     numeric = F.sum(F.when(both & ~typed_value("r_obs_value").eqNullSafe(typed_value("a_obs_value")),
                            pairs).otherwise(0))
-    return [
-        F.sum(F.when(F.col("a_n") == 0, F.col("r_n")).otherwise(0)).cast("bigint").alias("keys_only_in_raw"),
-        F.sum(F.when(F.col("r_n") == 0, F.col("a_n")).otherwise(0)).cast("bigint").alias("keys_only_in_api"),
-        F.sum(F.when(both, pairs).otherwise(0)).cast("bigint").alias("keys_matched"),
-        differing("obs_value").cast("bigint").alias("obs_value_diff"),
-        differing("obs_flag").cast("bigint").alias("obs_flag_diff"),
-        differing("conf_status").cast("bigint").alias("conf_status_diff"),
-        numeric.cast("bigint").alias("obs_value_numeric_diff"),
+    counters = [
+        (F.sum(F.when(F.col("a_n") == 0, F.col("r_n")).otherwise(0)), "keys_only_in_raw"),
+        (F.sum(F.when(F.col("r_n") == 0, F.col("a_n")).otherwise(0)), "keys_only_in_api"),
+        (F.sum(F.when(both, pairs).otherwise(0)), "keys_matched"),
+        (differing("obs_value"), "obs_value_diff"),
+        (differing("obs_flag"), "obs_flag_diff"),
+        (differing("conf_status"), "conf_status_diff"),
+        (numeric, "obs_value_numeric_diff"),
     ]
+    # an empty comparison counts zero everywhere
+    return [F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in counters]
 
 
 def _with_total(df: DataFrame) -> DataFrame:
@@ -120,44 +129,46 @@ def _with_total(df: DataFrame) -> DataFrame:
     return df.withColumn("total_differences", total.cast("bigint"))
 
 
-def diff_counters(raw: DataFrame, api: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def diff_counters(raw: DataFrame, api: DataFrame, by: Sequence[str] = (),
+                  key: Sequence[str] = KEY) -> DataFrame:
     """Diff counters (optionally per ``by`` columns of the paired groups) with their total."""
-    paired = paired_groups(raw, api)
+    paired = paired_groups(raw, api, key)
     agg = paired.groupBy(*by).agg(*_counter_aggs()) if by else paired.agg(*_counter_aggs())
     return _with_total(agg)
 
 
-def diff_summary(sets: dict[str, tuple[DataFrame, DataFrame]], shift: int = 0) -> DataFrame:
+def diff_summary(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]], shift: int = 0) -> DataFrame:
     """One row of counters per dataset; ``shift`` moves API periods first (negative control)."""
     frames = []
-    for name, (raw, api) in sets.items():
+    for name, (raw, api, key) in sets.items():
         if shift:
             api = shift_period(api, shift)
-        frames.append(diff_counters(raw, api).select(F.lit(name).alias("dataset"), *DIFF_COUNTERS,
+        frames.append(diff_counters(raw, api, key=key).select(F.lit(name).alias("dataset"), *DIFF_COUNTERS,
                                                      "total_differences"))
     return _union(frames)
 
 
-def diff_by_dataflow(sets: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def diff_by_dataflow(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -> DataFrame:
     """Counters per dataset and dataflow (export id, or API id for API-only rows)."""
     frames = []
-    for name, (raw, api) in sets.items():
-        frames.append(diff_counters(raw, api, by=["dataflow"])
+    for name, (raw, api, key) in sets.items():
+        frames.append(diff_counters(raw, api, by=["dataflow"], key=key)
                       .select(F.lit(name).alias("dataset"), "dataflow", *DIFF_COUNTERS, "total_differences"))
     return _union(frames)
 
 
-def diff_cell_listing(sets: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def diff_cell_listing(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -> DataFrame:
     """Every differing measure cell of matched pairs, both texts, one row per pair and measure."""
     frames = []
-    for name, (raw, api) in sets.items():
-        paired = paired_groups(raw, api).filter((F.col("r_n") > 0) & (F.col("a_n") > 0))
+    for name, (raw, api, key) in sets.items():
+        paired = paired_groups(raw, api, key).filter((F.col("r_n") > 0) & (F.col("a_n") > 0))
         cells = F.array(*[
             F.struct(F.lit(src).alias("measure"), F.col("r_" + m).alias("raw_value"),
                      F.col("a_" + m).alias("api_value"))
             for src, m in MEASURES.items()])
         diff = F.filter(cells, lambda c: ~c["raw_value"].eqNullSafe(c["api_value"]))
-        rows = (paired.select(*[F.col("r_" + k).alias(k) for k in KEY], "r_n", "a_n",
+        key_cols = [F.col("r_" + k).alias(k) if k in key else F.lit(None).cast("string").alias(k) for k in KEY]
+        rows = (paired.select(*key_cols, "r_n", "a_n",
                               F.explode(diff).alias("__c"))
                 .withColumn("__copy", F.explode(F.sequence(F.lit(1), (F.col("r_n") * F.col("a_n")).cast("int")))))
         frames.append(rows.select(F.lit(name).alias("dataset"), *KEY, "__c.measure", "__c.raw_value",
@@ -173,15 +184,15 @@ def symmetric_difference(raw: DataFrame, api: DataFrame) -> DataFrame:
             .unionByName(api.subtract(raw).select(F.lit("api_only").alias("side"), *cols)))
 
 
-def side_key_unique(side: DataFrame) -> DataFrame:
+def side_key_unique(side: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One row: rows on the side and whether its natural key is unique (NULL equal to NULL)."""
-    per_key = side.groupBy(*KEY).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = side.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
     return per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
                        F.coalesce(F.max("__n"), F.lit(0)).alias("__max")) \
         .select("rows", (F.col("__max") <= 1).alias("unique"))
 
 
-def reconcile(sets: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def reconcile(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -> DataFrame:
     """Verdict per dataset: unique keys, zero real differences and a non-clean shifted control.
 
     The key check runs first (two one-row aggregates per dataset); the real
@@ -189,16 +200,16 @@ def reconcile(sets: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """
     spark = next(iter(sets.values()))[0].sparkSession
     frames = []
-    for name, (raw, api) in sets.items():
-        rk = side_key_unique(raw).first()
-        ak = side_key_unique(api).first()
+    for name, (raw, api, key) in sets.items():
+        rk = side_key_unique(raw, key).first()
+        ak = side_key_unique(api, key).first()
         base = spark.createDataFrame(
             [(name, rk["rows"], ak["rows"], bool(rk["unique"]), bool(ak["unique"]))],
             "dataset string, raw_rows bigint, api_rows bigint, raw_key_unique boolean, api_key_unique boolean")
         if rk["unique"] and ak["unique"]:
-            real = diff_counters(raw, api).select(
+            real = diff_counters(raw, api, key=key).select(
                 F.lit(name).alias("dataset"), F.col("total_differences").alias("real_total"))
-            control = diff_counters(raw, shift_period(api, 1)).select(
+            control = diff_counters(raw, shift_period(api, 1), key=key).select(
                 F.lit(name).alias("dataset"), F.col("total_differences").alias("control_total"))
             out = base.join(real, "dataset").join(control, "dataset")
         else:

@@ -23,6 +23,8 @@ def _api(table: str, waste: str, period: str = "TIME_PERIOD") -> str:
 
 _KEYS = ["dataflow", "freq", "wst_oper", "waste", "unit", "geo", "time_period"]
 _ON = " AND ".join(f"r.{k} = a.{k}" for k in _KEYS)
+# Totals have no waste category, so their key leaves it out.
+_ON_T = " AND ".join(f"r.{k} = a.{k}" for k in _KEYS if k != "waste")
 
 
 def _sides(shift: bool) -> str:
@@ -32,7 +34,7 @@ def _sides(shift: bool) -> str:
             f"api_d AS ({_api('obs_detail', 'waste', period)}), "
             "pairs AS (SELECT 'totals' AS dataset, r.*, a.dataflow AS a_dataflow, a.obs_value AS a_obs_value, "
             "a.obs_flag AS a_obs_flag, a.conf_status AS a_conf_status, r.dataflow IS NOT NULL AS in_r, "
-            f"a.dataflow IS NOT NULL AS in_a FROM raw_t r FULL OUTER JOIN api_t a ON {_ON} "
+            f"a.dataflow IS NOT NULL AS in_a FROM raw_t r FULL OUTER JOIN api_t a ON {_ON_T} "
             "UNION ALL SELECT 'detail', r.*, a.dataflow, a.obs_value, a.obs_flag, a.conf_status, "
             f"r.dataflow IS NOT NULL, a.dataflow IS NOT NULL FROM raw_d r FULL OUTER JOIN api_d a ON {_ON})")
 
@@ -114,6 +116,7 @@ def _uniq(side: str) -> str:
             f"{side} GROUP BY dataflow, freq, wst_oper, waste, unit, geo, time_period))")
 
 
+
 RECONCILE_LOADS_SQL = f"""
 WITH {_sides(False)},
 real AS (SELECT dataset, {_COUNTERS} FROM pairs GROUP BY dataset),
