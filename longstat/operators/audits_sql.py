@@ -74,7 +74,7 @@ s AS (SELECT dataflow, geo, wst_oper, unit, min(year) AS first_year, max(year) A
              CAST(count(*) AS BIGINT) AS n_years, list(year) AS years
       FROM y GROUP BY dataflow, geo, wst_oper, unit)
 SELECT dataflow, geo, wst_oper, unit, first_year, last_year, n_years,
-       CAST(list_sort(list_filter(range(first_year + 1, last_year), x -> NOT list_contains(years, x)))
+       CAST(list_sort(list_filter(range(first_year + 1, last_year), lambda x: NOT list_contains(years, x)))
             AS BIGINT[]) AS missing_years
 FROM s
 """
