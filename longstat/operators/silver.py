@@ -48,12 +48,13 @@ def resolve_label(df: DataFrame, code_reference: DataFrame, codelist_id: str,
 
     The lookup is filtered to its codelist before the join (a filter after a
     left join would drop unmatched facts).  Its size is bounded by the
-    structure definitions; AQE broadcasts it once it is materialised.
+    structure definitions and checked before it is broadcast, so the facts
+    never shuffle for a label.
     """
     lookup = (code_reference
               .filter(F.col("codelist_id") == F.lit(codelist_id))
               .select(F.col("code").alias("__code"), F.col("label").alias(label_col)))
-    return df.join(lookup, F.col(code_col) == F.col("__code"), "left").drop("__code")
+    return df.join(broadcast_checked(lookup), F.col(code_col) == F.col("__code"), "left").drop("__code")
 
 
 def _typed(bronze: DataFrame, detail: bool) -> DataFrame:

@@ -39,7 +39,9 @@ def _codelists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _code_reference(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cl.code_reference(_codelists(spark, base_dir))
+    """The label lookup, checkpointed: structure documents are parsed once and
+    the small result is reused by every label join."""
+    return cl.code_reference(_codelists(spark, base_dir)).checkpoint(eager=True)
 
 
 def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
