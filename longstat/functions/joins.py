@@ -14,8 +14,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 def broadcast_checked(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the dimension against ``max_rows``.
 
-    Above the bound the frame is returned unhinted, so the planner (and AQE at
-    run time) picks a shuffle join.
+    The count reads at most ``max_rows + 1`` rows.  File-size estimates are
+    not used as proof: a dictionary-encoded column can hold many rows in few
+    bytes.  Above the bound the frame is returned unhinted, so the planner
+    (and AQE at run time) picks a shuffle join.
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
