@@ -39,9 +39,11 @@ def _codelists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _code_reference(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The label lookup, checkpointed: structure documents are parsed once and
-    the small result is reused by every label join."""
-    return cl.code_reference(_codelists(spark, base_dir)).checkpoint(eager=True)
+    """The label lookup, stored once: structure documents are parsed once and
+    the small stored result is read by every label join."""
+    target = new_run_dir(spark, "code_reference")
+    cl.code_reference(_codelists(spark, base_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _gold(spark: SparkSession, base_dir: str) -> DataFrame:

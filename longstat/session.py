@@ -2,16 +2,20 @@
 
 Jobs that must cut lineage or keep restartable state (streaming checkpoints,
 staged outputs) write under the cluster's shared checkpoint folder, read from
-the session (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).
-A machine-local temporary folder would not survive an executor loss.
+the session (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``),
+else under the session's warehouse folder.  A machine-local temporary folder
+would not survive an executor loss.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""
@@ -23,10 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        # the session's warehouse is the other location a cluster shares
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach"
+            )
+        log.warning("spark.checkpoint.dir is unset; staging under %s", warehouse)
+        root = warehouse.rstrip("/") + "/_staging"
     return root.rstrip("/")
 
 
