@@ -177,9 +177,9 @@ def repeated_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 def latest_observations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows of each natural key's latest load, exact repeats dropped.
 
-    The window is partitioned by the full natural key (a handful of rows each);
-    the following distinct reuses that hash partitioning, so there is one
-    shuffle per table.
+    Exact repeats are dropped first: the distinct is partially aggregated in
+    each task, so a key repeated by many copies shrinks before any shuffle.
+    The window then sees each key's distinct rows only.
     """
     from pyspark.sql import Window
 
@@ -187,9 +187,9 @@ def latest_observations(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         df = with_waste(df).select(*OBS_COLUMNS)
         w = Window.partitionBy(*DETAIL_KEY)
-        latest = (df.withColumn("__max", F.max("_loaded_at").over(w))
-                  .filter(F.col("_loaded_at") == F.col("__max")).drop("__max")
-                  .dropDuplicates())
+        latest = (df.dropDuplicates()
+                  .withColumn("__max", F.max("_loaded_at").over(w))
+                  .filter(F.col("_loaded_at") == F.col("__max")).drop("__max"))
         frames.append(_tag(latest, name))
     return _union(frames)
 

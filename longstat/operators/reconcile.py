@@ -74,13 +74,14 @@ def shift_period(api: DataFrame, by: int = 1) -> DataFrame:
 
 
 def _groups(side: DataFrame, prefix: str, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Distinct (key, measures) with multiplicity, hash-partitioned on the key alone.
+    """Distinct (key, measures) with multiplicity.
 
-    Partitioning by the key first satisfies both the grouping (a superset of
-    the key) and the join on the key, so each side shuffles once.
+    The count is partially aggregated inside each task before any shuffle, so
+    a key repeated by many exact copies is collapsed where it is read rather
+    than sent whole to one task; the join then moves only these groups.
     """
     cols = list(key) + list(measures)
-    g = side.select(*cols).repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    g = side.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     return g.select(*[F.col(c).alias(prefix + c) for c in cols + ["n"]])
 
 
@@ -89,8 +90,7 @@ def paired_groups(raw: DataFrame, api: DataFrame, key: Sequence[str] = KEY,
     """Full outer join of the two sides' (key, measures) groups on the exact key.
 
     ``==`` makes NULL key parts never match; every row carries ``r_n``/``a_n``
-    multiplicities (0 on the missing side).  Both sides arrive hash-partitioned
-    on the key, which the join reuses without another exchange.
+    multiplicities (0 on the missing side).
     """
     r, a = _groups(raw, "r_", key, measures), _groups(api, "a_", key, measures)
     cond = None

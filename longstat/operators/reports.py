@@ -148,7 +148,7 @@ def documented_report(gold: DataFrame) -> DataFrame:
                     format_pct("reuse_recycling_rate").alias("recycling_pct"),
                     format_pct("reuse_recovery_rate").alias("recovery_pct"), "anomaly_note"))
     ranked = with_position(rows, ["dataflow", "country_name", "year", "anomaly_note"],
-                           bucket=["dataflow", "country_name"])
+                           bucket=["dataflow", "country_name", "year"])
     return ranked.select("position", "dataflow", "country_name", "year", "reuse_recycling_rate",
                          "reuse_recovery_rate", "recycling_pct", "recovery_pct", "anomaly_note")
 
@@ -161,7 +161,7 @@ def undiagnosed_report(gold: DataFrame) -> DataFrame:
                     format_pct("reuse_recycling_rate").alias("recycling_pct"),
                     format_pct("reuse_recovery_rate").alias("recovery_pct")))
     ranked = with_position(rows, ["dataflow", "country_name", "year", "country_code_eurostat"],
-                           bucket=["dataflow", "country_name"])
+                           bucket=["dataflow", "country_name", "year"])
     return ranked.select("position", "dataflow", "country_code_eurostat", "country_name", "year",
                          "reuse_recycling_rate", "reuse_recovery_rate", "recycling_pct",
                          "recovery_pct")

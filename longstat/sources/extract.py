@@ -21,7 +21,7 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "
 
 def extract_rows(gold: DataFrame) -> DataFrame:
     """Gold rows with the extract's ``position`` (byte order, NULLs first)."""
-    ranked = with_position(gold, EXTRACT_ORDER, bucket=["country_code_eurostat"])
+    ranked = with_position(gold, EXTRACT_ORDER, bucket=["country_code_eurostat", "year"])
     return ranked.select("position", *GOLD_COLUMNS)
 
 
