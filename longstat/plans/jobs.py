@@ -368,7 +368,9 @@ def invalid_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newly landed release against the current Bronze load, per flow."""
-    new = lc.api_rows(_staged_api_parse(spark, base_dir))
+    target = new_run_dir(spark, "release_rows")
+    lc.api_rows(_staged_api_parse(spark, base_dir)).write.mode("overwrite").parquet(target)
+    new = spark.read.parquet(target)
     current = (rc.api_side(read_table(spark, base_dir, "obs_totals"))
                .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))))
     return rc.release_diff(rc.api_side(new), current)
