@@ -347,13 +347,14 @@ def ingest_labelled_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.rows
 
 
-def _staged_api_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.stage_parse(_landed(spark, base_dir, "sdmx_csv"), new_run_dir(spark, "parsed_api"))
+def _staged_api_parse(spark: SparkSession, base_dir: str) -> ingest.ParsedFiles:
+    return ingest.parse_landed(_landed(spark, base_dir, "sdmx_csv"), new_run_dir(spark, "parsed_api"))
 
 
 def header_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed API file: header against the expected columns and data rows."""
-    return lc.header_drift(_staged_api_parse(spark, base_dir))
+    return lc.header_drift(ingest.stage_parse(_landed(spark, base_dir, "sdmx_csv"),
+                                              new_run_dir(spark, "parsed_api")))
 
 
 def duplicate_landings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,13 +364,15 @@ def duplicate_landings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def invalid_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingested API records whose period is not a plain year."""
-    return ingest.invalid_periods(lc.api_rows(_staged_api_parse(spark, base_dir)))
+    parsed = _staged_api_parse(spark, base_dir)
+    return ingest.invalid_periods(lc.api_rows(parsed.files, parsed.records))
 
 
 def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newly landed release against the current Bronze load, per flow."""
     target = new_run_dir(spark, "release_rows")
-    lc.api_rows(_staged_api_parse(spark, base_dir)).write.mode("overwrite").parquet(target)
+    parsed = _staged_api_parse(spark, base_dir)
+    lc.api_rows(parsed.files, parsed.records).write.mode("overwrite").parquet(target)
     new = spark.read.parquet(target)
     current = (rc.api_side(read_table(spark, base_dir, "obs_totals"))
                .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))))

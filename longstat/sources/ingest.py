@@ -48,22 +48,40 @@ def spread(landed: DataFrame) -> DataFrame:
 
 
 def stage_parse(landed: DataFrame, staging: str) -> DataFrame:
-    """Parse every landed file once and store the parse (status, header, records).
+    """Split every landed file into raw records once and store them with the header.
 
-    Reading the stored parse back cuts the lineage: the record arrays are
+    Reading the stored split back cuts the lineage: the record arrays are
     computed once, and later filters and explodes work on stored columns
     rather than on re-derived regular-expression results.
     """
     return _write(lc.parse_files(spread(landed)), staging)
 
 
+@dataclass
+class ParsedFiles:
+    files: DataFrame      # per file: status (final), header, raw records
+    records: DataFrame    # per data record: file_id, pos, fields
+
+
+def parse_landed(landed: DataFrame, staging: str) -> ParsedFiles:
+    """The staged parse: files split into records, the width check, the final status.
+
+    Records are split into fields lazily by whoever reads ``records``; big
+    files are spread over tasks first (``landed_csv.explode_records``).
+    """
+    files = stage_parse(landed, staging + "/files")
+    failures = _write(lc.width_failures(files), staging + "/width_failures")
+    final = lc.final_status(files, failures)
+    return ParsedFiles(final, lc.explode_records(final))
+
+
 def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: str,
                      drift_target: str | None = None, staging: str | None = None) -> IngestResult:
     """Codes-only files into Bronze (fields mapped by header name) with lineage."""
-    parsed = stage_parse(landed, staging or bronze_target + "_parsed")
-    rows = _write(lc.api_rows(parsed), bronze_target)
-    quarantine = _write(lc.rejected(parsed), quarantine_target)
-    drift = _write(lc.header_drift(parsed), drift_target) if drift_target else None
+    parsed = parse_landed(landed, staging or bronze_target + "_parsed")
+    rows = _write(lc.api_rows(parsed.files, parsed.records), bronze_target)
+    quarantine = _write(lc.rejected(parsed.files), quarantine_target)
+    drift = _write(lc.header_drift(parsed.files), drift_target) if drift_target else None
     n_bad = quarantine.count()
     if n_bad:
         log.warning("%d landed files rejected; see %s", n_bad, quarantine_target)
@@ -73,9 +91,10 @@ def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: s
 def ingest_labelled_exports(landed: DataFrame, bronze_target: str, quarantine_target: str,
                             staging: str | None = None) -> IngestResult:
     """Labelled exports into Bronze under the fixed positional schema, with lineage."""
-    parsed = lc.labelled_status(stage_parse(landed, staging or bronze_target + "_parsed"))
-    rows = _write(lc.labelled_rows(parsed), bronze_target)
-    quarantine = _write(lc.rejected(parsed), quarantine_target)
+    parsed = parse_landed(landed, staging or bronze_target + "_parsed")
+    files = lc.labelled_status(parsed.files)
+    quarantine = _write(lc.rejected(files), quarantine_target)
+    rows = _write(lc.labelled_rows(files, parsed.records), bronze_target)
     n_bad = quarantine.count()
     if n_bad:
         log.warning("%d labelled exports rejected; see %s", n_bad, quarantine_target)

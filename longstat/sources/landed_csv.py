@@ -90,34 +90,80 @@ def parse_files(landed: DataFrame) -> DataFrame:
                    F.coalesce(split_fields(F.get("__records", 0)), F.array().cast("array<string>")).alias("header"),
                    F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))).alias("rows"))
     status = (F.when(F.col("__null") | F.col("__blank"), F.lit("empty body"))
-               .when(F.col("__covered") != F.col("__len"), F.lit("malformed quoting"))
-               .when(F.exists("rows", lambda r: F.size(split_fields(r)) != F.size("header")),
-                     F.lit("record width differs from header")))
+               .when(F.col("__covered") != F.col("__len"), F.lit("malformed quoting")))
     return s4.select(*meta, status.alias("status"), "header", "rows")
 
 
-def api_rows(parsed: DataFrame) -> DataFrame:
+# Files with more data records than this have their records spread over tasks.
+SPREAD_RECORDS = 100_000
+
+WIDTH_REASON = "record width differs from header"
+
+
+def explode_records(files: DataFrame, spread_records: int = SPREAD_RECORDS) -> DataFrame:
+    """One row per data record of a readable file: ``file_id, pos, fields``.
+
+    A file up to ``spread_records`` records is split in the task that holds
+    it.  The records of a bigger file are first redistributed by (file,
+    position) and split afterwards, so a single huge file is parsed by many
+    tasks instead of one.
+    """
+    ok = files.filter(F.col("status").isNull())
+    small = (ok.filter(F.size("rows") <= spread_records)
+             .select("file_id", F.posexplode(F.transform("rows", split_fields)).alias("pos", "fields")))
+    big = (ok.filter(F.size("rows") > spread_records)
+           .select("file_id", F.posexplode("rows").alias("pos", "record"))
+           .repartition("file_id", "pos")
+           .select("file_id", "pos", split_fields(F.col("record")).alias("fields")))
+    return small.unionByName(big)
+
+
+def width_failures(files: DataFrame, spread_records: int = SPREAD_RECORDS) -> DataFrame:
+    """Ids of files with a record whose width differs from the file's header.
+
+    Small files are checked inside their own row; the records of big files
+    are checked after being spread, and the per-record flags are reduced per
+    file by a partial aggregate.
+    """
+    from longstat.functions.joins import broadcast_checked
+
+    ok = files.filter(F.col("status").isNull())
+    small = (ok.filter(F.size("rows") <= spread_records)
+             .filter(F.exists("rows", lambda r: F.size(split_fields(r)) != F.size("header")))
+             .select("file_id"))
+    big_files = ok.filter(F.size("rows") > spread_records)
+    widths = big_files.select("file_id", F.size("header").alias("__w"))
+    big = (explode_records(big_files, spread_records).join(broadcast_checked(widths), "file_id")
+           .groupBy("file_id").agg(F.bool_or(F.size("fields") != F.col("__w")).alias("__bad"))
+           .filter(F.col("__bad")).select("file_id"))
+    return small.unionByName(big)
+
+
+def final_status(files: DataFrame, failures: DataFrame) -> DataFrame:
+    """Files with the record-width rule added to their status (a bad record rejects the file)."""
+    bad = failures.select("file_id", F.lit(True).alias("__bad"))
+    return (files.join(bad, "file_id", "left")
+            .withColumn("status", F.coalesce(F.col("status"),
+                                             F.when(F.col("__bad"), F.lit(WIDTH_REASON))))
+            .drop("__bad"))
+
+
+def api_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     """Bronze API rows of readable files, fields mapped to columns by header name.
 
-    Column positions are looked up once per file; each record is turned into
-    a struct inside the file's row and the structs are inlined, so nothing
-    file-sized is carried along with every output row.
+    Column positions are looked up once per file (a small table, broadcast
+    to the records), then each record picks its fields by position.
     """
-    ok = parsed.filter(F.col("status").isNull())
-    positions = ok.select("path", "landed_at", "rows", *[
+    from longstat.functions.joins import broadcast_checked
+
+    positions = files.filter(F.col("status").isNull()).select("file_id", "path", "landed_at", *[
         F.array_position(F.col("header"), name).cast("int").alias(f"__p{i}")
         for i, name in enumerate(API_HEADER)])
-
-    def to_struct(r: Column) -> Column:
-        return F.struct(*[
-            _nullify(F.when(F.col(f"__p{i}") > 0, F.element_at(r, F.greatest(F.col(f"__p{i}"), F.lit(1)))))
-            .alias(API_COLUMN_FOR.get(name, name))
-            for i, name in enumerate(API_HEADER)])
-
-    rows = positions.select("path", "landed_at",
-                            F.inline(F.transform(F.transform("rows", split_fields), to_struct)))
-    return rows.select(*[API_COLUMN_FOR.get(n, n) for n in API_HEADER],
-                       F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
+    rows = records.join(broadcast_checked(positions), "file_id")
+    cols = [_nullify(F.when(F.col(f"__p{i}") > 0,
+                            F.element_at("fields", F.greatest(F.col(f"__p{i}"), F.lit(1)))))
+            .alias(API_COLUMN_FOR.get(name, name)) for i, name in enumerate(API_HEADER)]
+    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
 
 
 def labelled_status(parsed: DataFrame) -> DataFrame:
@@ -127,25 +173,23 @@ def labelled_status(parsed: DataFrame) -> DataFrame:
         F.col("status"), F.when(~width.isin(19, 21), F.lit("header width is not 19 or 21"))))
 
 
-def labelled_rows(parsed: DataFrame) -> DataFrame:
+def labelled_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     """Bronze export rows by position: 21 fields, or 19 without waste and its label."""
-    ok = labelled_status(parsed).filter(F.col("status").isNull())
-    wide = F.size("header") == 21
-
-    def to_struct(r: Column) -> Column:
-        cols = []
-        for name in LABELLED_COLUMNS:
-            at_wide = F.element_at(r, LABELLED_COLUMNS.index(name) + 1)
-            if name in LABELLED_NARROW:
-                value = F.when(wide, at_wide).otherwise(F.element_at(r, LABELLED_NARROW.index(name) + 1))
-            else:
-                value = F.when(wide, at_wide)
-            cols.append(_nullify(value).alias(name))
-        return F.struct(*cols)
-
-    rows = ok.select("path", "landed_at", F.inline(F.transform(F.transform("rows", split_fields), to_struct)))
-    return rows.select(*LABELLED_COLUMNS, F.col("path").alias("_source_uri"),
-                       F.col("landed_at").alias("_loaded_at"))
+    from longstat.functions.joins import broadcast_checked
+
+    ok = (labelled_status(files).filter(F.col("status").isNull())
+          .select("file_id", "path", "landed_at", (F.size("header") == 21).alias("__wide")))
+    rows = records.join(broadcast_checked(ok), "file_id")
+    cols = []
+    for name in LABELLED_COLUMNS:
+        at_wide = F.element_at("fields", LABELLED_COLUMNS.index(name) + 1)
+        if name in LABELLED_NARROW:
+            value = F.when(F.col("__wide"), at_wide).otherwise(
+                F.element_at("fields", LABELLED_NARROW.index(name) + 1))
+        else:
+            value = F.when(F.col("__wide"), at_wide)
+        cols.append(_nullify(value).alias(name))
+    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ def start_bronze_ingest(landed_stream: DataFrame, out_dir: str, checkpoint: str,
     """Start the ingest of a stream of landed files into ``out_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = ingest.stage_parse(batch, f"{out_dir}/_staging/batch_id={batch_id}")
-        lc.api_rows(staged).write.mode("overwrite").parquet(f"{out_dir}/bronze/batch_id={batch_id}")
-        lc.rejected(staged).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        parsed = ingest.parse_landed(batch, f"{out_dir}/_staging/batch_id={batch_id}")
+        (lc.api_rows(parsed.files, parsed.records)
+         .write.mode("overwrite").parquet(f"{out_dir}/bronze/batch_id={batch_id}"))
+        lc.rejected(parsed.files).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
     writer = (landed_stream.filter(F.col("file_format") == "sdmx_csv")
               .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))

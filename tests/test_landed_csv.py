@@ -52,19 +52,18 @@ def python_parse(body: str):
     return header, [[f if f != "" else None for f in r] for r in rows]
 
 
-def spark_parse(spark, rows):
+def spark_parse(spark, rows, tmp_path, spread_records=lc.SPREAD_RECORDS):
     landed = spark.createDataFrame(rows, SCHEMA)
-    from pyspark.sql import functions as F
-
-    parsed = lc.parse_files(landed).withColumn("fields", F.transform("rows", lc.split_fields)).collect()
-    out = {}
-    for r in parsed:
-        if r["status"] is not None:
-            out[r["file_id"]] = None
-        else:
-            out[r["file_id"]] = (list(r["header"]), [[f if f != "" else None for f in row]
-                                                     for row in r["fields"]])
-    return out
+    files = ingest.stage_parse(landed, str(tmp_path / f"files_{spread_records}"))
+    records = lc.explode_records(files, spread_records)
+    status = {r["file_id"]: r["status"] for r in
+              lc.final_status(files, lc.width_failures(files, spread_records)).collect()}
+    headers = {r["file_id"]: list(r["header"]) for r in files.collect()}
+    fields = {}
+    for r in records.orderBy("file_id", "pos").collect():
+        fields.setdefault(r["file_id"], []).append([f if f != "" else None for f in r["fields"]])
+    return {fid: None if st is not None else (headers[fid], fields.get(fid, []))
+            for fid, st in status.items()}
 
 
 def _rows_of(folder: str):
@@ -74,18 +73,19 @@ def _rows_of(folder: str):
                        f"FROM read_parquet('{path}')").fetchall()
 
 
-def test_odd_bodies_match_python_csv(spark):
+@pytest.mark.parametrize("spread_records", [lc.SPREAD_RECORDS, 1])
+def test_odd_bodies_match_python_csv(spark, tmp_path, spread_records):
     now = dt.datetime(2026, 1, 1)
     rows = [(k, f"p{k}", "F:X(1.0)", "sdmx_csv", now, len(b), b) for k, b in ODD_BODIES.items()]
-    got = spark_parse(spark, rows)
+    got = spark_parse(spark, rows, tmp_path, spread_records)
     for k, body in ODD_BODIES.items():
         assert got[k] == python_parse(body), k
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_landed_files_match_python_csv(spark, folder):
+def test_landed_files_match_python_csv(spark, folder, tmp_path):
     rows = _rows_of(folder)
-    got = spark_parse(spark, rows)
+    got = spark_parse(spark, rows, tmp_path, spread_records=5000)
     for r in rows:
         assert got[r[0]] == python_parse(r[6]), r[0]
 
