@@ -266,3 +266,26 @@ def annotation_check(notes: DataFrame, gold: DataFrame) -> DataFrame:
     return joined.select("country_code_iso", "year", "cause_note", "dataflow",
                          "country_code_eurostat", "reuse_recycling_rate", "reuse_recovery_rate",
                          F.col("__iso").isNotNull().alias("has_data"))
+
+
+def indicator_coverage(gold: DataFrame) -> DataFrame:
+    """Per dataflow and year: country groups, and how many report each Gold indicator.
+
+    Groups repeated by two notes count once.  ``n_complete`` counts groups
+    with all four indicators; gaps show where a ranking or a rate compares
+    fewer countries than the year holds.
+    """
+    groups = country_rows(gold).dropDuplicates(GROUP)
+
+    def have(c: str):
+        return F.count(c).cast("bigint")
+
+    complete = (F.col("reuse_recycling_rate").isNotNull() & F.col("reuse_recovery_rate").isNotNull()
+                & F.col("elv_count").isNotNull() & F.col("elv_weight_tonnes").isNotNull())
+    return groups.groupBy("dataflow", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_countries"),
+        have("reuse_recycling_rate").alias("n_recycling_rate"),
+        have("reuse_recovery_rate").alias("n_recovery_rate"),
+        have("elv_count").alias("n_elv_count"),
+        have("elv_weight_tonnes").alias("n_elv_weight"),
+        F.count_if(complete).cast("bigint").alias("n_complete"))

@@ -176,6 +176,11 @@ def country_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.country_scorecard(_gold(spark, base_dir))
 
 
+def indicator_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country groups per dataflow and year, and how many report each indicator."""
+    return r.indicator_coverage(_gold(spark, base_dir))
+
+
 def annotation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.annotation_check(read_table(spark, base_dir, "anomaly_notes"), _gold(spark, base_dir))
 
