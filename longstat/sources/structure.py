@@ -30,10 +30,6 @@ STRUCTURE_SCHEMA = (
 
 XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
-# Component kinds in the order the message schema places them.
-COMPONENT_KINDS = ("Dimension", "TimeDimension", "Attribute")
-
-
 def parse_structures(docs: DataFrame) -> DataFrame:
     """``doc_id, dataflow, fetched_at, codelists, components`` per document.
 

@@ -13,12 +13,6 @@ TOTALS_KEY = ["DATAFLOW", "freq", "wst_oper", "unit", "geo", "TIME_PERIOD"]
 DETAIL_KEY = ["DATAFLOW", "freq", "wst_oper", "waste", "unit", "geo", "TIME_PERIOD"]
 EXPORT_KEY = ["STRUCTURE_ID", "freq", "wst_oper", "waste", "unit", "geo", "TIME_PERIOD"]
 
-# Columns of a Bronze API observation table, in order (``waste`` only in detail).
-API_COLUMNS = [
-    "DATAFLOW", "LAST_UPDATE", "freq", "wst_oper", "waste", "unit", "geo",
-    "TIME_PERIOD", "OBS_VALUE", "OBS_FLAG", "CONF_STATUS", "_source_uri", "_loaded_at",
-]
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -27,13 +21,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table of a table folder."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_api_observations(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A Bronze API table with the detail layout: totals get ``waste`` NULL."""
-    from pyspark.sql import functions as F
-
-    df = read_table(spark, base_dir, name)
-    if "waste" not in df.columns:
-        df = df.withColumn("waste", F.lit(None).cast("string"))
-    return df.select(*API_COLUMNS)
