@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether the frame has at most ``max_rows`` rows (reads at most one more)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_checked(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the dimension against ``max_rows``.
 
@@ -19,5 +24,4 @@ def broadcast_checked(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     bytes.  Above the bound the frame is returned unhinted, so the planner
     (and AQE at run time) picks a shuffle join.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim

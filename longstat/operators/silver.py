@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longstat.functions.joins import broadcast_checked
+from longstat.functions.joins import broadcast_checked, is_small
 from longstat.functions.values import (
     FLAG_ESTIMATED,
     FLAG_IMPUTED,
@@ -43,18 +43,23 @@ def attach_countries(df: DataFrame, countries: DataFrame, geo_col: str = "countr
 
 
 def resolve_label(df: DataFrame, code_reference: DataFrame, codelist_id: str,
-                  code_col: str, label_col: str) -> DataFrame:
+                  code_col: str, label_col: str, lookup_is_small: bool | None = None) -> DataFrame:
     """Left-join the label of ``code_col`` from one codelist of the lookup.
 
     The lookup is filtered to its codelist before the join (a filter after a
     left join would drop unmatched facts).  Its size is bounded by the
     structure definitions and checked before it is broadcast, so the facts
-    never shuffle for a label.
+    never shuffle for a label.  ``lookup_is_small`` passes on a check already
+    made on the whole lookup, which bounds every codelist of it.
     """
     lookup = (code_reference
               .filter(F.col("codelist_id") == F.lit(codelist_id))
               .select(F.col("code").alias("__code"), F.col("label").alias(label_col)))
-    return df.join(broadcast_checked(lookup), F.col(code_col) == F.col("__code"), "left").drop("__code")
+    if lookup_is_small is None:
+        lookup = broadcast_checked(lookup)
+    elif lookup_is_small:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, F.col(code_col) == F.col("__code"), "left").drop("__code")
 
 
 def _typed(bronze: DataFrame, detail: bool) -> DataFrame:
@@ -97,17 +102,19 @@ DETAIL_COLUMNS = [
 def silver_totals(bronze_totals: DataFrame, countries: DataFrame, code_reference: DataFrame) -> DataFrame:
     """Typed and labelled totals: one row per Bronze row (more if a code has two labels)."""
     df = attach_countries(_typed(bronze_totals, detail=False), countries)
-    df = resolve_label(df, code_reference, "WST_OPER", "operation_code", "operation_label")
-    df = resolve_label(df, code_reference, "UNIT", "unit_code", "unit_label")
-    df = resolve_label(df, code_reference, "OBS_FLAG", "obs_flag_raw", "obs_flag_label")
+    small = is_small(code_reference)
+    df = resolve_label(df, code_reference, "WST_OPER", "operation_code", "operation_label", small)
+    df = resolve_label(df, code_reference, "UNIT", "unit_code", "unit_label", small)
+    df = resolve_label(df, code_reference, "OBS_FLAG", "obs_flag_raw", "obs_flag_label", small)
     return df.select(*TOTALS_COLUMNS)
 
 
 def silver_detail(bronze_detail: DataFrame, countries: DataFrame, code_reference: DataFrame) -> DataFrame:
     """Typed and labelled detail with the exported-vehicle lens (``waste = 'EXP'``)."""
     df = attach_countries(_typed(bronze_detail, detail=True), countries)
-    df = resolve_label(df, code_reference, "WST_OPER", "operation_code", "operation_label")
-    df = resolve_label(df, code_reference, "WASTE", "waste_category_code", "waste_category_label")
-    df = resolve_label(df, code_reference, "UNIT", "unit_code", "unit_label")
-    df = resolve_label(df, code_reference, "OBS_FLAG", "obs_flag_raw", "obs_flag_label")
+    small = is_small(code_reference)
+    df = resolve_label(df, code_reference, "WST_OPER", "operation_code", "operation_label", small)
+    df = resolve_label(df, code_reference, "WASTE", "waste_category_code", "waste_category_label", small)
+    df = resolve_label(df, code_reference, "UNIT", "unit_code", "unit_label", small)
+    df = resolve_label(df, code_reference, "OBS_FLAG", "obs_flag_raw", "obs_flag_label", small)
     return df.select(*DETAIL_COLUMNS)
