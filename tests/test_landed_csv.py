@@ -108,3 +108,56 @@ def test_api_rows_map_by_header_name(spark, tmp_path):
     assert drift["p4"]["is_empty"] and drift["p4"]["header"] == [] and len(drift["p4"]["missing_columns"]) == 10
     assert drift["p6"]["n_data_rows"] == 0 and drift["p6"]["header_matches"]
     assert drift["p8"]["extra_columns"] == ["OBS_COMMENT"] and not drift["p8"]["header_matches"]
+
+
+EXPECTED = ["DATAFLOW", "LAST UPDATE", "freq", "wst_oper", "waste", "unit", "geo", "TIME_PERIOD",
+            "OBS_VALUE", "OBS_FLAG", "CONF_STATUS"]
+
+
+def brute_drift(body: str):
+    """Header drift by hand: (header, matches, missing, extra, n_rows, empty)."""
+    if body is None or body.strip() == "":
+        return ([], False, [c for c in EXPECTED if c != "waste"], [], 0, True)
+    text = body[1:] if body.startswith("\ufeff") else body
+    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    header = records[0]
+    exp = EXPECTED if "waste" in header else [c for c in EXPECTED if c != "waste"]
+    return (header, header == exp, [c for c in exp if c not in header],
+            [c for c in header if c not in exp], len(records) - 1, False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_drift_duplicates_and_periods_match_brute_force(spark, folder, tmp_path):
+    from collections import defaultdict
+
+    from longstat.plans import jobs
+
+    base = data_dir(folder)
+    rows = _rows_of(folder)
+    drift = {r["file_id"]: (list(r["header"]), r["header_matches"], list(r["missing_columns"]),
+                            list(r["extra_columns"]), r["n_data_rows"], r["is_empty"])
+             for r in jobs.header_drift_report(spark, base).collect()}
+    assert drift == {r[0]: brute_drift(r[6]) for r in rows if r[3] == "sdmx_csv"}
+
+    by_body = defaultdict(list)
+    for r in rows:
+        if r[6]:
+            by_body[r[6]].append(r)
+    want = sorted((sorted(x[0] for x in g), sorted(x[1] for x in g)) for g in by_body.values() if len(g) > 1)
+    got = sorted((list(r["file_ids"]), list(r["paths"])) for r in jobs.duplicate_landings(spark, base).collect())
+    assert got == want
+
+    periods = defaultdict(int)
+    for r in rows:
+        parsed = python_parse(r[6]) if r[3] == "sdmx_csv" else None
+        if parsed is None:
+            continue
+        header, recs = parsed
+        for rec in recs:
+            period = rec[header.index("TIME_PERIOD")] if "TIME_PERIOD" in header else None
+            flow = rec[header.index("DATAFLOW")] if "DATAFLOW" in header else None
+            if period is None or not (period.isascii() and period.isdigit()):
+                periods[(r[1], flow, period)] += 1
+    got_periods = {(r["source_uri"], r["dataflow"], r["time_period"]): r["n_rows"]
+                   for r in jobs.invalid_periods(spark, base).collect()}
+    assert got_periods == dict(periods)
