@@ -24,6 +24,7 @@ from longstat.functions.joins import broadcast_checked
 from longstat.operators import codelists as cl
 from longstat.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_country_year
 from longstat.sources import ingest
+from longstat.sources.structure import parse_structures
 from longstat.sources.extract import write_extract
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,12 @@ def refresh_run(spark: SparkSession, landed: DataFrame, structure_docs: DataFram
                 obs_totals: DataFrame, countries: DataFrame, notes: DataFrame, out_dir: str) -> DataFrame:
     """Run every refresh step into ``out_dir`` and report rows per produced table.
 
-    Guards run before writes (the codelist build raises before writing when
-    empty); rejected landed files are quarantined and the run goes on.
+    Guards run before any write: an empty codelist build stops the run
+    before Bronze is touched.  Rejected landed files are quarantined and the
+    run goes on.
     """
+    if cl.build_codelists_frame(parse_structures(structure_docs)).isEmpty():
+        raise cl.EmptyCodelistsError("the codelist build would be empty; nothing written")
     api = ingest.ingest_api_files(landed.filter(F.col("file_format") == "sdmx_csv"),
                                   f"{out_dir}/bronze_api", f"{out_dir}/quarantine_api",
                                   f"{out_dir}/header_drift", staging=f"{out_dir}/staging_api")
