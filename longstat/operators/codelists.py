@@ -124,14 +124,15 @@ CODE_ROLES = {
 def role_codes(obs: DataFrame, roles: dict[str, str]) -> DataFrame:
     """Distinct non-NULL ``(codelist_id, code)`` used by the observations, one row per role value.
 
-    The roles are unpivoted with one ``explode`` and reduced by a distinct, whose
-    map-side partial aggregation shrinks every task to a few hundred codes
-    before the shuffle.
+    Distinct combinations of the role columns come first (a partial aggregate
+    in every task, a few thousand combinations at most), then the roles are
+    unpivoted with one ``explode`` over those and reduced again.
     """
     present = [r for r, c in roles.items() if c in obs.columns]
+    combos = obs.select(*sorted({roles[r] for r in present})).distinct()
     pairs = F.explode(F.array(*[
         F.struct(F.lit(r).alias("codelist_id"), F.col(roles[r]).alias("code")) for r in present]))
-    return (obs.select(pairs.alias("__p")).select("__p.*")
+    return (combos.select(pairs.alias("__p")).select("__p.*")
             .filter(F.col("code").isNotNull()).distinct())
 
 

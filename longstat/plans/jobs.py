@@ -90,9 +90,16 @@ def code_lookup_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.code_lookup_uniqueness(_parsed(spark, base_dir))
 
 
+def _stored_codelists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The codelist table built once and stored, for jobs that read it twice."""
+    target = new_run_dir(spark, "codelists")
+    _codelists(spark, base_dir).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def codes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per codelist role: entries, codes used by observations and those labelled."""
-    return cl.codes_in_use(_codelists(spark, base_dir),
+    return cl.codes_in_use(_stored_codelists(spark, base_dir),
                            [read_table(spark, base_dir, "obs_totals"),
                             read_table(spark, base_dir, "obs_detail")])
 
