@@ -3,8 +3,11 @@
 Each document is parsed once, in the task that holds it, by Spark's built-in
 ``from_xml`` under a declared schema: codes stay strings (``01`` is not a
 number) and names keep their exact text.  Element prefixes differ between
-documents (``s:``/``c:`` or ``str:``/``com:``), so elements are matched by
-local name (``ignoreNamespace``); ``Ref`` carries no namespace at all.
+documents (``s:``/``c:`` or ``str:``/``com:``): elements of the structure,
+common and message namespaces are matched by local name (``ignoreNamespace``)
+after elements of any other namespace are renamed out of the way, so the
+match follows each document's namespace declarations, not fixed prefixes.
+``Ref`` carries no namespace at all.
 
 Everything after the parse is row-local array work (``explode``,
 ``filter``, ``get``), so no step here shuffles.
@@ -30,6 +33,30 @@ STRUCTURE_SCHEMA = (
 
 XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
+# Namespaces whose elements the parse reads (structure, common, message).
+STRUCTURE_NS = "urn:example:sdmx:structure"
+COMMON_NS = "urn:example:sdmx:common"
+MESSAGE_NS = "urn:example:sdmx:message"
+
+
+def _bound_prefix(xml, uri: str):
+    return F.regexp_extract(xml, r'xmlns:([A-Za-z_][\w.-]*)\s*=\s*"' + uri.replace(".", r"\.") + '"', 1)
+
+
+def keep_known_namespaces(xml):
+    """Rename elements whose prefix is bound to another namespace, so that the
+    local-name parse below only sees structure, common and message elements.
+
+    The prefixes are read from each document's own declarations, so documents
+    using ``s:``/``c:`` and ``str:``/``com:`` both parse; an element such as
+    ``x:Codelist`` in a foreign namespace becomes ``x_other_Codelist`` and is
+    ignored.
+    """
+    known = F.concat_ws("|", *[F.concat(_bound_prefix(xml, ns), F.lit(":"))
+                               for ns in (STRUCTURE_NS, COMMON_NS, MESSAGE_NS)])
+    pattern = F.concat(F.lit("<(/?)(?!(?:"), known, F.lit(r"|xml:))([A-Za-z_][\w.-]*):"))
+    return F.regexp_replace(xml, pattern, F.lit("<$1$2_other_"))
+
 def parse_structures(docs: DataFrame) -> DataFrame:
     """``doc_id, dataflow, fetched_at, codelists, components`` per document.
 
@@ -37,7 +64,7 @@ def parse_structures(docs: DataFrame) -> DataFrame:
     Dimension, TimeDimension and Attribute as (kind, id, codelist_id) in the
     order the message schema places them.
     """
-    m = F.from_xml("xml", STRUCTURE_SCHEMA, XML_OPTIONS)
+    m = F.from_xml(keep_known_namespaces(F.col("xml")), STRUCTURE_SCHEMA, XML_OPTIONS)
     parsed = docs.select("doc_id", "dataflow", "fetched_at", m.alias("__m"))
     dsc = F.flatten(F.transform(
         F.coalesce(F.col("__m.Structures.DataStructures.DataStructure"), F.array()),

@@ -113,6 +113,20 @@ def test_first_use_wins_even_if_empty(spark, tmp_path):
     assert [(x["code"], x["labels"]) for x in uniq] == [("T", ["Tonne", "tonne"])]
 
 
+# A made-up document whose foreign-namespace Codelist shares the local name.
+DOC_FOREIGN = """<m:Structure xmlns:m="urn:example:sdmx:message" xmlns:s="urn:example:sdmx:structure"
+ xmlns:c="urn:example:sdmx:common" xmlns:x="urn:example:other"><m:Structures><s:Codelists>
+<s:Codelist id="UNIT"><s:Code id="T"><x:Name xml:lang="en">Wrong</x:Name><c:Name xml:lang="en">Tonne</c:Name></s:Code>
+</s:Codelist><x:Codelist id="UNIT"><x:Code id="KG"><c:Name xml:lang="en">Kilo</c:Name></x:Code></x:Codelist>
+</s:Codelists></m:Structures></m:Structure>"""
+
+
+def test_foreign_namespace_elements_are_ignored(spark):
+    parsed = parse_structures(_docs(spark, [DOC_FOREIGN]))
+    codes = sorted((x["codelist_id"], x["code"], x["label"]) for x in dsd_codes(parsed).collect())
+    assert codes == [("UNIT", "T", "Tonne")]
+
+
 def test_empty_build_fails_before_writing(spark, tmp_path):
     target = tmp_path / "codelists"
     with pytest.raises(cl.EmptyCodelistsError):
