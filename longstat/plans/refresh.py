@@ -30,10 +30,6 @@ from longstat.sources.extract import write_extract
 log = logging.getLogger(__name__)
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
 def refresh_run(spark: SparkSession, landed: DataFrame, structure_docs: DataFrame,
                 obs_totals: DataFrame, countries: DataFrame, notes: DataFrame, out_dir: str) -> DataFrame:
     """Run every refresh step into ``out_dir`` and report rows per produced table.
@@ -57,11 +53,11 @@ def refresh_run(spark: SparkSession, landed: DataFrame, structure_docs: DataFram
     extract = write_extract(gold, f"{out_dir}/extract")
     lists = codelists.agg(F.count_distinct("codelist_id")).first()[0]
     report = [
-        ("bronze_api", _count(api.rows), None),
-        ("bronze_export", _count(export.rows), None),
-        ("codelists", _count(codelists), lists),
-        ("gold", _count(gold), None),
-        ("extract", _count(extract), None),
+        ("bronze_api", api.rows.count(), None),
+        ("bronze_export", export.rows.count(), None),
+        ("codelists", codelists.count(), lists),
+        ("gold", gold.count(), None),
+        ("extract", extract.count(), None),
     ]
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_lists bigint")
 

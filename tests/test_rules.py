@@ -17,7 +17,6 @@ from longstat.operators import reports as r
 from longstat.sources.structure import dsd_codes, dsd_components, dsd_guard_report, parse_structures
 
 T0 = dt.datetime(2026, 1, 1)
-T1 = dt.datetime(2026, 2, 1)
 
 
 # --------------------------------------------------------------------------- expressions
