@@ -45,3 +45,16 @@ def test_labelled_export_round_trip(spark, tmp_path):
     got = read_labelled_export(spark, str(path), T, wide=wide)
     assert got.columns[-2:] == ["_source_uri", "_loaded_at"]
     assert got.count() == len([line for line in body.splitlines()[1:] if line])
+
+
+def test_lineage_fills_only_missing_rows(spark):
+    from pyspark.sql import functions as F
+
+    from longstat.sources.csv_files import with_lineage
+
+    earlier = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame([("a", "s3://old", earlier), ("b", None, None)],
+                               "v string, _source_uri string, _loaded_at timestamp")
+    out = {r["v"]: r for r in with_lineage(df.withColumn("src", F.lit("s3://new")), T, "src").collect()}
+    assert (out["a"]["_source_uri"], out["a"]["_loaded_at"]) == ("s3://old", earlier)
+    assert (out["b"]["_source_uri"], out["b"]["_loaded_at"]) == ("s3://new", T)
