@@ -13,3 +13,19 @@ def test_refresh_report_matches_standalone_jobs(spark, sf001):
     assert report["codelists"] == (codelists.count(), codelists.select("codelist_id").distinct().count())
     n_gold = jobs.gold_country_year(spark, sf001).count()
     assert report["gold"] == (n_gold, None) and report["extract"] == (n_gold, None)
+
+
+def test_refresh_rerun_changes_nothing(spark, sf001, tmp_path):
+    from longstat.plans import refresh
+    from longstat.sources.tables import read_table
+
+    args = [read_table(spark, sf001, t) for t in
+            ("landed_files", "structure_docs", "obs_totals", "countries", "anomaly_notes")]
+    out = str(tmp_path / "refresh")
+    first = sorted(refresh.refresh_run(spark, *args, out).collect())
+    gold_1 = spark.read.parquet(out + "/gold").collect()
+    bronze_1 = spark.read.parquet(out + "/bronze_api").collect()
+    second = sorted(refresh.refresh_run(spark, *args, out).collect())
+    assert first == second
+    assert sorted(gold_1) == sorted(spark.read.parquet(out + "/gold").collect())
+    assert sorted(bronze_1) == sorted(spark.read.parquet(out + "/bronze_api").collect())
