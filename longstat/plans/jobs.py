@@ -128,58 +128,72 @@ def gold_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard status per Gold country-year: documented, undiagnosed, pass, fail or unknown."""
     return r.country_status(_gold(spark, base_dir))
 
 
 def compliance_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataflow and year: rated countries, those with status pass, those meeting the target."""
     return r.compliance_by_year(_gold(spark, base_dir))
 
 
 def available_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years with country data per dataflow, newest first."""
     return r.available_years(_gold(spark, base_dir))
 
 
 def reporting_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct countries with a recycling rate per dataflow and year."""
     return r.reporting_countries(_gold(spark, base_dir))
 
 
 def rank_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries per dataflow and year ranked by recycling rate, with status."""
     return r.rank_countries(_gold(spark, base_dir))
 
 
 def latest_year_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country and recycling rate in each dataflow's latest rated year."""
     return r.latest_year_slice(_gold(spark, base_dir))
 
 
 def aggregate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The aggregate's rates by year beside the two targets."""
     return r.aggregate_trend(_gold(spark, base_dir))
 
 
 def latest_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest aggregate row per dataflow with rates as percent text."""
     return r.latest_aggregate(_gold(spark, base_dir))
 
 
 def documented_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country-years with a documented anomaly, notes and percentages."""
     return r.documented_report(_gold(spark, base_dir))
 
 
 def undiagnosed_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country-years flagged by the anomaly rules without a documented cause."""
     return r.undiagnosed_report(_gold(spark, base_dir))
 
 
 def compare_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years 2021-2023 side by side on the 2023 country list."""
     return r.compare_years(_gold(spark, base_dir), (2021, 2022, 2023))
 
 
 def country_rows_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated country rows of each dataflow's latest year."""
     return r.country_rows_selection(_gold(spark, base_dir))
 
 
 def largest_swings_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataflow and year, the ten largest moves from the previous reported rate."""
     return r.largest_swings_top10(_gold(spark, base_dir), 10)
 
 
 def country_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary line per country and dataflow across all years."""
     return r.country_scorecard(_gold(spark, base_dir))
 
 
@@ -189,6 +203,7 @@ def indicator_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def annotation_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each curated note beside the Gold rows it explains."""
     return r.annotation_check(read_table(spark, base_dir, "anomaly_notes"), _gold(spark, base_dir))
 
 
