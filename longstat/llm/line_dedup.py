@@ -22,16 +22,16 @@ HASH_BITS = 56  # of a shingle; its rarity lies above them
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: doc_id and lines, the sorted numbers (from 0) of a document's lines.
 
-    Lines end at a line feed and count without case; their order is doc_id, then
-    line number.  A line goes if an earlier one has the same shingles or is
-    similar to it, whether or not that one stays.  Lines of fewer than five
-    words are one shingle, so they repeat only as a whole.  Blank lines stay.
-    Rows that repeat a doc_id share their line numbers; rows without doc_id or
-    text have no lines.
+    Lines end at a line feed and words at spaces; case does not count.  Lines
+    are ordered by doc_id, then number.  A line goes if an earlier one has the
+    same shingles or is similar to it, whether or not that one stays.  Lines of
+    fewer than five words are one shingle, so they repeat only as a whole.
+    Blank lines stay.  Rows that repeat a doc_id share their line numbers; rows
+    without doc_id or text have no lines.
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     rarity = _rarity(texts)
-    lines = _lines(texts).select("doc_id", "line", _ordered(_shingles(F.col("words")), rarity).alias("shingles"))
+    lines = _shingled(texts).select("doc_id", "line", _ordered(F.col("shingles"), rarity).alias("shingles"))
     size = F.size("shingles").cast("long")
     lines = stored(
         lines.select(
@@ -53,7 +53,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         (hub != F.col("id")) & may_be_similar(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos"))
     ).select(F.greatest("id", hub).alias("later"), F.least("id", hub).alias("earlier"))
     first = stored(first.distinct(), "candidates")
-    gone = _similar(first, texts, rarity)
+    gone = _similar(first, texts)
+    shared = shared.drop("hub")
     x, y = shared.join(gone, F.col("id") == F.col("later"), "left_anti").alias("x"), shared.alias("y")
     earlier = (
         (F.col("x.element") == F.col("y.element"))
@@ -62,7 +63,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     rest = x.join(y, earlier).select(F.col("x.id").alias("later"), F.col("y.id").alias("earlier")).distinct()
     rest = stored(rest.join(first, ["later", "earlier"], "left_anti"), "candidates")
-    gone = gone.union(_similar(rest, texts, rarity)).distinct()
+    gone = gone.union(_similar(rest, texts)).distinct()
 
     firsts = sets.select("id").join(gone, F.col("id") == F.col("later"), "left_anti").select("id.*")
     return (
@@ -90,24 +91,36 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """The lines that have words: doc_id, line, words."""
+def _shingled(texts: DataFrame) -> DataFrame:
+    """The lines that have words: doc_id, line, shingles.
+
+    Shingles are hashes of all runs of five words, or one hash of fewer words.
+    They are built step by step from hashes of words, of pairs and of two pairs:
+    taking five words out of an array at each place costs several times as much.
+    """
+    join = lambda a, b: F.xxhash64(a, b)
+    after = lambda name, n: F.slice(name, n + 1, F.greatest(F.size(name) - n, F.lit(0)))
     return (
         texts.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-        .select("doc_id", "line", F.split(F.trim(F.regexp_replace("content", r"\s+", " ")), " ").alias("words"))
-        .where("words[0] != ''")
+        .where(F.trim("content") != "")
+        .select("doc_id", "line", F.array_remove(F.split("content", " "), "").alias("words"))
+        .select("doc_id", "line", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+        .select("doc_id", "line", "words", F.zip_with("words", after("words", 1), join).alias("pairs"))
+        .select("doc_id", "line", "words", F.zip_with("pairs", after("pairs", 2), join).alias("fours"))
+        .select(
+            "doc_id",
+            "line",
+            F.slice(
+                F.zip_with("fours", after("words", 4), join), 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1))
+            ).alias("shingles"),
+        )
     )
 
 
-def _shingles(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WORDS)))
-
-
 def _rarity(texts: DataFrame) -> Column:
     """How common the shingles of each class are, from 0 to 126, as one constant array."""
-    classes = F.transform(_shingles(F.col("words")), lambda h: F.shiftrightunsigned(h, 64 - CLASS_BITS))
-    counts = _lines(texts).select(F.explode(classes).alias("class")).groupBy("class").agg(F.count("*").alias("n")).collect()
+    classes = F.transform("shingles", lambda h: F.shiftrightunsigned(h, 64 - CLASS_BITS))
+    counts = _shingled(texts).select(F.explode(classes).alias("class")).groupBy("class").agg(F.count("*").alias("n")).collect()
     scaled = [0] * (1 << CLASS_BITS)
     for row in counts:
         scaled[row["class"]] = min(126, 2 * row["n"].bit_length())
@@ -121,13 +134,13 @@ def _ordered(shingles: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(shingles, number)))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, rarity: Column) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The later lines of the pairs whose full sets are similar."""
     ids = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct().select("id.*"), "line-ids")
     full = stored(
-        _lines(texts.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"))
+        _shingled(texts.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"))
         .join(ids, ["doc_id", "line"], "left_semi")
-        .select(F.struct("doc_id", "line").alias("id"), F.array_distinct(_shingles(F.col("words"))).alias("shingles")),
+        .select(F.struct("doc_id", "line").alias("id"), F.array_distinct("shingles").alias("shingles")),
         "shingles",
     )
     both = F.size(F.array_intersect("of_later", "of_earlier"))

@@ -122,16 +122,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _arrays(found)], ["id", "shingles"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(
-        texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"]),
-        "shingles",
-    )
+    full = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return stored(
         pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .where(both * (100 + SIMILAR) >= (F.size("of_a") + F.size("of_b")) * SIMILAR)
-        .select("a", "b"),
+        .select("a", "b")
+        .distinct(),  # a repeated doc_id has several sets
         "links",
     )
 

@@ -62,7 +62,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_later_similar_lines_go(spark):
     rows = [(i, None if t is None else t.replace(" ", "\n", i % 3)) for i, t in variants(17) + crowd(18)]
-    sets = {(i, n): shingles(line.lower().split()) for i, t in rows if t for n, line in enumerate(t.split("\n"))}
+    sets = {(i, n): shingles([w for w in line.lower().split(" ") if w]) for i, t in rows if t for n, line in enumerate(t.split("\n"))}
     gone: dict[int, list[int]] = {}
     for (i, n), s in sorted(sets.items()):
         if any(similar(s, other) for at, other in sets.items() if at < (i, n)):
