@@ -1,31 +1,26 @@
 """Token counts of documents without producing their tokens.
 
 A subword tokenizer of this kind never merges across white space, so a text has
-as many tokens as its space-separated words have together.  Every distinct word
-of the corpus is tokenized once; its count is joined to the word frequencies of
-the documents and summed.
+as many tokens as its space-separated words have together.  Each task counts the
+pieces of every distinct word once and joins them to the word frequencies of its
+documents.  The join stays within the task: moving the frequencies between
+tasks would shuffle more bytes than the texts have.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from operator import mul
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from longstat.llm.common import stored
-
 # Unicode white space, which the tokenizer drops; str.split() would also cut at the separators U+001C to U+001F
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-BLOCK_CHARS = 8_000_000  # of text whose word frequencies are gathered in memory at once
-
-FREQUENCIES = "word string, rows array<long>, times array<int>, doc_id long, n_bytes long"
+KNOWN_WORDS = 500_000  # that a task remembers at once, about 80 MB; beyond it, it starts afresh
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -33,33 +28,30 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The counts are those of ``Tokenizer.encode(text, add_special_tokens=False)``
     without truncation.  ``tokenizer_file`` must hold a tokenizer that drops
-    white space; executors load its content, not its path.  A NULL text counts
-    as empty.  Rows that repeat a doc_id, or have none, are counted one by one.
+    white space; executors get its content, not its path.  A NULL text counts as
+    empty.  Rows that repeat a doc_id, or have none, are counted one by one.
     """
     content = _checked(tokenizer_file)
-    split = stored(documents.select("doc_id", "text").mapInArrow(_frequencies, FREQUENCIES), "word-frequencies")
-    words = split.where("word IS NOT NULL").select("word", "rows", "times")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(content)
+        pieces: dict[str, int] = {}
         for batch in batches:
-            found = batch.column("word")
-            encoded = tokenizer.encode_batch_fast(found.to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([found, pa.array([len(e) for e in encoded], pa.int64())], ["word", "pieces"])
-
-    pieces = words.select("word").distinct().mapInArrow(count, "word string, pieces long")
-    sums = (
-        words.join(pieces, "word")
-        .select("pieces", F.explode(F.arrays_zip("rows", "times")).alias("of"))
-        .groupBy(F.col("of.rows").alias("row"))
-        .agg(F.sum(F.col("of.times") * F.col("pieces")).alias("n_tokens"))
-    )
-    return (
-        split.where("word IS NULL")
-        .select(F.col("rows")[0].alias("row"), "doc_id", "n_bytes")
-        .join(sums, "row", "left")
-        .select("doc_id", "n_bytes", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
-    )
+            sizes, totals = [], []
+            for value in batch.column(1):
+                text = value.as_py() or ""
+                frequencies = Counter(WORD.findall(text))
+                if len(pieces) > KNOWN_WORDS:
+                    pieces.clear()
+                new = [word for word in frequencies if word not in pieces]
+                pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                sizes.append(len(text.encode()))
+                totals.append(sum(map(mul, frequencies.values(), map(pieces.__getitem__, frequencies))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+            )
+
+    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def _checked(tokenizer_file: str) -> str:
@@ -70,43 +62,3 @@ def _checked(tokenizer_file: str) -> str:
     if together != 2 * apart:
         raise ValueError(f"{tokenizer_file} keeps white space; its words can't be counted apart")
     return content
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of documents one row for each word, with the rows that hold it, and one for each document."""
-    row = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        held: dict[str, list[int]] = defaultdict(list)
-        times: dict[str, list[int]] = defaultdict(list)
-        ids, sizes, chars = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            text = text.as_py() or ""
-            ids.append(doc_id)
-            sizes.append(len(text.encode()))
-            for word, n in Counter(WORD.findall(text)).items():
-                held[word].append(row + len(ids) - 1)
-                times[word].append(n)
-            chars += len(text)
-            if chars > BLOCK_CHARS:
-                yield _block(held, times, row, ids, sizes)
-                row += len(ids)
-                held, times, ids, sizes, chars = defaultdict(list), defaultdict(list), [], [], 0
-        yield _block(held, times, row, ids, sizes)
-        row += len(ids)
-
-
-def _block(held: dict, times: dict, row: int, ids: list, sizes: list[int]) -> pa.RecordBatch:
-    rows = [*held.values(), *([row + i] for i in range(len(ids)))]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
-    flat = lambda lists, kind: pa.array(np.fromiter((x for part in lists for x in part), kind))
-    nothing = [None] * len(held)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([*held, *[None] * len(ids)], pa.string()),
-            pa.ListArray.from_arrays(offsets, flat(rows, np.int64)),
-            pa.ListArray.from_arrays(offsets, flat([*times.values(), [0] * len(ids)], np.int32)),
-            pa.array([*nothing, *ids], pa.int64()),
-            pa.array([*nothing, *sizes], pa.int64()),
-        ],
-        ["word", "rows", "times", "doc_id", "n_bytes"],
-    )
