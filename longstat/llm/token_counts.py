@@ -1,10 +1,10 @@
 """Token counts of documents without producing their tokens.
 
 A subword tokenizer of this kind never merges across white space, so a text has
-as many tokens as its space-separated words have together.  Each task counts the
+as many tokens as its space-separated words have together.  Each worker counts the
 pieces of every distinct word once and joins them to the word frequencies of its
-documents.  The join stays within the task: moving the frequencies between
-tasks would shuffle more bytes than the texts have.
+documents.  The join stays within the worker: moving the frequencies between
+workers would shuffle more bytes than the texts have.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from operator import mul
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 # Unicode white space, which the tokenizer drops; str.split() would also cut at the separators U+001C to U+001F
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-KNOWN_WORDS = 500_000  # that a task remembers at once, about 80 MB; beyond it, it starts afresh
+KNOWN_WORDS = 1_500_000  # that a worker remembers at once, about 200 MB; beyond it, it starts afresh
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -34,8 +35,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     content = _checked(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(content)
-        pieces: dict[str, int] = {}
+        tokenizer, pieces = _known(content)
         for batch in batches:
             sizes, totals = [], []
             for value in batch.column(1):
@@ -54,6 +54,12 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
+@cache
+def _known(content: str) -> tuple[Tokenizer, dict[str, int]]:
+    """The tokenizer and the pieces of the words seen so far, shared by the tasks of a Python worker."""
+    return Tokenizer.from_str(content), {}
+
+
 def _checked(tokenizer_file: str) -> str:
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
