@@ -1,60 +1,8 @@
-"""Reference SQL (DuckDB dialect) for Gold and the reports built on it.
-
-These state the expected results independently of the DataFrame code and are
-used by the tests, over the stored tables registered as views under their
-table names.  Positions and ranks are spelled out so that results compare
-without depending on row order.
-"""
-
-# Typed value: the number rule (optional sign, digits, optional point and
-# digits, optional exponent), else NULL.
-_VALUE = ("CASE WHEN regexp_full_match(OBS_VALUE, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
-          "THEN CAST(OBS_VALUE AS DOUBLE) END")
-
-GOLD_COUNTRY_YEAR_SQL = f"""
-WITH obs AS (
-  SELECT DATAFLOW AS dataflow, geo, CAST(TIME_PERIOD AS BIGINT) AS year, wst_oper, unit,
-         {_VALUE} AS v,
-         coalesce(OBS_FLAG = 'e', false) AS fe,
-         coalesce(OBS_FLAG = 'i', false) AS fi,
-         coalesce(OBS_FLAG = 'u', false) AS fu
-  FROM obs_totals
-), pivoted AS (
-  SELECT dataflow, geo, year,
-         max(CASE WHEN wst_oper = 'RCY_REU' AND unit = 'PC' THEN v END) AS reuse_recycling_rate,
-         max(CASE WHEN wst_oper = 'RCV_REU' AND unit = 'PC' THEN v END) AS reuse_recovery_rate,
-         max(CASE WHEN wst_oper = 'GEN' AND unit = 'NR' THEN v END) AS elv_count_raw,
-         max(CASE WHEN wst_oper = 'GEN' AND unit = 'T' THEN v END) AS elv_weight_tonnes,
-         bool_or(fe) AS any_estimated, bool_or(fi) AS any_imputed, bool_or(fu) AS any_low_reliability
-  FROM obs GROUP BY dataflow, geo, year
-), prev AS (
-  SELECT p.*, c.iso_alpha2 AS country_code_iso, c.country_name, c.is_eu_member, c.is_aggregate,
-         lag(reuse_recycling_rate) OVER (PARTITION BY dataflow, geo ORDER BY year) AS prev_rec,
-         lag(reuse_recovery_rate) OVER (PARTITION BY dataflow, geo ORDER BY year) AS prev_rcv
-  FROM pivoted p LEFT JOIN countries c ON p.geo = c.geo_code
-), flagged AS (
-  SELECT *, (coalesce(reuse_recycling_rate > 100, false) OR coalesce(reuse_recovery_rate > 100, false)
-             OR coalesce(abs(reuse_recycling_rate - prev_rec) > 15, false)
-             OR coalesce(abs(reuse_recovery_rate - prev_rcv) > 15, false)) AS anomalous
-  FROM prev
-)
-SELECT f.dataflow, f.geo AS country_code_eurostat, f.country_code_iso, f.country_name,
-       f.is_eu_member, f.is_aggregate, f.year, f.reuse_recycling_rate, f.reuse_recovery_rate,
-       f.reuse_recycling_rate >= 85 AS target_met_recycling,
-       f.reuse_recovery_rate >= 95 AS target_met_recovery,
-       (f.reuse_recycling_rate >= 85) AND (f.reuse_recovery_rate >= 95) AS target_met,
-       CAST(round(f.elv_count_raw) AS BIGINT) AS elv_count, f.elv_weight_tonnes,
-       f.any_estimated, f.any_imputed, f.any_low_reliability,
-       CASE WHEN n.cause_note IS NOT NULL THEN 'documented'
-            WHEN f.anomalous THEN 'flagged_undiagnosed' END AS anomaly_type,
-       coalesce(n.cause_note, CASE WHEN f.anomalous THEN
-         'Rate exceeds 100% or shows a large year-over-year swing; not independently investigated.' END)
-         AS anomaly_note
-FROM flagged f
-LEFT JOIN anomaly_notes n ON f.country_code_iso = n.country_code_iso AND f.year = n.year
-"""
-
-_GOLD = f"gold AS ({GOLD_COUNTRY_YEAR_SQL})"
+"""Reference SQL (DuckDB dialect) for the reports built on Gold.
+
+The tests run it over the stored tables and a view ``gold``.  Positions and
+ranks are spelled out, so results compare without depending on row order.
+"""
 
 _STATUS = """CASE WHEN anomaly_type = 'documented' THEN 'documented'
      WHEN anomaly_type = 'flagged_undiagnosed' THEN 'undiagnosed'
@@ -67,12 +15,12 @@ _LABEL = """CASE status WHEN 'pass' THEN 'Meets 85% target' WHEN 'fail' THEN 'Be
 _PCT = "CASE WHEN {c} IS NULL THEN 'n/a' ELSE printf('%.1f', {c}) || '%' END"
 
 COUNTRY_STATUS_SQL = f"""
-WITH {_GOLD}, s AS (SELECT DISTINCT dataflow, country_code_eurostat, year, {_STATUS} AS status FROM gold)
+WITH s AS (SELECT DISTINCT dataflow, country_code_eurostat, year, {_STATUS} AS status FROM gold)
 SELECT dataflow, country_code_eurostat, year, status, {_LABEL} AS status_label FROM s
 """
 
 COMPLIANCE_BY_YEAR_SQL = f"""
-WITH {_GOLD}, s AS (SELECT *, {_STATUS} AS status FROM gold WHERE is_aggregate = false)
+WITH s AS (SELECT *, {_STATUS} AS status FROM gold WHERE is_aggregate = false)
 SELECT dataflow, year,
        CAST(count(*) FILTER (WHERE reuse_recycling_rate IS NOT NULL AND status = 'pass') AS BIGINT) AS n_pass,
        CAST(count(*) FILTER (WHERE reuse_recycling_rate IS NOT NULL) AS BIGINT) AS n_total,
@@ -82,19 +30,18 @@ FROM s GROUP BY dataflow, year
 """
 
 AVAILABLE_YEARS_SQL = f"""
-WITH {_GOLD}, y AS (SELECT DISTINCT dataflow, year FROM gold WHERE is_aggregate = false AND year IS NOT NULL)
+WITH y AS (SELECT DISTINCT dataflow, year FROM gold WHERE is_aggregate = false AND year IS NOT NULL)
 SELECT dataflow, year, CAST(row_number() OVER (PARTITION BY dataflow ORDER BY year DESC) AS BIGINT) AS position
 FROM y
 """
 
 REPORTING_COUNTRIES_SQL = f"""
-WITH {_GOLD}
 SELECT dataflow, year, CAST(count(DISTINCT country_name) AS BIGINT) AS n_countries
 FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL GROUP BY dataflow, year
 """
 
 RANK_COUNTRIES_SQL = f"""
-WITH {_GOLD}, g AS (
+WITH g AS (
   SELECT DISTINCT dataflow, country_code_eurostat, year, country_name, reuse_recycling_rate, {_STATUS} AS status
   FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL)
 SELECT dataflow, year,
@@ -105,7 +52,7 @@ FROM g
 """
 
 LATEST_YEAR_SLICE_SQL = f"""
-WITH {_GOLD}, r AS (SELECT * FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL),
+WITH r AS (SELECT * FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL),
 latest AS (SELECT dataflow, max(year) AS y FROM r GROUP BY dataflow)
 SELECT DISTINCT r.dataflow, r.year, r.country_code_eurostat, r.country_code_iso, r.country_name,
        r.reuse_recycling_rate
@@ -113,14 +60,13 @@ FROM r JOIN latest l ON r.dataflow = l.dataflow AND r.year = l.y
 """
 
 AGGREGATE_TREND_SQL = f"""
-WITH {_GOLD}
 SELECT DISTINCT dataflow, country_code_eurostat, year, reuse_recycling_rate, reuse_recovery_rate,
        85.0::DOUBLE AS recycling_target, 95.0::DOUBLE AS recovery_target
 FROM gold WHERE is_aggregate = true
 """
 
 LATEST_AGGREGATE_SQL = f"""
-WITH {_GOLD}, a AS (
+WITH a AS (
   SELECT *, row_number() OVER (PARTITION BY dataflow, country_code_eurostat ORDER BY year DESC) AS rn
   FROM gold WHERE is_aggregate = true)
 SELECT dataflow, country_code_eurostat, year, reuse_recycling_rate, reuse_recovery_rate,
@@ -130,7 +76,6 @@ FROM a WHERE rn = 1
 """
 
 DOCUMENTED_REPORT_SQL = f"""
-WITH {_GOLD}
 SELECT CAST(row_number() OVER (ORDER BY dataflow, country_name, year, anomaly_note NULLS FIRST) AS BIGINT)
          AS position,
        dataflow, country_name, year, reuse_recycling_rate, reuse_recovery_rate,
@@ -140,7 +85,6 @@ FROM gold WHERE is_aggregate = false AND anomaly_type = 'documented'
 """
 
 UNDIAGNOSED_REPORT_SQL = f"""
-WITH {_GOLD}
 SELECT CAST(row_number() OVER (ORDER BY dataflow, country_name, year, country_code_eurostat) AS BIGINT)
          AS position,
        dataflow, country_code_eurostat, country_name, year, reuse_recycling_rate, reuse_recovery_rate,
@@ -150,7 +94,7 @@ FROM gold WHERE is_aggregate = false AND anomaly_type = 'flagged_undiagnosed'
 """
 
 COMPARE_YEARS_SQL = f"""
-WITH {_GOLD}, r AS (SELECT * FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL),
+WITH r AS (SELECT * FROM gold WHERE is_aggregate = false AND reuse_recycling_rate IS NOT NULL),
 anchor AS (
   SELECT dataflow, country_code_eurostat, min(country_name) AS country_name, max(reuse_recycling_rate) AS ar
   FROM r WHERE year = 2023 GROUP BY dataflow, country_code_eurostat),
@@ -168,7 +112,7 @@ LEFT JOIN rates ON rates.dataflow = a.dataflow AND rates.country_code_eurostat =
 """
 
 COUNTRY_ROWS_SELECTION_SQL = f"""
-WITH {_GOLD}, c AS (SELECT * FROM gold WHERE is_aggregate = false),
+WITH c AS (SELECT * FROM gold WHERE is_aggregate = false),
 latest AS (SELECT dataflow, max(year) AS y FROM c GROUP BY dataflow)
 SELECT c.dataflow, c.country_code_eurostat, c.country_name, c.year, c.reuse_recycling_rate,
        c.reuse_recovery_rate, c.target_met_recycling, c.anomaly_type, c.anomaly_note
@@ -177,7 +121,7 @@ WHERE c.reuse_recycling_rate IS NOT NULL
 """
 
 LARGEST_SWINGS_TOP10_SQL = f"""
-WITH {_GOLD}, g AS (
+WITH g AS (
   SELECT DISTINCT dataflow, country_code_eurostat, year, is_aggregate, reuse_recycling_rate FROM gold),
 p AS (SELECT *, lag(reuse_recycling_rate) OVER (PARTITION BY dataflow, country_code_eurostat ORDER BY year)
         AS previous_rate FROM g),
@@ -191,7 +135,7 @@ FROM r WHERE rk <= 10
 """
 
 COUNTRY_SCORECARD_SQL = f"""
-WITH {_GOLD}, c AS (SELECT * FROM gold WHERE is_aggregate = false)
+WITH c AS (SELECT * FROM gold WHERE is_aggregate = false)
 SELECT dataflow, country_code_eurostat, min(country_name) AS country_name,
        min(year) AS first_year, max(year) AS last_year,
        CAST(count(DISTINCT year) FILTER (WHERE reuse_recycling_rate IS NOT NULL) AS BIGINT) AS n_years_reported,
@@ -202,7 +146,7 @@ FROM c GROUP BY dataflow, country_code_eurostat
 """
 
 ANNOTATION_CHECK_SQL = f"""
-WITH {_GOLD}, g AS (
+WITH g AS (
   SELECT dataflow, country_code_eurostat, country_code_iso, year, reuse_recycling_rate,
          reuse_recovery_rate FROM gold)
 SELECT n.country_code_iso, CAST(n.year AS BIGINT) AS year, n.cause_note, g.dataflow, g.country_code_eurostat,
@@ -210,8 +154,21 @@ SELECT n.country_code_iso, CAST(n.year AS BIGINT) AS year, n.cause_note, g.dataf
 FROM anomaly_notes n LEFT JOIN g ON g.country_code_iso = n.country_code_iso AND g.year = n.year
 """
 
+INDICATOR_COVERAGE_SQL = f"""
+WITH g AS (
+  SELECT DISTINCT dataflow, country_code_eurostat, year, reuse_recycling_rate, reuse_recovery_rate,
+         elv_count, elv_weight_tonnes FROM gold WHERE is_aggregate = false)
+SELECT dataflow, year, CAST(count(*) AS BIGINT) AS n_countries,
+       CAST(count(reuse_recycling_rate) AS BIGINT) AS n_recycling_rate,
+       CAST(count(reuse_recovery_rate) AS BIGINT) AS n_recovery_rate,
+       CAST(count(elv_count) AS BIGINT) AS n_elv_count,
+       CAST(count(elv_weight_tonnes) AS BIGINT) AS n_elv_weight,
+       CAST(count(*) FILTER (WHERE reuse_recycling_rate IS NOT NULL AND reuse_recovery_rate IS NOT NULL
+            AND elv_count IS NOT NULL AND elv_weight_tonnes IS NOT NULL) AS BIGINT) AS n_complete
+FROM g GROUP BY dataflow, year
+"""
+
 SQL_BY_QUERY = {
-    "gold_country_year": GOLD_COUNTRY_YEAR_SQL,
     "country_status": COUNTRY_STATUS_SQL,
     "compliance_by_year": COMPLIANCE_BY_YEAR_SQL,
     "available_years": AVAILABLE_YEARS_SQL,
@@ -227,20 +184,5 @@ SQL_BY_QUERY = {
     "largest_swings_top10": LARGEST_SWINGS_TOP10_SQL,
     "country_scorecard": COUNTRY_SCORECARD_SQL,
     "annotation_check": ANNOTATION_CHECK_SQL,
+    "indicator_coverage": INDICATOR_COVERAGE_SQL,
 }
-
-INDICATOR_COVERAGE_SQL = f"""
-WITH {_GOLD}, g AS (
-  SELECT DISTINCT dataflow, country_code_eurostat, year, reuse_recycling_rate, reuse_recovery_rate,
-         elv_count, elv_weight_tonnes FROM gold WHERE is_aggregate = false)
-SELECT dataflow, year, CAST(count(*) AS BIGINT) AS n_countries,
-       CAST(count(reuse_recycling_rate) AS BIGINT) AS n_recycling_rate,
-       CAST(count(reuse_recovery_rate) AS BIGINT) AS n_recovery_rate,
-       CAST(count(elv_count) AS BIGINT) AS n_elv_count,
-       CAST(count(elv_weight_tonnes) AS BIGINT) AS n_elv_weight,
-       CAST(count(*) FILTER (WHERE reuse_recycling_rate IS NOT NULL AND reuse_recovery_rate IS NOT NULL
-            AND elv_count IS NOT NULL AND elv_weight_tonnes IS NOT NULL) AS BIGINT) AS n_complete
-FROM g GROUP BY dataflow, year
-"""
-
-SQL_BY_QUERY["indicator_coverage"] = INDICATOR_COVERAGE_SQL

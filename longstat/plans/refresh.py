@@ -68,7 +68,8 @@ def dataflow_fingerprints(bronze: DataFrame) -> DataFrame:
     Both are partial aggregates, so a dataflow holding most rows is still
     summed in parallel before the shuffle.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in sorted(bronze.columns)])
+    columns = [F.col(c) for c in sorted(bronze.columns)]
+    row_hash = F.xxhash64(*columns, *(c.isNull() for c in columns))  # a hash skips NULLs, so their places count too
     return bronze.groupBy(F.col("DATAFLOW").alias("dataflow")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias("hash_sum"))
@@ -92,8 +93,15 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_gold(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored partitioned Gold table, in Gold column order."""
-    return spark.read.schema(GOLD_SCHEMA).parquet(f"{state_dir}/gold").select(*GOLD_COLUMNS)
+    """The stored partitioned Gold table, in Gold column order.
+
+    Partitions of dataflows that have left Bronze stay on disk but are not read.
+    """
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(f"{state_dir}/gold")
+    if _path_exists(spark, f"{state_dir}/fingerprints"):
+        current = spark.read.parquet(f"{state_dir}/fingerprints").select("dataflow")
+        gold = gold.join(current, "dataflow", "left_semi")
+    return gold.select(*GOLD_COLUMNS)
 
 
 def recompute_dataflows(bronze_totals: DataFrame, dataflows: DataFrame, countries: DataFrame,
@@ -132,6 +140,8 @@ def refresh_gold(bronze_totals: DataFrame, countries: DataFrame, notes: DataFram
     changed_dataflows(current, stored).write.mode("overwrite").parquet(f"{state_dir}/changed")
     changed = spark.read.parquet(f"{state_dir}/changed")
     n_changed = recompute_dataflows(bronze_totals, changed, countries, notes, state_dir)
+    if stored is not None:
+        n_changed += stored.join(current, "dataflow", "left_anti").count()
     # the fingerprints are replaced last: a refresh stopped before this point recomputes again
     current.write.mode("overwrite").parquet(fp_path)
     return n_changed

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for every query whose result SQL can state.
+"""Reference SQL (DuckDB dialect) for the queries over the stored tables.
 
 The statements live beside the operators they describe; this module only
 collects them by query name.
@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from longstat.operators import audits_sql, gold_sql, reconcile_sql
+    from longstat.operators import audits_sql, reconcile_sql
 
     out: dict[str, str] = {}
-    for module in (gold_sql, audits_sql, reconcile_sql):
+    for module in (audits_sql, reconcile_sql):
         out.update(module.SQL_BY_QUERY)
     return out

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longstat.functions.ordering import with_position
 from longstat.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA
 
 EXTRACT_ORDER = ["country_code_eurostat", "year", "dataflow", "anomaly_note"]
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "multiLine": "true"}
+CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def extract_rows(gold: DataFrame) -> DataFrame:
@@ -28,12 +30,16 @@ def extract_rows(gold: DataFrame) -> DataFrame:
 def write_extract(gold: DataFrame, path: str) -> DataFrame:
     """Write the extract CSV (replacing the previous one) and return its rows with positions."""
     rows = extract_rows(gold)
-    (rows.orderBy("position").select(*GOLD_COLUMNS)
+    texts = rows.select("position", *(F.col(c).cast("string") for c in GOLD_COLUMNS))
+    header = rows.sparkSession.range(1).select(F.lit(0).alias("position"), *(F.lit(c).alias(c) for c in GOLD_COLUMNS))
+    (header.union(texts).orderBy("position").select(*GOLD_COLUMNS)
          .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
     return rows
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read the extract under the Gold schema; a missing anomaly type reads as 'none'."""
-    df = spark.read.schema(GOLD_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    texts = spark.read.schema(", ".join(f"{c} string" for c in GOLD_COLUMNS)).options(**CSV_OPTIONS).csv(path)
+    rows = texts.where(~F.col("year").eqNullSafe("year"))
+    df = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(GOLD_SCHEMA)))
     return df.withColumn("anomaly_type", F.coalesce(F.col("anomaly_type"), F.lit("none")))

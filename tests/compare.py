@@ -37,8 +37,12 @@ def _norm(v):
     return v
 
 
+def normal(row) -> tuple:
+    return tuple(_norm(v) for v in row)
+
+
 def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    return Counter(map(normal, df.collect()))
 
 
 def rows_of_sql(con, sql: str) -> Counter:

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from longstat.operators.gold import gold_country_year
-from longstat.plans.refresh import read_gold, refresh_gold
+from longstat.plans.refresh import dataflow_fingerprints, read_gold, refresh_gold
 
 
 def _digests(state: str) -> dict[str, str]:
@@ -43,3 +43,10 @@ def test_only_changed_dataflows_are_rewritten(spark, sf001, tmp_path):
     want = gold_country_year(changed, countries, notes)
     got = read_gold(spark, state)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    # a dataflow that leaves Bronze leaves Gold; a value that moves between columns counts as a change
+    fewer = changed.where(F.col("DATAFLOW") != flows[1])
+    assert refresh_gold(fewer, countries, notes, state) == 1
+    assert read_gold(spark, state).where(F.col("dataflow") == flows[1]).count() == 0
+    a, b = (spark.createDataFrame([("F", *row)], "DATAFLOW string, x string, y string") for row in (("5", None), (None, "5")))
+    assert dataflow_fingerprints(a).collect() != dataflow_fingerprints(b).collect()

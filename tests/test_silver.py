@@ -1,28 +1,23 @@
-"""Silver against reference SQL, given the lookup Spark builds from the
-structure documents; plus the row-count property."""
+"""Silver against its definition, given the lookup Spark builds from the
+structure documents."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from longstat.operators import silver_sql
 from longstat.plans import jobs
 
-from .compare import assert_same, duck
+from .compare import normal, rows_of_spark
 from .conftest import data_dir
+from .expected import silver
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name, sql", [("silver_totals", silver_sql.SILVER_TOTALS_SQL),
-                                       ("silver_detail", silver_sql.SILVER_DETAIL_SQL)])
-def test_silver_matches_sql(spark, folder, name, sql):
+@pytest.mark.parametrize("name", ["silver_totals", "silver_detail"])
+def test_silver_matches_its_definition(spark, folder, name):
     base = data_dir(folder)
-    con = duck(base)
-    lookup = jobs.code_reference(spark, base).toPandas()
-    con.register("code_reference", lookup)
-    assert_same(getattr(jobs, name)(spark, base), con, sql, name)
-
-
-def test_silver_keeps_bronze_rows(spark, sf001):
-    totals = spark.read.parquet(f"{sf001}/obs_totals.parquet")
-    assert jobs.silver_totals(spark, sf001).count() == totals.count()
+    labels = {(r["codelist_id"], r["code"]): r["label"] for r in jobs.code_reference(spark, base).collect()}
+    expected = Counter(map(normal, silver(base, labels, name == "silver_detail")))
+    assert rows_of_spark(getattr(jobs, name)(spark, base)) == expected
