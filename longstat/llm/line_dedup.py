@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longstat.llm.common import stored
-from longstat.llm.prefix_join import SIMILAR, may_be_similar, prefix_length, shared_elements
+from longstat.llm.prefix_join import may_be_similar, prefix_length, shared_elements, similar_pairs
 
 WORDS = 5  # per shingle
 CLASS_BITS = 14  # shingles are counted in 2**14 classes, whose counts order them by rarity
@@ -51,21 +51,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     hub = F.col("hub.id")
     first = shared.where(
         (hub != F.col("id")) & may_be_similar(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos"))
-    ).select(F.greatest("id", hub).alias("later"), F.least("id", hub).alias("earlier"))
+    ).select(F.greatest("id", hub).alias("a"), F.least("id", hub).alias("b"))
     first = stored(first.distinct(), "candidates")
     gone = _similar(first, texts)
     shared = shared.drop("hub")
-    x, y = shared.join(gone, F.col("id") == F.col("later"), "left_anti").alias("x"), shared.alias("y")
+    x, y = shared.join(gone, "id", "left_anti").alias("x"), shared.alias("y")
     earlier = (
         (F.col("x.element") == F.col("y.element"))
         & (F.col("y.id") < F.col("x.id"))
         & may_be_similar(F.col("x.size"), F.col("x.pos"), F.col("y.size"), F.col("y.pos"))
     )
-    rest = x.join(y, earlier).select(F.col("x.id").alias("later"), F.col("y.id").alias("earlier")).distinct()
-    rest = stored(rest.join(first, ["later", "earlier"], "left_anti"), "candidates")
+    rest = x.join(y, earlier).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "candidates")
     gone = gone.union(_similar(rest, texts)).distinct()
 
-    firsts = sets.select("id").join(gone, F.col("id") == F.col("later"), "left_anti").select("id.*")
+    firsts = sets.select("id").join(gone, "id", "left_anti").select("id.*")
     return (
         lines.select("doc_id", "line")
         .join(firsts, ["doc_id", "line"], "left_anti")
@@ -135,18 +135,13 @@ def _ordered(shingles: Column, rarity: Column) -> Column:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The later lines of the pairs whose full sets are similar."""
-    ids = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct().select("id.*"), "line-ids")
-    full = stored(
+    """The later lines (a) of the pairs that are similar."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
+    sets = stored(
         _shingled(texts.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"))
         .join(ids, ["doc_id", "line"], "left_semi")
-        .select(F.struct("doc_id", "line").alias("id"), F.array_distinct("shingles").alias("shingles")),
-        "shingles",
+        .select(F.struct("doc_id", "line").alias("id"), F.array_distinct("shingles").alias("elements"))
+        .select("*", F.expr("array(aggregate(elements, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int))))").alias("sketch")),
+        "line-sets",
     )
-    both = F.size(F.array_intersect("of_later", "of_earlier"))
-    similar = (
-        pairs.join(full.select(F.col("id").alias("later"), F.col("shingles").alias("of_later")), "later")
-        .join(full.select(F.col("id").alias("earlier"), F.col("shingles").alias("of_earlier")), "earlier")
-        .where(both * (100 + SIMILAR) >= (F.size("of_later") + F.size("of_earlier")) * SIMILAR)
-    )
-    return stored(similar.select("later").distinct(), "similar-lines")
+    return stored(similar_pairs(pairs, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")

@@ -1,9 +1,9 @@
 """Near-duplicate documents by an exact similarity join on word n-grams.
 
 Documents are sets of five-word shingles, equal sets being collapsed first.
-Rare-first prefixes give candidate pairs; length, position and then the spread
-of the shingles over a few parts (the suffix filter) rule most of them out, and
-each pair that is left is verified once on the full sets.
+Rare-first prefixes give candidate pairs; length, position and then sketches of
+the full sets (the suffix filter) rule most of them out, and each pair that is
+left is verified once on its shingles.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from longstat.llm.common import stored
 from longstat.llm.components import connected_components
-from longstat.llm.prefix_join import SIMILAR, may_be_similar, prefix_length, shared_elements
+from longstat.llm.prefix_join import SIMILAR, may_be_similar, shared_elements, similar_pairs
 
 WORDS = 5  # per shingle
 CLASS_BITS = 20  # shingles are counted in 2**20 classes, whose counts order them by rarity: 1 MB, whatever the corpus
+SKETCH_BITS = 1024  # that stand for a document's shingles in the suffix filter
 SLICES = 1024  # of the counts, summed apart: 8 KB from each input task
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -119,19 +120,17 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles.view(np.int64) for shingles in _shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _arrays(found)], ["id", "shingles"])
+            sketches = [
+                np.packbits(np.bincount(shingles & (SKETCH_BITS - 1), minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+                for shingles in found
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), _arrays(found), _arrays(sketches)], ["id", "elements", "sketch"]
+            )
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "shingles")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return stored(
-        pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .where(both * (100 + SIMILAR) >= (F.size("of_a") + F.size("of_b")) * SIMILAR)
-        .select("a", "b")
-        .distinct(),  # a repeated doc_id has several sets
-        "links",
-    )
+    full = texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, elements array<long>, sketch array<long>")
+    return stored(similar_pairs(pairs, stored(full, "document-sets")), "links")
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 Sets that overlap enough share an element among their first few, when all sets
 are ordered by the same rule.  Ordered by rarity, few sets share one.  Prefix
-elements that only one set has are dropped before anything is paired.
+elements that only one set has are dropped before anything is paired.  Pairs that
+pass the filters on length and position are compared by small sketches of the
+whole sets, and only those left by their elements.
 
 Two sets are similar when ``100 * intersection >= SIMILAR * union``.
 """
@@ -48,3 +50,35 @@ def may_be_similar(size_a: Column, pos_a: Column, size_b: Column, pos_b: Column)
     return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * SIMILAR) & (
         most * (100 + SIMILAR) >= (size_a + size_b) * SIMILAR
     )
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of ids whose sets are similar.
+
+    ``sets`` holds id, elements and sketch: bits that say whether an odd number
+    of elements falls on each.  Every element that only one of two sets has
+    flips one bit, so the sets differ in at least as many elements as the
+    sketches differ in bits.
+    """
+    sizes = sets.select("id", F.size("elements").alias("size"), "sketch")
+    bits = F.aggregate(
+        F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more
+    )
+    close = (
+        _both(pairs, sizes)
+        .where(bits * (100 + SIMILAR) <= (F.col("a.size") + F.col("b.size")) * (100 - SIMILAR))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    )
+    common = F.size(F.array_intersect("a.elements", "b.elements"))
+    return (
+        _both(close, sets.select("id", "elements"))
+        .where(common * (100 + SIMILAR) >= (F.size("a.elements") + F.size("b.elements")) * SIMILAR)
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .distinct()
+    )
+
+
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join both sides of each pair to their sets, as ``a`` and ``b``."""
+    pairs = pairs.select(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
+    return pairs.join(sets.alias("a"), F.col("id_a") == F.col("a.id")).join(sets.alias("b"), F.col("id_b") == F.col("b.id"))
