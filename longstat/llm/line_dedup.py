@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longstat.functions.joins import broadcast_checked
 from longstat.llm.common import stored
 from longstat.llm.prefix_join import may_be_similar, prefix_length, shared_elements, similar_pairs
 
@@ -65,7 +66,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rest = stored(rest.join(first, ["a", "b"], "left_anti"), "candidates")
     gone = gone.union(_similar(rest, texts)).distinct()
 
-    firsts = sets.select("id").join(gone, "id", "left_anti").select("id.*")
+    firsts = lines.groupBy("key").agg(F.min(at).alias("id")).join(gone, "id", "left_anti").select("id.*")
     return (
         lines.select("doc_id", "line")
         .join(firsts, ["doc_id", "line"], "left_anti")
@@ -138,7 +139,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The later lines (a) of the pairs that are similar."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
     sets = stored(
-        _shingled(texts.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"))
+        _shingled(texts.join(broadcast_checked(ids.select("doc_id").distinct()), "doc_id", "left_semi"))
         .join(ids, ["doc_id", "line"], "left_semi")
         .select(F.struct("doc_id", "line").alias("id"), F.array_distinct("shingles").alias("elements"))
         .select("*", F.expr("array(aggregate(elements, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int))))").alias("sketch")),

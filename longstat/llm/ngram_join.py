@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longstat.functions.joins import broadcast_checked
 from longstat.llm.common import stored
 from longstat.llm.components import connected_components
 from longstat.llm.prefix_join import SIMILAR, may_be_similar, shared_elements, similar_pairs
@@ -129,7 +130,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             )
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "id long, elements array<long>, sketch array<long>")
+    full = texts.join(broadcast_checked(ids), "doc_id", "left_semi").mapInArrow(sets, "id long, elements array<long>, sketch array<long>")
     return stored(similar_pairs(pairs, stored(full, "document-sets")), "links")
 
 
