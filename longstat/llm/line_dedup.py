@@ -4,20 +4,45 @@ Lines are sets of five-word shingles; an exact similarity join over the distinct
 sets finds those of which at least 80 % agree, and the later line goes.  The
 join orders shingles by rarity, pairs lines on rare prefixes only and filters by
 length and position before a pair is verified on the full sets.
+
+The sets are built by numpy over whole blocks of text; everything that
+moves between tasks is joined and grouped by Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longstat.functions.joins import broadcast_checked
+from longstat.functions.joins import is_small
 from longstat.llm.common import stored
-from longstat.llm.prefix_join import may_be_similar, prefix_length, shared_elements, similar_pairs
+from longstat.llm.prefix_join import SIMILAR, close_pairs, may_be_similar, shared_elements, similar_pairs
 
 WORDS = 5  # per shingle
-CLASS_BITS = 14  # shingles are counted in 2**14 classes, whose counts order them by rarity
+CLASS_BITS = 16  # shingles are counted in 2**16 classes, whose counts order them by rarity
 HASH_BITS = 56  # of a shingle; its rarity lies above them
+BLOCK_BYTES = 1 << 19  # of text that numpy works on at a time; longer texts are a block each
+BROADCAST_LINES = 4_000_000  # line numbers sent to every task, 4 bytes each
+
+LINE_FEED, SPACE = 10, 32
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+class Lines(NamedTuple):
+    """Lines that have words: row of the text, number in it, and shingles from ``starts`` up to the next start."""
+
+    rows: np.ndarray
+    numbers: np.ndarray
+    starts: np.ndarray
+    shingles: np.ndarray
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -30,31 +55,51 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Blank lines stay.  Rows that repeat a doc_id share their line numbers; rows
     without doc_id or text have no lines.
     """
-    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    rarity = _rarity(texts)
-    lines = _shingled(texts).select("doc_id", "line", _ordered(F.col("shingles"), rarity).alias("shingles"))
-    size = F.size("shingles").cast("long")
+    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
+    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                lines = _sets(_shingled(block.column("text")), rarity.value)
+                if not len(lines.rows):
+                    continue
+                sizes = np.diff(lines.starts, append=len(lines.shingles))
+                kept = sizes - -(-sizes * SIMILAR // 100) + 1
+                bits = np.left_shift(np.uint64(1), lines.shingles.view(np.uint64) & np.uint64(63))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        block.column("doc_id").take(pa.array(lines.rows)),
+                        pa.array(lines.numbers.astype(np.int32)),
+                        *(pa.array(key.view(np.int64)) for key in _keys(lines)),
+                        pa.array(sizes),
+                        pa.array(np.bitwise_xor.reduceat(bits, lines.starts).view(np.int64)),
+                        _lists(lines.shingles, lines.starts, kept),
+                    ],
+                    ["doc_id", "line", "key", "key2", "size", "sketch", "prefix"],
+                )
+
     lines = stored(
-        lines.select(
-            "doc_id",
-            "line",
-            F.struct(F.xxhash64("shingles"), F.hash("shingles")).alias("key"),
-            size.alias("size"),
-            F.slice("shingles", 1, prefix_length(size)).alias("prefix"),
-        ),
+        texts.mapInArrow(prefixes, "doc_id long, line int, key long, key2 long, size long, sketch long, prefix array<long>"),
         "lines",
     )
     at = F.struct("doc_id", "line")
-    sets = lines.groupBy("key").agg(F.min(F.struct(at.alias("id"), "size", "prefix")).alias("of")).select("of.*")
+    sets = lines.groupBy("key", "key2").agg(F.min(F.struct(at.alias("id"), "size", "prefix")).alias("of")).select("of.*")
+    sketches = lines.select(at.alias("id"), "size", F.array("sketch").alias("sketch"))
     shared = stored(shared_elements(sets), "shared-shingles")
 
-    # first every line against the hub of each shingle, then those that stay against all earlier ones
+    # first every line against the hub it shares most with, then those that stay against all earlier ones
     hub = F.col("hub.id")
-    first = shared.where(
-        (hub != F.col("id")) & may_be_similar(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos"))
-    ).select(F.greatest("id", hub).alias("a"), F.least("id", hub).alias("b"))
-    first = stored(first.distinct(), "candidates")
-    gone = _similar(first, texts)
+    first = (
+        shared.where((hub != F.col("id")) & may_be_similar(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos")))
+        .groupBy("id", hub.alias("hub"))
+        .count()
+        .groupBy("id")
+        .agg(F.max(F.struct("count", "hub")).alias("most"))
+        .select(F.greatest("id", "most.hub").alias("a"), F.least("id", "most.hub").alias("b"))
+    )
+    first = stored(close_pairs(first.distinct(), sketches).distinct(), "candidates")
+    gone = _similar(first, texts, rarity)
     shared = shared.drop("hub")
     x, y = shared.join(gone, "id", "left_anti").alias("x"), shared.alias("y")
     earlier = (
@@ -63,10 +108,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         & may_be_similar(F.col("x.size"), F.col("x.pos"), F.col("y.size"), F.col("y.pos"))
     )
     rest = x.join(y, earlier).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "candidates")
-    gone = gone.union(_similar(rest, texts)).distinct()
+    rest = stored(close_pairs(rest.join(first, ["a", "b"], "left_anti"), sketches).distinct(), "candidates")
+    gone = gone.union(_similar(rest, texts, rarity)).distinct()
 
-    firsts = lines.groupBy("key").agg(F.min(at).alias("id")).join(gone, "id", "left_anti").select("id.*")
+    firsts = lines.groupBy("key", "key2").agg(F.min(at).alias("id")).join(gone, "id", "left_anti").select("id.*")
     return (
         lines.select("doc_id", "line")
         .join(firsts, ["doc_id", "line"], "left_anti")
@@ -92,57 +137,165 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shingled(texts: DataFrame) -> DataFrame:
-    """The lines that have words: doc_id, line, shingles.
+def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """The later lines (a) of the pairs that are similar, as id."""
 
-    Shingles are hashes of all runs of five words, or one hash of fewer words.
-    They are built step by step from hashes of words, of pairs and of two pairs:
-    taking five words out of an array at each place costs several times as much.
-    """
-    join = lambda a, b: F.xxhash64(a, b)
-    after = lambda name, n: F.slice(name, n + 1, F.greatest(F.size(name) - n, F.lit(0)))
-    return (
-        texts.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-        .where(F.trim("content") != "")
-        .select("doc_id", "line", F.array_remove(F.split("content", " "), "").alias("words"))
-        .select("doc_id", "line", F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
-        .select("doc_id", "line", "words", F.zip_with("words", after("words", 1), join).alias("pairs"))
-        .select("doc_id", "line", "words", F.zip_with("pairs", after("pairs", 2), join).alias("fours"))
-        .select(
-            "doc_id",
-            "line",
-            F.slice(
-                F.zip_with("fours", after("words", 4), join), 1, F.greatest(F.size("words") - WORDS + 1, F.lit(1))
-            ).alias("shingles"),
-        )
-    )
+    def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                lines, wanted = _shingled(block.column("text")), block.column("wanted")
+                rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+                lines = _sets(_only(lines, rows << 32 | wanted.flatten().to_numpy()), rarity.value)
+                sizes = np.diff(lines.starts, append=len(lines.shingles))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        block.column("doc_id").take(pa.array(lines.rows)),
+                        pa.array(lines.numbers.astype(np.int32)),
+                        _lists(lines.shingles, lines.starts, sizes),
+                    ],
+                    ["doc_id", "line", "elements"],
+                )
 
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
+    wanted = ids.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
+    wanted = F.broadcast(wanted) if is_small(ids, BROADCAST_LINES) else wanted
+    sets = texts.join(wanted, "doc_id").mapInArrow(wanted_sets, "doc_id long, line int, elements array<long>")
+    sets = stored(sets.select(F.struct("doc_id", "line").alias("id"), "elements"), "line-sets")
+    return stored(similar_pairs(pairs, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")
 
-def _rarity(texts: DataFrame) -> Column:
-    """How common the shingles of each class are, from 0 to 126, as one constant array."""
-    classes = F.transform("shingles", lambda h: F.shiftrightunsigned(h, 64 - CLASS_BITS))
-    counts = _shingled(texts).select(F.explode(classes).alias("class")).groupBy("class").agg(F.count("*").alias("n")).collect()
-    scaled = [0] * (1 << CLASS_BITS)
-    for row in counts:
-        scaled[row["class"]] = min(126, 2 * row["n"].bit_length())
-    return F.split(F.lit(",".join(map(str, scaled))), ",").cast("array<tinyint>")
 
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """How common the shingles of each class are, on a logarithmic scale from 0 to 126."""
 
-def _ordered(shingles: Column, rarity: Column) -> Column:
-    """Distinct shingles as numbers that order them by rarity, ties by hash."""
-    common = lambda h: F.get(rarity, F.shiftrightunsigned(h, 64 - CLASS_BITS).cast("int")).cast("long")
-    number = lambda h: F.shiftleft(common(h), HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
-    return F.sort_array(F.array_distinct(F.transform(shingles, number)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CLASS_BITS, np.int64)
+        for batch in batches:
+            for block in _blocks(batch):
+                counts += np.bincount(_classes(_shingled(block.column("text")).shingles), minlength=1 << CLASS_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << CLASS_BITS)), pa.array(counts)], ["class", "n"])
 
+    counts = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    table = np.zeros(1 << CLASS_BITS, np.int64)
+    for row in counts.collect():
+        table[row["class"]] = min(126, 4 * np.log2(row["n"] + 1))
+    return table
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The later lines (a) of the pairs that are similar."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
-    sets = stored(
-        _shingled(texts.join(broadcast_checked(ids.select("doc_id").distinct()), "doc_id", "left_semi"))
-        .join(ids, ["doc_id", "line"], "left_semi")
-        .select(F.struct("doc_id", "line").alias("id"), F.array_distinct("shingles").alias("elements"))
-        .select("*", F.expr("array(aggregate(elements, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int))))").alias("sketch")),
-        "line-sets",
-    )
-    return stored(similar_pairs(pairs, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about BLOCK_BYTES of text."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of BASE and of its inverse, modulo 2**64."""
+    powers = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        steps = np.full(1 << bits, np.uint64(base))
+        steps[0] = 1
+        powers.append(np.multiply.accumulate(steps))
+    return powers[0], powers[1]
+
+
+@cache
+def _letters() -> np.ndarray:
+    """A number for each byte; white space has none, so it adds nothing to the word before it."""
+    letters = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+    letters[[LINE_FEED, SPACE]] = 0
+    return letters
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * MIX
+    return values ^ (values >> np.uint64(29))
+
+
+def _shingled(texts: pa.Array) -> Lines:
+    """The lines of the texts with a hash for every run of five words, or for all of fewer."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+
+    feeds = np.flatnonzero(data == LINE_FEED)
+    upto = np.searchsorted(feeds, offsets)
+    n_lines = np.diff(upto) + 1
+    rows = np.repeat(np.arange(len(texts)), n_lines)
+    numbers = np.arange(len(rows)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+    line_starts = np.sort(np.concatenate([offsets[:-1], feeds + 1]))
+
+    blank = (data == SPACE) | (data == LINE_FEED)
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    begins[edges] = ~blank[edges]
+    begins = np.flatnonzero(begins)
+    if not len(begins):
+        none = np.zeros(0, np.int64)
+        return Lines(none, none, none, none.view(np.uint64))
+    powers, inverses = _powers(max(19, len(data).bit_length()))
+    words = _mixed(np.add.reduceat(_letters()[data] * powers[: len(data)], begins) * inverses[begins])
+
+    firsts = np.searchsorted(begins, line_starts)
+    n_words = np.diff(firsts, append=len(begins))
+    used = n_words > 0
+    rows, numbers, firsts, n_words = rows[used], numbers[used], firsts[used], n_words[used]
+    hashes = np.zeros(len(words), np.uint64)
+    n = max(0, len(words) - WORDS + 1)
+    for i in range(WORDS):
+        hashes[:n] = _mixed(hashes[:n] ^ words[i : i + n]) if n else hashes[:n]
+    for length in range(1, WORDS):
+        at = firsts[n_words == length]
+        short = np.full(len(at), np.uint64(length))
+        for i in range(length):
+            short = _mixed(short ^ words[at + i])
+        hashes[at] = short
+    sizes = np.maximum(n_words - WORDS + 1, 1)
+    starts = np.cumsum(sizes) - sizes
+    return Lines(rows, numbers, starts, hashes[np.repeat(firsts - starts, sizes) + np.arange(sizes.sum())])
+
+
+def _only(lines: Lines, wanted: np.ndarray) -> Lines:
+    """The lines whose row (upper half) and number are among ``wanted``."""
+    chosen = np.isin(lines.rows << 32 | lines.numbers, wanted)
+    sizes = np.diff(lines.starts, append=len(lines.shingles))
+    shingles, sizes = lines.shingles[np.repeat(chosen, sizes)], sizes[chosen]
+    return Lines(lines.rows[chosen], lines.numbers[chosen], np.cumsum(sizes) - sizes, shingles)
+
+
+def _classes(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def _sets(lines: Lines, rarity: np.ndarray) -> Lines:
+    """The lines with distinct shingles, as numbers that order them by rarity, ties by hash."""
+    if not len(lines.rows):
+        return lines
+    numbers = rarity[_classes(lines.shingles)] << HASH_BITS | (lines.shingles & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
+    for start, end in zip(lines.starts.tolist(), [*lines.starts[1:].tolist(), len(numbers)], strict=True):
+        numbers[start:end].sort()
+    new = np.ones(len(numbers), bool)
+    new[1:] = numbers[1:] != numbers[:-1]
+    new[lines.starts] = True
+    sizes = np.add.reduceat(new.astype(np.int64), lines.starts)
+    return Lines(lines.rows, lines.numbers, np.cumsum(sizes) - sizes, numbers[new])
+
+
+def _keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of each line's set, the same for the same set."""
+    once = _mixed(lines.shingles.view(np.uint64))
+    return np.add.reduceat(once, lines.starts), np.add.reduceat(_mixed(once + MIX), lines.starts)
+
+
+def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """For each start, a list of the first ``sizes`` values from there."""
+    ends = np.cumsum(sizes)
+    taken = values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(taken.view(np.int64)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from longstat.functions.joins import broadcast_checked
 from longstat.llm.common import stored
 from longstat.llm.components import connected_components
-from longstat.llm.prefix_join import SIMILAR, may_be_similar, shared_elements, similar_pairs
+from longstat.llm.prefix_join import SIMILAR, close_pairs, may_be_similar, shared_elements, similar_pairs
 
 WORDS = 5  # per shingle
 CLASS_BITS = 20  # shingles are counted in 2**20 classes, whose counts order them by rarity: 1 MB, whatever the corpus
@@ -131,7 +131,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = texts.join(broadcast_checked(ids), "doc_id", "left_semi").mapInArrow(sets, "id long, elements array<long>, sketch array<long>")
-    return stored(similar_pairs(pairs, stored(full, "document-sets")), "links")
+    full = stored(full, "document-sets")
+    close = close_pairs(pairs, full.select("id", F.size("elements").alias("size"), "sketch"))
+    return stored(similar_pairs(close, full), "links")
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:

@@ -52,26 +52,29 @@ def may_be_similar(size_a: Column, pos_a: Column, size_b: Column, pos_b: Column)
     )
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b) of ids whose sets are similar.
+def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ids whose sets may be similar by their sketches.
 
-    ``sets`` holds id, elements and sketch: bits that say whether an odd number
+    ``sketches`` holds id, size and sketch: bits that say whether an odd number
     of elements falls on each.  Every element that only one of two sets has
     flips one bit, so the sets differ in at least as many elements as the
     sketches differ in bits.
     """
-    sizes = sets.select("id", F.size("elements").alias("size"), "sketch")
     bits = F.aggregate(
         F.zip_with("a.sketch", "b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more
     )
-    close = (
-        _both(pairs, sizes)
+    return (
+        _both(pairs, sketches)
         .where(bits * (100 + SIMILAR) <= (F.col("a.size") + F.col("b.size")) * (100 - SIMILAR))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of ids whose sets (id, elements) are similar."""
     common = F.size(F.array_intersect("a.elements", "b.elements"))
     return (
-        _both(close, sets.select("id", "elements"))
+        _both(pairs, sets.select("id", "elements"))
         .where(common * (100 + SIMILAR) >= (F.size("a.elements") + F.size("b.elements")) * SIMILAR)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
