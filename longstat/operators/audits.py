@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -149,18 +149,14 @@ def observation_tables(totals: DataFrame, detail: DataFrame) -> dict[str, DataFr
 def repeated_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Natural keys on two or more rows: rows, distinct rows, loads, values and latest load.
 
-    Keys are counted first (one partial aggregate); only rows of repeated keys
-    are then reduced to distinct whole rows and summarised, so the detailed
-    aggregation sees a small fraction of the table and needs no distinct
-    aggregate expansion.
+    Copies of a row collapse where they are read.  Distinct rows are then dealt
+    out by key once, for the count that picks repeated keys and for their summary.
     """
+    of_key = Window.partitionBy(*DETAIL_KEY)
     frames = []
     for name, df in tables.items():
-        df = with_waste(df).select(*OBS_COLUMNS)
-        repeated = (df.groupBy(*DETAIL_KEY).agg(F.count(F.lit(1)).alias("__n"))
-                    .filter(F.col("__n") >= 2).drop("__n"))
-        rows = df.join(repeated, [df[k].eqNullSafe(repeated[k]) for k in DETAIL_KEY], "left_semi")
-        whole = rows.groupBy(*OBS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+        whole = (with_waste(df).groupBy(*OBS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+                 .withColumn("__n", F.sum("__copies").over(of_key)).filter(F.col("__n") >= 2))
         per_key = whole.groupBy(*DETAIL_KEY).agg(
             F.sum("__copies").cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
@@ -174,6 +170,27 @@ def repeated_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def revision_history(tables: dict[str, DataFrame]) -> DataFrame:
+    """Natural keys loaded at two or more times, each with its values and flags in load order.
+
+    ``history`` holds the distinct (loaded_at, obs_value, obs_flag) of a key,
+    sorted, NULL first; texts are as loaded.  Only keys with revisions are gathered.
+    """
+    of_key = Window.partitionBy(*DETAIL_KEY)
+    entry = F.struct(F.col("_loaded_at").alias("loaded_at"), F.col("OBS_VALUE").alias("obs_value"),
+                     F.col("OBS_FLAG").alias("obs_flag"))
+    frames = []
+    for name, df in tables.items():
+        loads = (with_waste(df).select(*DETAIL_KEY, "_loaded_at", "OBS_VALUE", "OBS_FLAG").distinct()
+                 .withColumns({"__first": F.min("_loaded_at").over(of_key), "__last": F.max("_loaded_at").over(of_key)})
+                 .filter(F.col("__first") < F.col("__last")))
+        per_key = loads.groupBy(*DETAIL_KEY).agg(F.sort_array(F.collect_list(entry)).alias("history"))
+        frames.append(_tag(per_key.select(
+            F.col("DATAFLOW").alias("dataflow"), "freq", "wst_oper", "waste", "unit", "geo",
+            F.col("TIME_PERIOD").alias("time_period"), "history"), name))
+    return _union(frames)
+
+
 def latest_observations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows of each natural key's latest load, exact repeats dropped.
 
@@ -181,8 +198,6 @@ def latest_observations(tables: dict[str, DataFrame]) -> DataFrame:
     each task, so a key repeated by many copies shrinks before any shuffle.
     The window then sees each key's distinct rows only.
     """
-    from pyspark.sql import Window
-
     frames = []
     for name, df in tables.items():
         df = with_waste(df).select(*OBS_COLUMNS)

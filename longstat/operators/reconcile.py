@@ -184,9 +184,10 @@ def diff_cell_listing(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -
 def symmetric_difference(raw: DataFrame, api: DataFrame) -> DataFrame:
     """Distinct whole rows on one side only, tagged ``raw_only`` or ``api_only`` (EXCEPT DISTINCT)."""
     cols = KEY + list(MEASURES.values())
-    raw, api = raw.select(*cols), api.select(*cols)
-    return (raw.subtract(api).select(F.lit("raw_only").alias("side"), *cols)
-            .unionByName(api.subtract(raw).select(F.lit("api_only").alias("side"), *cols)))
+    both = (raw.select(F.lit("raw_only").alias("side"), *cols)
+            .unionByName(api.select(F.lit("api_only").alias("side"), *cols)))
+    sides = both.groupBy(*cols).agg(F.min("side").alias("side"), F.max("side").alias("__other"))
+    return sides.filter(F.col("side") == F.col("__other")).select("side", *cols)
 
 
 def side_key_unique(side: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
@@ -259,7 +260,8 @@ def label_parity(export: DataFrame, code_reference: DataFrame,
     pairs = F.explode(F.array(*[
         F.struct(F.lit(r).alias("role"), F.col(c).alias("code"), F.col(lab).alias("export_label"))
         for r, (c, lab) in roles.items()]))
-    labels = (export.select(pairs.alias("__p")).select("__p.*")
+    used = export.select(*[c for columns in roles.values() for c in columns]).distinct()
+    labels = (used.select(pairs.alias("__p")).select("__p.*")
               .filter(F.col("code").isNotNull()).distinct())
     lookup = code_reference.select(F.col("codelist_id").alias("__role"), F.col("code").alias("__code"),
                                    F.col("label").alias("codelist_label"))

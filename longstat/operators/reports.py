@@ -56,6 +56,21 @@ def country_status(gold: DataFrame) -> DataFrame:
             .dropDuplicates(GROUP))
 
 
+def flag_rollup_by_year(gold: DataFrame) -> DataFrame:
+    """Per dataflow, year and flag code: Gold groups, those with the flag, and their share.
+
+    A group that two notes repeat counts once; aggregates and unknown geos count.
+    """
+    flags = {"e": "any_estimated", "i": "any_imputed", "u": "any_low_reliability"}
+    years = (gold.select(*GROUP, *flags.values()).dropDuplicates(GROUP).groupBy("dataflow", "year")
+             .agg(F.count(F.lit(1)).alias("n_groups"), *[F.count_if(column).alias(column) for column in flags.values()]))
+    codes = F.explode(F.array(*[F.struct(F.lit(code).alias("flag_code"), F.col(column).alias("n_flagged"))
+                                for code, column in flags.items()]))
+    return (years.select("dataflow", "year", "n_groups", codes.alias("__f"))
+            .select("dataflow", "year", "__f.flag_code", "n_groups", "__f.n_flagged",
+                    (F.col("__f.n_flagged") / F.col("n_groups")).alias("flagged_share")))
+
+
 def country_rows(gold: DataFrame) -> DataFrame:
     """Country rows only: ``is_aggregate`` false (NULL, an unknown geo, is excluded)."""
     return gold.filter(F.col("is_aggregate") == F.lit(False))
@@ -148,7 +163,7 @@ def documented_report(gold: DataFrame) -> DataFrame:
                     format_pct("reuse_recycling_rate").alias("recycling_pct"),
                     format_pct("reuse_recovery_rate").alias("recovery_pct"), "anomaly_note"))
     ranked = with_position(rows, ["dataflow", "country_name", "year", "anomaly_note"],
-                           bucket=["dataflow", "country_name", "year"])
+                           bucket=["dataflow"])
     return ranked.select("position", "dataflow", "country_name", "year", "reuse_recycling_rate",
                          "reuse_recovery_rate", "recycling_pct", "recovery_pct", "anomaly_note")
 
@@ -161,7 +176,7 @@ def undiagnosed_report(gold: DataFrame) -> DataFrame:
                     format_pct("reuse_recycling_rate").alias("recycling_pct"),
                     format_pct("reuse_recovery_rate").alias("recovery_pct")))
     ranked = with_position(rows, ["dataflow", "country_name", "year", "country_code_eurostat"],
-                           bucket=["dataflow", "country_name", "year"])
+                           bucket=["dataflow"])
     return ranked.select("position", "dataflow", "country_code_eurostat", "country_name", "year",
                          "reuse_recycling_rate", "reuse_recovery_rate", "recycling_pct",
                          "recovery_pct")

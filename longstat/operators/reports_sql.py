@@ -168,7 +168,14 @@ SELECT dataflow, year, CAST(count(*) AS BIGINT) AS n_countries,
 FROM g GROUP BY dataflow, year
 """
 
+FLAG_ROLLUP_BY_YEAR_SQL = "\nUNION ALL\n".join(
+    f"SELECT dataflow, year, '{code}' AS flag_code, count(*) AS n_groups, count(*) FILTER ({flag}) AS n_flagged, "
+    f"count(*) FILTER ({flag}) / count(*) AS flagged_share "
+    f"FROM (SELECT DISTINCT dataflow, country_code_eurostat, year, {flag} FROM gold) GROUP BY dataflow, year"
+    for code, flag in {"e": "any_estimated", "i": "any_imputed", "u": "any_low_reliability"}.items())
+
 SQL_BY_QUERY = {
+    "flag_rollup_by_year": FLAG_ROLLUP_BY_YEAR_SQL,
     "country_status": COUNTRY_STATUS_SQL,
     "compliance_by_year": COMPLIANCE_BY_YEAR_SQL,
     "available_years": AVAILABLE_YEARS_SQL,

@@ -169,12 +169,12 @@ def latest_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def documented_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country-years with a documented anomaly, notes and percentages."""
-    return r.documented_report(_gold(spark, base_dir))
+    return r.documented_report(_stored_gold(spark, base_dir))
 
 
 def undiagnosed_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country-years flagged by the anomaly rules without a documented cause."""
-    return r.undiagnosed_report(_gold(spark, base_dir))
+    return r.undiagnosed_report(_stored_gold(spark, base_dir))
 
 
 def compare_years(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,6 +197,11 @@ def country_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.country_scorecard(_gold(spark, base_dir))
 
 
+def flag_rollup_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataflow, year and flag, the share of country groups that rest on flagged observations."""
+    return r.flag_rollup_by_year(_gold(spark, base_dir))
+
+
 def indicator_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country groups per dataflow and year, and how many report each indicator."""
     return r.indicator_coverage(_gold(spark, base_dir))
@@ -251,6 +256,11 @@ def repeated_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.repeated_key_report(_obs(spark, base_dir))
 
 
+def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each load changed: values and flags of every revised key, in load order."""
+    return a.revision_history(_obs(spark, base_dir))
+
+
 def latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze rows of each key's latest load, repeats dropped."""
     return a.latest_observations(_obs(spark, base_dir))

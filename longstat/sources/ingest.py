@@ -66,13 +66,15 @@ class ParsedFiles:
 def parse_landed(landed: DataFrame, staging: str) -> ParsedFiles:
     """The staged parse: files split into records, the width check, the final status.
 
-    Records are split into fields lazily by whoever reads ``records``; big
-    files are spread over tasks first (``landed_csv.explode_records``).
+    Records are stored as rows and split into fields by whoever reads
+    ``records``.  Those of rejected files are among them; joining the readable
+    files leaves them out.
     """
     files = stage_parse(landed, staging + "/files")
-    failures = _write(lc.width_failures(files), staging + "/width_failures")
-    final = lc.final_status(files, failures)
-    return ParsedFiles(final, lc.explode_records(final))
+    records = _write(lc.raw_records(files), staging + "/records")
+    failures = _write(lc.width_failures(records), staging + "/width_failures")
+    fields = lc.split_fields(F.col("record")).alias("fields")
+    return ParsedFiles(lc.final_status(files, failures), records.select("file_id", "pos", fields))
 
 
 def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: str,

@@ -7,8 +7,9 @@ row.  The expressions follow RFC 4180 as the landed files use it:
 
 * fields are separated by commas; a field that starts with a double quote is
   quoted, may contain commas and line breaks, and writes a quote as ``""``;
-* records end with LF, CRLF or CR outside quotes; a leading byte-order mark is
-  not part of the first name; blank lines are skipped;
+* records end with LF or CRLF outside quotes, a lone CR is data; a leading
+  byte-order mark is not part of the first name; a blank line is a record of one
+  empty field, but a final line break adds none;
 * an empty field (quoted or not) is NULL.
 
 All patterns use possessive quantifiers, so matching is linear in the body
@@ -23,10 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longstat.functions.joins import broadcast_checked
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+)?+'
+_FIELD = rf'(?:{_QUOTED}|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 # One record and its line terminator (or the end of the body).
-RECORD_PATTERN = rf'{_FIELD}(?:,{_FIELD})*+(?:\r\n|\n|\r|\z)'
+RECORD_PATTERN = rf'{_FIELD}(?:,{_FIELD})*+(?:\r\n|\n|\z)'
 # One field, matched after a leading comma so every match consumes input.
 FIELD_PATTERN = rf',({_QUOTED}|[^,]*+)'
 
@@ -84,8 +87,8 @@ def parse_files(landed: DataFrame) -> DataFrame:
                    F.regexp_extract_all("__text", F.lit(RECORD_PATTERN), 0).alias("__pieces"))
     s3 = s2.select(*meta, "__null", "__len", "__blank",
                    F.aggregate("__pieces", F.lit(0), lambda acc, p: acc + F.length(p)).alias("__covered"),
-                   F.filter(F.transform("__pieces", lambda p: F.regexp_replace(p, r"(?:\r\n|\n|\r)\z", "")),
-                            lambda r: r != F.lit("")).alias("__records"))
+                   F.transform(F.filter("__pieces", lambda p: p != F.lit("")),  # the end of the text matches once more
+                               lambda p: F.regexp_replace(p, r"\r?\n\z", "")).alias("__records"))
     s4 = s3.select(*meta, "__null", "__len", "__blank", "__covered",
                    F.coalesce(split_fields(F.get("__records", 0)), F.array().cast("array<string>")).alias("header"),
                    F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))).alias("rows"))
@@ -94,49 +97,22 @@ def parse_files(landed: DataFrame) -> DataFrame:
     return s4.select(*meta, status.alias("status"), "header", "rows")
 
 
-# Files with more data records than this have their records spread over tasks.
-SPREAD_RECORDS = 100_000
-
 WIDTH_REASON = "record width differs from header"
 
 
-def explode_records(files: DataFrame, spread_records: int = SPREAD_RECORDS) -> DataFrame:
-    """One row per data record of a readable file: ``file_id, pos, fields``.
+def raw_records(files: DataFrame) -> DataFrame:
+    """One row per data record of a readable file: ``file_id, pos, record, width`` (its header's).
 
-    A file up to ``spread_records`` records is split in the task that holds
-    it.  The records of a bigger file are first redistributed by (file,
-    position) and split afterwards, so a single huge file is parsed by many
-    tasks instead of one.
-    """
-    ok = files.filter(F.col("status").isNull())
-    small = (ok.filter(F.size("rows") <= spread_records)
-             .select("file_id", F.posexplode(F.transform("rows", split_fields)).alias("pos", "fields")))
-    big = (ok.filter(F.size("rows") > spread_records)
-           .select("file_id", F.posexplode("rows").alias("pos", "record"))
-           .repartition("file_id", "pos")
-           .select("file_id", "pos", split_fields(F.col("record")).alias("fields")))
-    return small.unionByName(big)
-
-
-def width_failures(files: DataFrame, spread_records: int = SPREAD_RECORDS) -> DataFrame:
-    """Ids of files with a record whose width differs from the file's header.
-
-    Small files are checked inside their own row; the records of big files
-    are checked after being spread, and the per-record flags are reduced per
-    file by a partial aggregate.
+    Stored and read back, the records of a single huge file spread over tasks
+    like those of many small ones.
     """
-    from longstat.functions.joins import broadcast_checked
+    return (files.filter(F.col("status").isNull())
+            .select("file_id", F.size("header").alias("width"), F.posexplode("rows").alias("pos", "record")))
 
-    ok = files.filter(F.col("status").isNull())
-    small = (ok.filter(F.size("rows") <= spread_records)
-             .filter(F.exists("rows", lambda r: F.size(split_fields(r)) != F.size("header")))
-             .select("file_id"))
-    big_files = ok.filter(F.size("rows") > spread_records)
-    widths = big_files.select("file_id", F.size("header").alias("__w"))
-    big = (explode_records(big_files, spread_records).join(broadcast_checked(widths), "file_id")
-           .groupBy("file_id").agg(F.bool_or(F.size("fields") != F.col("__w")).alias("__bad"))
-           .filter(F.col("__bad")).select("file_id"))
-    return small.unionByName(big)
+
+def width_failures(records: DataFrame) -> DataFrame:
+    """Ids of files with a record whose width differs from the file's header."""
+    return records.filter(F.size(split_fields(F.col("record"))) != F.col("width")).select("file_id").distinct()
 
 
 def final_status(files: DataFrame, failures: DataFrame) -> DataFrame:
@@ -154,8 +130,6 @@ def api_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     Column positions are looked up once per file (a small table, broadcast
     to the records), then each record picks its fields by position.
     """
-    from longstat.functions.joins import broadcast_checked
-
     positions = files.filter(F.col("status").isNull()).select("file_id", "path", "landed_at", *[
         F.array_position(F.col("header"), name).cast("int").alias(f"__p{i}")
         for i, name in enumerate(API_HEADER)])
@@ -175,8 +149,6 @@ def labelled_status(parsed: DataFrame) -> DataFrame:
 
 def labelled_rows(files: DataFrame, records: DataFrame) -> DataFrame:
     """Bronze export rows by position: 21 fields, or 19 without waste and its label."""
-    from longstat.functions.joins import broadcast_checked
-
     ok = (labelled_status(files).filter(F.col("status").isNull())
           .select("file_id", "path", "landed_at", (F.size("header") == 21).alias("__wide")))
     rows = records.join(broadcast_checked(ok), "file_id")
@@ -232,7 +204,7 @@ def duplicate_landings(landed: DataFrame) -> DataFrame:
         F.sha2(F.col("body"), 256).alias("__h"), F.octet_length("body").alias("__len"))
     repeated = (files.groupBy("__h", "__len").agg(F.count(F.lit(1)).alias("__n"))
                 .filter(F.col("__n") >= 2).select("__h", "__len"))
-    candidates = files.join(repeated, ["__h", "__len"], "left_semi")
+    candidates = files.join(broadcast_checked(repeated), ["__h", "__len"], "left_semi")
     return (candidates.groupBy("body").agg(
         F.first("__len").cast("bigint").alias("size_bytes"),
         F.count(F.lit(1)).cast("bigint").alias("n_files"),

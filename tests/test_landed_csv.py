@@ -6,12 +6,12 @@ import csv
 import datetime as dt
 import io
 import os
+import re
 
 import duckdb
 import pytest
 
 from longstat.sources import ingest
-from longstat.sources import landed_csv as lc
 
 from .conftest import data_dir
 
@@ -34,16 +34,25 @@ ODD_BODIES = {
        'F:X(1.0),01/01/26 00:00:00,A,GEN,T,AA,2019,"unclosed,,\n',
     8: 'DATAFLOW,LAST UPDATE,freq,wst_oper,unit,geo,TIME_PERIOD,OBS_FLAG,OBS_VALUE,CONF_STATUS,OBS_COMMENT\n'
        'F:X(1.0),01/01/26 00:00:00,A,GEN,T,AA,2019-Q1,p,7,,"two\r\nlines"',
+    9: 'DATAFLOW,TIME_PERIOD\nF:X(1.0),2019\n\nF:X(1.0),2020\n',
+    10: 'DATAFLOW,TIME_PERIOD\r\nF:\rX(1.0),2019\r\n"F:X\r(1.0)",2020\r\n',
+    11: 'DATAFLOW\nF:X(1.0)\n\nF:Y(1.0)\n\n',
 }
 
 
+def python_records(body: str) -> list[list[str]]:
+    """Records by the csv module, which would end one at a lone CR and gives a blank line no field."""
+    text = re.sub("\r(?!\n)", "\x01", body.removeprefix("\ufeff"))
+    records = csv.reader(io.StringIO(text, newline=""), strict=True)
+    return [[field.replace("\x01", "\r") for field in record or [""]] for record in records]
+
+
 def python_parse(body: str):
     """Reference parse: None for an empty or unreadable body, else (header, rows)."""
     if body is None or body.strip() == "":
         return None
-    text = body[1:] if body.startswith("\ufeff") else body
     try:
-        records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
+        records = python_records(body)
     except csv.Error:
         return None
     header, rows = records[0], records[1:]
@@ -52,12 +61,10 @@ def python_parse(body: str):
     return header, [[f if f != "" else None for f in r] for r in rows]
 
 
-def spark_parse(spark, rows, tmp_path, spread_records=lc.SPREAD_RECORDS):
+def spark_parse(spark, rows, tmp_path):
     landed = spark.createDataFrame(rows, SCHEMA)
-    files = ingest.stage_parse(landed, str(tmp_path / f"files_{spread_records}"))
-    records = lc.explode_records(files, spread_records)
-    status = {r["file_id"]: r["status"] for r in
-              lc.final_status(files, lc.width_failures(files, spread_records)).collect()}
+    files, records = (parsed := ingest.parse_landed(landed, str(tmp_path / "parsed"))).files, parsed.records
+    status = {r["file_id"]: r["status"] for r in files.collect()}
     headers = {r["file_id"]: list(r["header"]) for r in files.collect()}
     fields = {}
     for r in records.orderBy("file_id", "pos").collect():
@@ -73,11 +80,10 @@ def _rows_of(folder: str):
                        f"FROM read_parquet('{path}')").fetchall()
 
 
-@pytest.mark.parametrize("spread_records", [lc.SPREAD_RECORDS, 1])
-def test_odd_bodies_match_python_csv(spark, tmp_path, spread_records):
+def test_odd_bodies_match_python_csv(spark, tmp_path):
     now = dt.datetime(2026, 1, 1)
     rows = [(k, f"p{k}", "F:X(1.0)", "sdmx_csv", now, len(b), b) for k, b in ODD_BODIES.items()]
-    got = spark_parse(spark, rows, tmp_path, spread_records)
+    got = spark_parse(spark, rows, tmp_path)
     for k, body in ODD_BODIES.items():
         assert got[k] == python_parse(body), k
 
@@ -85,7 +91,7 @@ def test_odd_bodies_match_python_csv(spark, tmp_path, spread_records):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_landed_files_match_python_csv(spark, folder, tmp_path):
     rows = _rows_of(folder)
-    got = spark_parse(spark, rows, tmp_path, spread_records=5000)
+    got = spark_parse(spark, rows, tmp_path)
     for r in rows:
         assert got[r[0]] == python_parse(r[6]), r[0]
 
@@ -103,10 +109,11 @@ def test_api_rows_map_by_header_name(spark, tmp_path):
     # swapped columns map by name; the extra OBS_COMMENT column is ignored
     assert got[("p8", "2019-Q1")]["OBS_FLAG"] == "p" and got[("p8", "2019-Q1")]["OBS_VALUE"] == "7"
     reasons = {r["path"]: r["reason"] for r in result.quarantine.collect()}
-    assert set(reasons) == {"p3", "p4", "p5", "p7"}
+    assert set(reasons) == {"p3", "p4", "p5", "p7", "p9"}
     drift = {r["path"]: r for r in result.header_drift.collect()}
     assert drift["p4"]["is_empty"] and drift["p4"]["header"] == [] and len(drift["p4"]["missing_columns"]) == 10
     assert drift["p6"]["n_data_rows"] == 0 and drift["p6"]["header_matches"]
+    assert drift["p9"]["n_data_rows"] == 3 and drift["p11"]["n_data_rows"] == 4
     assert drift["p8"]["extra_columns"] == ["OBS_COMMENT"] and not drift["p8"]["header_matches"]
 
 
@@ -118,8 +125,7 @@ def brute_drift(body: str):
     """Header drift by hand: (header, matches, missing, extra, n_rows, empty)."""
     if body is None or body.strip() == "":
         return ([], False, [c for c in EXPECTED if c != "waste"], [], 0, True)
-    text = body[1:] if body.startswith("\ufeff") else body
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    records = python_records(body)
     header = records[0]
     exp = EXPECTED if "waste" in header else [c for c in EXPECTED if c != "waste"]
     return (header, header == exp, [c for c in exp if c not in header],
