@@ -302,6 +302,32 @@ def export_share(detail: DataFrame) -> DataFrame:
     return out.withColumn("export_share", share)
 
 
+def domestic_rates(detail: DataFrame) -> DataFrame:
+    """Recycling and recovery rates split into what was treated at home and what left in exported vehicles.
+
+    Rates are percent of the generated tonnage and are neither rounded nor
+    clipped.  A missing tonnage, exports included, makes its rates NULL, and so
+    does a generated tonnage of 0.
+    """
+    rows = _detail_values(detail).filter(F.col("unit_code") == "T")
+
+    def tonnes(operation: str, category: str) -> Column:
+        chosen = (F.col("operation_code") == operation) & (F.col("waste_category_code") == category)
+        return F.max(F.when(chosen, F.col("obs_value_tonnes")))
+
+    def rate(amount: Column) -> Column:
+        return F.when(F.col("generated_tonnes") != 0, 100 * amount / F.col("generated_tonnes"))
+
+    groups = rows.groupBy("dataflow", "country_code_eurostat", "year").agg(
+        tonnes("GEN", "TOTAL").alias("generated_tonnes"),
+        *[tonnes(op, category).alias(f"{op}_{category}") for op in ("RCY", "RCV") for category in ("TOTAL", "EXP")])
+    return groups.select("dataflow", "country_code_eurostat", "year", "generated_tonnes", *[
+        column for op, name in (("RCY", "recycling"), ("RCV", "recovery")) for column in (
+            rate(F.col(f"{op}_TOTAL")).alias(f"{name}_rate"),
+            rate(F.col(f"{op}_EXP")).alias(f"exported_{name}"),
+            rate(F.col(f"{op}_TOTAL") - F.col(f"{op}_EXP")).alias(f"domestic_{name}_rate"))])
+
+
 def export_mass_balance(detail: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Export-lens tonnage per operation and the residual GEN - (DSP + RCV)."""
     rows = _detail_values(detail).filter((F.col("waste_category_code") == "EXP")

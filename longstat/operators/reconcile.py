@@ -2,18 +2,17 @@
 
 The manual labelled export ("raw") is compared with the API load on the
 natural key.  A key repeated on a side pairs with every match on the other
-side, so the counters count pairs.  Instead of materialising pairs, each side
-is first reduced to distinct ``(key, measures)`` groups with a multiplicity;
-the full outer join then runs on groups, and pair counts are products of
-multiplicities.  Exact repeats therefore cost nothing, and the join input is
-at most the distinct rows of each side.
+side, so the counters count pairs, but no pair is made: a key with r rows on one
+side and a on the other has r x a pairs, and those that agree on a measure are
+the sum of the same products over its values.  Only the listing of differing
+cells joins the two sides, since it returns one row per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longstat.functions.joins import broadcast_checked
@@ -103,26 +102,38 @@ def paired_groups(raw: DataFrame, api: DataFrame, key: Sequence[str] = KEY,
              .withColumn(key[0], F.coalesce("r_" + key[0], "a_" + key[0])))
 
 
-def _counter_aggs() -> list[Column]:
-    both = (F.col("r_n") > 0) & (F.col("a_n") > 0)
-    pairs = F.col("r_n") * F.col("a_n")
+def key_counts(raw: DataFrame, api: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key: rows on one side only, pairs, and pairs that differ per measure.
 
-    def differing(m: str) -> Column:
-        return F.sum(F.when(both & ~F.col("r_" + m).eqNullSafe(F.col("a_" + m)), pairs).otherwise(0))
+    Returns the key, ``only_raw``, ``only_api``, ``pairs``, ``<measure>_diff`` and
+    ``numeric_diff`` (obs_value as a number).  A key with a NULL part never pairs.
+    Equal rows collapse where they are read; what is left is dealt out by key once.
+    """
+    columns = [*key, *measures]
+    sides = (raw.select(*columns, F.lit(1).alias("r"), F.lit(0).alias("a"))
+             .unionByName(api.select(*columns, F.lit(0).alias("r"), F.lit(1).alias("a"))))
+    groups = (sides.groupBy(*columns).agg(F.sum("r").alias("r"), F.sum("a").alias("a"))
+              .repartition(*key).withColumn("numeric", typed_value("obs_value")))
+    compared = [*measures, "numeric"]
+    equal = {f"{m}_equal": F.col("r") * F.sum("a").over(Window.partitionBy(*key, m)) for m in compared}
+    keys = groups.withColumns(equal).groupBy(*key).agg(
+        F.sum("r").alias("r"), F.sum("a").alias("a"), *[F.sum(name).alias(name) for name in equal])
+    paired = F.col("r") * F.col("a") > 0
+    for part in key:
+        paired = paired & F.col(part).isNotNull()
+
+    def if_paired(count: Column) -> Column:
+        return F.when(paired, count).otherwise(0)
+
+    return keys.select(
+        *key, (F.col("r") - if_paired(F.col("r"))).alias("only_raw"), (F.col("a") - if_paired(F.col("a"))).alias("only_api"),
+        if_paired(F.col("r") * F.col("a")).alias("pairs"),
+        *[if_paired(F.col("r") * F.col("a") - F.col(f"{m}_equal")).alias(f"{m}_diff") for m in compared])
 
-    numeric = F.sum(F.when(both & ~typed_value("r_obs_value").eqNullSafe(typed_value("a_obs_value")),
-                           pairs).otherwise(0))
-    counters = [
-        (F.sum(F.when(F.col("a_n") == 0, F.col("r_n")).otherwise(0)), "keys_only_in_raw"),
-        (F.sum(F.when(F.col("r_n") == 0, F.col("a_n")).otherwise(0)), "keys_only_in_api"),
-        (F.sum(F.when(both, pairs).otherwise(0)), "keys_matched"),
-        (differing("obs_value"), "obs_value_diff"),
-        (differing("obs_flag"), "obs_flag_diff"),
-        (differing("conf_status"), "conf_status_diff"),
-        (numeric, "obs_value_numeric_diff"),
-    ]
-    # an empty comparison counts zero everywhere
-    return [F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in counters]
+
+def _total(count: str, name: str) -> Column:
+    """The sum over keys; an empty comparison counts zero."""
+    return F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias(name)
 
 
 def _with_total(df: DataFrame) -> DataFrame:
@@ -136,10 +147,10 @@ def _with_total(df: DataFrame) -> DataFrame:
 
 def diff_counters(raw: DataFrame, api: DataFrame, by: Sequence[str] = (),
                   key: Sequence[str] = KEY) -> DataFrame:
-    """Diff counters (optionally per ``by`` columns of the paired groups) with their total."""
-    paired = paired_groups(raw, api, key)
-    agg = paired.groupBy(*by).agg(*_counter_aggs()) if by else paired.agg(*_counter_aggs())
-    return _with_total(agg)
+    """Diff counters (optionally per ``by`` columns of the key) with their total."""
+    counts = ["only_raw", "only_api", "pairs", "obs_value_diff", "obs_flag_diff", "conf_status_diff", "numeric_diff"]
+    keys = key_counts(raw, api, key, list(MEASURES.values()))
+    return _with_total(keys.groupBy(*by).agg(*map(_total, counts, DIFF_COUNTERS)))
 
 
 def diff_summary(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]], shift: int = 0) -> DataFrame:
@@ -226,6 +237,23 @@ def reconcile(sets: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -> DataFr
     return _union(frames)
 
 
+class LoadsDifferError(RuntimeError):
+    """Two loads of the same observations do not agree."""
+
+
+def require_unique_keys(side: DataFrame, key: Sequence[str] = KEY) -> None:
+    """Raise if a natural key occurs on more than one row."""
+    if not side_key_unique(side, key).first()["unique"]:
+        raise LoadsDifferError(f"repeated keys in {', '.join(key)}")
+
+
+def require_reconciled(verdicts: DataFrame) -> None:
+    """Raise if a dataset of ``reconcile`` did not pass, so that a job running it ends with a failing status."""
+    failed = [row["dataset"] for row in verdicts.where("NOT passed").select("dataset").collect()]
+    if failed:
+        raise LoadsDifferError(f"loads differ in {', '.join(sorted(failed))}")
+
+
 def vintage_check(export: DataFrame, apis: Sequence[DataFrame]) -> DataFrame:
     """Per flow id: export and API dataflow versions side by side, with API release stamps."""
     ex = (export.select(flow_id("STRUCTURE_ID").alias("flow_id"), F.col("STRUCTURE_ID").alias("id"))
@@ -283,21 +311,10 @@ def release_diff(new: DataFrame, current: DataFrame) -> DataFrame:
     flows = new.select(F.col("flow_id").alias("__f")).distinct()
     current = (current.withColumn("flow_id", flow_id("dataflow"))
                .join(broadcast_checked(flows), F.col("flow_id") == F.col("__f"), "left_semi"))
-    paired = paired_groups(current, new, key, measures)
-    both = (F.col("r_n") > 0) & (F.col("a_n") > 0)
-    pairs = F.col("r_n") * F.col("a_n")
-
-    def differing(cond: Column) -> Column:
-        return F.sum(F.when(both & cond, pairs).otherwise(0)).cast("bigint")
-
-    return paired.groupBy("flow_id").agg(
-        F.sum(F.when(F.col("a_n") == 0, F.col("r_n")).otherwise(0)).cast("bigint").alias("keys_only_in_current"),
-        F.sum(F.when(F.col("r_n") == 0, F.col("a_n")).otherwise(0)).cast("bigint").alias("keys_only_in_new"),
-        F.sum(F.when(both, pairs).otherwise(0)).cast("bigint").alias("keys_matched"),
-        differing(~F.col("r_obs_value").eqNullSafe(F.col("a_obs_value"))).alias("obs_value_diff"),
-        differing(~F.col("r_obs_flag").eqNullSafe(F.col("a_obs_flag"))).alias("obs_flag_diff"),
-        differing(~typed_value("r_obs_value").eqNullSafe(typed_value("a_obs_value")))
-        .alias("obs_value_numeric_diff"))
+    return key_counts(current, new, key, measures).groupBy("flow_id").agg(
+        _total("only_raw", "keys_only_in_current"), _total("only_api", "keys_only_in_new"),
+        _total("pairs", "keys_matched"), _total("obs_value_diff", "obs_value_diff"),
+        _total("obs_flag_diff", "obs_flag_diff"), _total("numeric_diff", "obs_value_numeric_diff"))
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

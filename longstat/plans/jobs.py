@@ -10,11 +10,13 @@ lineage of the returned frame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from longstat.operators import audits as a
 from longstat.operators import codelists as cl
 from longstat.operators import gold as g
 from longstat.operators import reconcile as rc
+from longstat.operators import releases
 from longstat.operators import reports as r
 from longstat.operators import silver as s
 from longstat.session import new_run_dir
@@ -286,6 +288,11 @@ def export_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.export_share(read_table(spark, base_dir, "obs_detail"))
 
 
+def domestic_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recycling and recovery rates split into domestic treatment and exported vehicles."""
+    return a.domestic_rates(read_table(spark, base_dir, "obs_detail"))
+
+
 def export_mass_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export-lens tonnage per operation and its DSP + RCV = GEN residual."""
     return a.export_mass_balance(read_table(spark, base_dir, "obs_detail"))
@@ -363,8 +370,6 @@ def label_parity(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- ingest
 
 def _landed(spark: SparkSession, base_dir: str, file_format: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return read_table(spark, base_dir, "landed_files").filter(F.col("file_format") == file_format)
 
 
@@ -416,6 +421,31 @@ def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return rc.release_diff(rc.api_side(new), current)
 
 
+def release_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold country-years that would change if the newly landed release were adopted.
+
+    Each flow's newest readable file stands for it.  Flows that fail the load
+    guards (no rows, odd periods, repeated keys) keep their current rows.
+    """
+    parsed = _staged_api_parse(spark, base_dir)
+    files = releases.newest_files(parsed.files).withColumn("has_waste", F.array_contains("header", "waste"))
+    target = new_run_dir(spark, "release_rows")
+    lc.api_rows(files, parsed.records, "flow_id", "has_waste").write.parquet(target)
+    totals = read_table(spark, base_dir, "obs_totals")
+    lookups = [read_table(spark, base_dir, name) for name in ("countries", "anomaly_notes")]
+    after = releases.adopted_totals(totals, spark.read.parquet(target))
+    return releases.release_impact(g.gold_country_year(releases.by_flow(totals), *lookups),
+                                   g.gold_country_year(after, *lookups))
+
+
+def superseded_gold_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold indicators that show a superseded observation instead of the latest one."""
+    totals = read_table(spark, base_dir, "obs_totals")
+    lookups = [read_table(spark, base_dir, name) for name in ("countries", "anomaly_notes")]
+    latest = a.latest_observations({"obs_totals": totals})
+    return releases.superseded_values(g.gold_country_year(totals, *lookups), g.gold_country_year(latest, *lookups))
+
+
 # --------------------------------------------------------------------------- extract and refresh
 
 def _stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,20 +124,21 @@ def final_status(files: DataFrame, failures: DataFrame) -> DataFrame:
             .drop("__bad"))
 
 
-def api_rows(files: DataFrame, records: DataFrame) -> DataFrame:
+def api_rows(files: DataFrame, records: DataFrame, *kept: str) -> DataFrame:
     """Bronze API rows of readable files, fields mapped to columns by header name.
 
     Column positions are looked up once per file (a small table, broadcast
-    to the records), then each record picks its fields by position.
+    to the records), then each record picks its fields by position.  Columns of
+    ``files`` named in ``kept`` are added to its rows.
     """
-    positions = files.filter(F.col("status").isNull()).select("file_id", "path", "landed_at", *[
+    positions = files.filter(F.col("status").isNull()).select("file_id", "path", "landed_at", *kept, *[
         F.array_position(F.col("header"), name).cast("int").alias(f"__p{i}")
         for i, name in enumerate(API_HEADER)])
     rows = records.join(broadcast_checked(positions), "file_id")
     cols = [_nullify(F.when(F.col(f"__p{i}") > 0,
                             F.element_at("fields", F.greatest(F.col(f"__p{i}"), F.lit(1)))))
             .alias(API_COLUMN_FOR.get(name, name)) for i, name in enumerate(API_HEADER)]
-    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"))
+    return rows.select(*cols, F.col("path").alias("_source_uri"), F.col("landed_at").alias("_loaded_at"), *kept)
 
 
 def labelled_status(parsed: DataFrame) -> DataFrame:
