@@ -3,7 +3,8 @@
 Patterns find assignments to secret-like names, access keys and hex digests.
 What they miss is judged by novelty: a candidate string near a sensitive word
 is compressed after its surroundings, with a dictionary of common identifiers.
-Names, paths and prose shrink to little; keys cost nearly all of their bits.
+Names, paths and prose shrink to little; keys cost nearly all the bits that
+their alphabet can carry.  The lines of a wrapped key share their context.
 """
 
 from __future__ import annotations
@@ -22,11 +23,23 @@ ASSIGN_LEAST = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")  # 20 characters or more
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-# Candidates for the novelty test: long strings of letters and digits mixed
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Candidates for the novelty test: long strings of letters and digits mixed; an inner line of a wrapped key may lack digits
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+DIGIT = re.compile(r"[0-9]")
+WRAP = re.compile(r"[\x20\t\r\"'+,]*[\n\\][\s\"'+,\\]*")  # between the lines of a key; line breaks may be escaped
+LAST_LINE = re.compile(WRAP.pattern + r"([A-Za-z0-9+/]+={0,2})(?:[\s\"'+,]|\\[rn]?)*-----END")
 SENSITIVE = re.compile(r"auth|bearer|cert|credential|key|passphrase|passw|private|pwd|secret|session|signature|token", re.I)
 CONTEXT = 80  # characters on either side that are searched for a sensitive word and primed with
-NOVEL = 0.9  # compressed bytes per character; short random strings need 0.9 to 1, names and paths less
+
+# Compressed bytes per character of a short novel string: random ones need 0.9 to 1, names and paths less.
+# The longer a random string, the closer it gets to the bits of its alphabet; a few bytes more remain.
+NOVEL = 0.9
+REPEATED = 0.45  # adjoining lines that cost less together repeat each other; even random hex digits cost 0.5
+ALPHABETS = (  # pattern, bits per character, bytes more
+    (re.compile(r"[0-9A-F=-]+|[0-9a-f=-]+"), 4.0, 8),
+    (re.compile(r"[0-9A-Z=]+|[0-9a-z=]+"), 5.0, 4),
+    (re.compile(r".+"), 5.85, 6),  # of 58 to 64 characters
+)
 
 IDENTIFIERS = (
     "access account address admin api application array assert async attribute author authorization await base64 "
@@ -68,25 +81,54 @@ class NoveltyTest:
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
 
     def novel(self, text: str, known: list[Span]) -> list[Span]:
-        """Incompressible strings in a sensitive context that no known span touches."""
+        """Incompressible strings in a sensitive context that no known span touches.
+
+        A sensitive word near one line of a wrapped key counts for all its lines.
+        """
         found = []
-        for match in CANDIDATE.finditer(text):
-            start, end = match.span()
-            if any(start < k_end and k_start < end for _, k_start, k_end in known):
+        for lines in _wrapped(text):
+            if not any(SENSITIVE.search(text, max(0, s - CONTEXT), s) or SENSITIVE.search(text, e, e + CONTEXT) for s, e in lines):
                 continue
-            before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-            if not (SENSITIVE.search(before) or SENSITIVE.search(after)):
+            around = text[lines[-1][1] : lines[-1][1] + CONTEXT] + text[max(0, lines[0][0] - CONTEXT) : lines[0][0]]
+            if len(lines) > 1 and self._cost("".join(text[s:e] for s, e in lines), around) < REPEATED * sum(e - s for s, e in lines):
                 continue
-            around = (after + before).encode()
-            cost = self._size(around + match[0].encode()) - self._size(around)
-            if cost >= NOVEL * len(match[0]):
-                found.append(("novel", start, end))
+            for start, end in lines:
+                if not _touched(start, end, known) and self._incompressible(text[start:end], around):
+                    found.append(("novel", start, end))
+            last = LAST_LINE.match(text, lines[-1][1])
+            if last and found and found[-1][2] == lines[-1][1] and not _touched(*last.span(1), known):
+                found.append(("novel", *last.span(1)))
         return found
 
+    def _incompressible(self, string: str, around: str) -> bool:
+        bits, more = next((bits, more) for alphabet, bits, more in ALPHABETS if alphabet.fullmatch(string))
+        return self._cost(string, around) >= min(NOVEL * len(string), bits / 8 * len(string) + more)
+
+    def _cost(self, string: str, around: str) -> int:
+        return self._size((around + string).encode()) - self._size(around.encode())
+
     def _size(self, data: bytes) -> int:
         return len(self.compressor.compress(data))
 
 
+def _touched(start: int, end: int, known: list[Span]) -> bool:
+    return any(start < k_end and k_start < end for _, k_start, k_end in known)
+
+
+def _wrapped(text: str) -> list[list[tuple[int, int]]]:
+    """Candidates, those on adjoining lines together."""
+    found: list[list[tuple[int, int]]] = []
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span()
+        digits = DIGIT.search(text, start, end)
+        before, last = found[-1][-1] if found else (0, 0)
+        if found and (digits or end - start == last - before) and WRAP.fullmatch(text, last, start):
+            found[-1].append((start, end))
+        elif digits:
+            found.append([(start, end)])
+    return found
+
+
 def secret_spans(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents``: doc_id and spans, an array of (kind, start, end).
 
