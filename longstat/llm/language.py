@@ -43,15 +43,22 @@ class CrossParser:
 
     @classmethod
     def learn(cls, samples: dict[str, list[str]]) -> CrossParser:
-        """Build the automata from labelled passages."""
+        """Build the automata from labelled passages; languages without a letter are left out.
+
+        A phrase weighs the bits that point to it in the sample, and at least those
+        of a letter: else a tiny sample, which takes a phrase per letter, came cheapest.
+        """
         joined = {language: " ".join(" ".join(passages).lower().split()) for language, passages in sorted(samples.items())}
-        common = Counter(c for text in joined.values() for c in text if c.isalpha()).most_common(LETTERS)
+        joined = {language: text for language, text in joined.items() if any(map(str.isalpha, text))}
+        counts = Counter(c for text in joined.values() for c in text if c.isalpha())
+        common = counts.most_common(LETTERS)
         codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
         for i, (letter, _) in enumerate(common):
             codes[ord(letter)] = i + 2
         width = len(common) + 3  # and one that pads
         steps = [_automaton(_letters(text, codes).tolist(), width) for text in joined.values()]
-        return cls(list(joined), codes, width, steps, [np.log2(len(text) + 2) for text in joined.values()])
+        weights = [np.log2(max(len(text), len(counts)) + 2) for text in joined.values()]
+        return cls(list(joined), codes, width, steps, weights)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The nearest language and a score: half for a tie with the second, towards 1 with the distance."""
@@ -136,18 +143,21 @@ def learn_languages(labelled: DataFrame) -> CrossParser:
     """Learn from the columns text and lang of labelled documents.
 
     Takes a passage of ``SAMPLE_CHARS`` characters from about
-    ``SAMPLE_DOCUMENTS`` documents per language, chosen and placed by a hash of
-    the text.  Rows without text or lang are left out.
+    ``SAMPLE_DOCUMENTS`` distinct texts per language, or from all if it has
+    fewer, chosen and placed by a hash of the text.  Rows without a letter or
+    lang are left out.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
+    distinct = F.count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(distinct).collect()}
     if not sizes:
         raise ValueError("no labelled document to learn a language from")
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCUMENTS / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    start = 1 + F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
+    letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    start = 1 + F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length(letters) - SAMPLE_CHARS, F.lit(1)))
     passages = rows.where(chance < shares[F.col("lang")]).select(
-        "lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("passage")
+        "lang", F.substring(letters, start.cast("int"), F.lit(SAMPLE_CHARS)).alias("passage")
     )
     samples: dict[str, list[str]] = {lang: [] for lang in sizes}
     for row in passages.distinct().orderBy("lang", "passage").collect():
