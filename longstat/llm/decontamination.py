@@ -4,12 +4,13 @@ Spaced seeds are word patterns with gaps: a mask says which of a few neighbourin
 words must agree and which may differ.  Every benchmark item is indexed by the
 hashes of its seeds.  Where a document has the same hash, the words around the
 hit are aligned and compared, so a passage is found despite substituted words.
+Items too short for seeds are looked up whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,25 @@ class SeedIndex:
     """Spaced seeds of a set of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        """Items of fewer than ``SPAN`` words say too little to be found and are left out."""
+        """Items of fewer than ``SPAN`` words are found by a hash of all their words, without edits."""
         split = [(item_id, WORD.findall(text.lower())) for item_id, text in items if text]
-        split = [(item_id, words) for item_id, words in split if len(words) >= SPAN]
+        split = [(item_id, words) for item_id, words in split if words]
         self.numbers = {word: i for i, word in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.item_ids = [item_id for item_id, _ in split]
         self.first = np.cumsum([0, *(len(words) + SPAN for _, words in split)])
         self.words = np.zeros(self.first[-1] + SPAN, np.int32)
         for start, (_, words) in zip(self.first, split, strict=False):
             self.words[start : start + len(words)] = self._numbered(words)
-        self.seeds = []
+        self.seeds, self.whole = [], []
         for mask in MASKS:
             places, hashes = _seeds(self.words, mask)
             order = np.argsort(hashes, kind="stable")
             self.seeds.append((hashes[order], places[order]))
+        for length in sorted({len(words) for _, words in split if len(words) < SPAN}):
+            starts = np.array([start for start, (_, words) in zip(self.first, split, strict=False) if len(words) == length])
+            hashes = _hashes(self.words, starts, range(length))
+            order = np.argsort(hashes, kind="stable")
+            self.whole.append((length, hashes[order], starts[order]))
 
     def _numbered(self, words: list[str]) -> np.ndarray:
         get = self.numbers.get
@@ -55,8 +61,9 @@ class SeedIndex:
         found = self._numbered(WORD.findall(text.lower()))
         padded = np.concatenate([found, np.zeros(SPAN, np.int32)])
         diagonals: set[tuple[int, int]] = set()  # item and where its first word would lie in the text
-        for mask, (hashes, places) in zip(MASKS, self.seeds, strict=True):
-            at, own = _seeds(padded, mask)
+        searches = [(*_seeds(padded, mask), *seeds) for mask, seeds in zip(MASKS, self.seeds, strict=True)]
+        searches += [(*_seeds(padded, "1" * length), *items) for length, *items in self.whole]
+        for at, own, hashes, places in searches:
             low, high = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
             for i in np.flatnonzero(high > low):
                 hits = places[low[i] : high[i]]
@@ -66,8 +73,11 @@ class SeedIndex:
         for item, shift in diagonals:
             words = self.words[self.first[item] : self.first[item + 1] - SPAN]
             begin, end = max(0, -shift), min(len(words), len(found) - shift)
-            start, length = _overlap(words[begin:end] == found[begin + shift : end + shift])
-            if length >= min(LEAST_WORDS, len(words)) and length > best.get(item, (0, 0))[1]:
+            equal = words[begin:end] == found[begin + shift : end + shift]
+            if len(words) < SPAN and not equal.all():
+                continue
+            start, length = _overlap(equal, min(LEAST_WORDS, len(words)))
+            if length > best.get(item, (0, 0))[1]:
                 best[item] = (begin + shift + start, length)
         return [(self.item_ids[item], *place) for item, place in sorted(best.items())]
 
@@ -78,20 +88,36 @@ def _seeds(words: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     last = max(0, len(words) - SPAN + 1)
     known = words > 0
     places = np.flatnonzero(np.logical_and.reduce([known[i : i + last] for i in offsets]))
+    return places, _hashes(words, places, offsets)
+
+
+def _hashes(words: np.ndarray, places: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
     hashes = np.zeros(len(places), np.uint64)
     for i in offsets:
         hashes = (hashes ^ words[places + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    return places, hashes
+    return hashes
 
 
-def _overlap(equal: np.ndarray) -> tuple[int, int]:
-    """Start and length of the stretch where matches outweigh mismatches most."""
+def _overlap(equal: np.ndarray, least: int) -> tuple[int, int]:
+    """Start and length of the longest stretch of at least ``least`` words of which four in five agree, or (0, 0).
+
+    Ends of which no more than half agree are left off where enough words remain.
+    """
+    if len(equal) < least:
+        return 0, 0
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH))])
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first from where matches outweigh mismatches
+    lengths = np.arange(len(total)) - starts
+    end = int(lengths.argmax())
+    start, length = int(starts[end]), int(lengths[end])
+    if length < least:
+        return 0, 0
+    total = np.concatenate([[0], np.cumsum(np.where(equal[start:end], 1, -1))])
     gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(total[: end + 1].argmin())
-    return start, end - start
+    last = int(gain.argmax())
+    first = int(total[: last + 1].argmin())
+    return (start + first, last - first) if last - first >= least else (start, length)
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
@@ -109,7 +135,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are runs of letters and digits, compared without case.  An overlap has
     at least ``LEAST_WORDS`` words, or the whole item, and at least four of five
-    words agree.  Clean documents, NULL and empty texts give no row.
+    words agree; of an item under ``SPAN`` words, all.  Clean documents, NULL and empty texts give no row.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long"
     found = documents.sparkSession.createDataFrame([], schema)

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 from longstat.llm import decontamination
-from longstat.llm.decontamination import benchmark_overlaps, without_benchmark_text
+from longstat.llm.decontamination import SeedIndex, benchmark_overlaps, without_benchmark_text
 from tests.llm.rows import documents, edited, odd_texts, words
 
 
@@ -31,6 +32,26 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(table, benchmark).collect()} == found
 
 
+def test_overlaps_are_found_wherever_four_in_five_words_agree():
+    item = [f"w{i}" for i in range(60)]
+    around = [f"x{i}" for i in range(30)]
+
+    def found(length, replaced, copied=None):
+        passage = ["other" if i in replaced else word for i, word in enumerate(item[:length])][:copied]
+        return SeedIndex([(7, " ".join(item[:length])), (8, " ".join(around))]).overlaps(" ".join(["y", *passage, "z", "z"]))
+
+    assert found(15, {11}) == [(7, 1, 15)]
+    assert found(60, set(range(2, 60, 5))) == [(7, 1, 60)]
+    for bad in itertools.combinations(range(15), 3):
+        assert found(15, bad), bad
+    assert found(60, set(), 40) == [(7, 1, 40)]
+    assert found(60, set(), 9) == []
+    assert found(15, {2, 5, 8, 11}) == []
+    for length in range(1, 8):
+        assert found(length, set()) == [(7, 1, length)]
+        assert found(length, {length - 1}) == []
+
+
 def test_empty_tables(spark):
     clean, _, benchmark = tables(spark, random.Random(11))
     assert benchmark_overlaps(documents(spark, []), benchmark).count() == 0
