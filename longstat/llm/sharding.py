@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from longstat.llm.common import stored, text_or_empty
 
 PLACE_BITS, TIE_BITS, STEP_BITS = 20, 40, 12  # of a coordinate: place on the dimension, tie-break; refined at a time
+LARGE = 0.01  # of a shard: groups of equal texts above it are placed before the tree is cut
 BUCKETS = 1024  # per shard, within which positions are counted
 
 
@@ -36,8 +37,9 @@ def kd_tree_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...
 
     ``size`` is the UTF-8 length of the text plus 1 and is itself a dimension
     besides ``dimensions``.  Equal texts go to one shard, placed by their
-    smallest doc_id, unless they hold over a quarter of a shard; then each copy
-    is placed by itself.  ``slot`` numbers the rows of a shard from 0 without
+    smallest doc_id, or where there is room if they hold over ``LARGE`` of a
+    shard.  Only if no shard has room for all is each copy placed by itself.
+    ``slot`` numbers the rows of a shard from 0 without
     gaps.  A NULL text counts as empty; NULL metadata lies before all values.
     """
     text = text_or_empty()
@@ -56,13 +58,23 @@ def kd_tree_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...
     )
     names = [f"place{i}" for i in range(len(dimensions) + 1)]
     total = points.agg(F.sum("size")).first()[0] or 0
-    # over a quarter of a shard each, so at most four for every shard
-    heavy = points.groupBy("text_key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > total / shards / 4)
-    heavy_keys = [row["text_key"] for row in heavy.collect()]
-    points = points.withColumn("unit", F.xxhash64("text_key", F.when(F.col("text_key").isin(heavy_keys), F.col("doc_id"))))
+    groups = points.groupBy("text_key").agg(F.sum("size").alias("bytes"))
+    large = groups.where(F.col("bytes") > total / shards * LARGE).orderBy(F.desc("bytes"), "text_key").collect()
+    room = [total / shards] * shards
+    homes = []
+    for row in large:  # at most 1 / LARGE for every shard
+        home = min((s for s in range(shards) if room[s] >= row["bytes"]), key=lambda s: (-room[s], s), default=-1)
+        if home >= 0:
+            room[home] -= row["bytes"]
+        homes.append((row["text_key"], home))
+    homes = points.sparkSession.createDataFrame(homes, "text_key long, home int")
+    points = points.join(F.broadcast(homes), "text_key", "left")
+    whole = points.where("home >= 0").withColumn("shard", F.col("home"))
+    points = points.where("home IS NULL OR home < 0").withColumn("unit", F.xxhash64("text_key", F.when(F.col("home") < 0, F.col("doc_id"))))
     units = points.groupBy("unit").agg(F.sum("size").alias("size"), F.min(F.struct("doc_id", *names)).alias("at"))
-    placed = _split(stored(units.select("unit", "size", *(f"at.{name}" for name in names)), "shard-units"), names, shards)
-    return _with_slots(points.join(placed, "unit"))
+    placed = _split(stored(units.select("unit", "size", *(f"at.{name}" for name in names)), "shard-units"), names, room)
+    kept = ["doc_id", "size", "text_crc32", "shard"]
+    return _with_slots(points.join(placed, "unit").select(*kept).union(whole.select(*kept)))
 
 
 def _place(documents: DataFrame, name: str) -> Column:
@@ -73,8 +85,8 @@ def _place(documents: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
 
 
-def _split(units: DataFrame, names: list[str], shards: int) -> DataFrame:
-    """Split the tree level by level; returns unit and shard."""
+def _split(units: DataFrame, names: list[str], room: list[float]) -> DataFrame:
+    """Split the tree level by level, in proportion to the room of the shards; returns unit and shard."""
     ends = units.agg(*(f(name).alias(f"{f.__name__}_{name}") for name in names for f in (F.min, F.max))).first()
     coordinates = []
     for name in names:
@@ -82,9 +94,9 @@ def _split(units: DataFrame, names: list[str], shards: int) -> DataFrame:
         cell = F.floor((F.col(name) - low) / ((high - low) or 1.0) * ((1 << PLACE_BITS) - 1))
         coordinates.append(F.shiftleft(cell, TIE_BITS) + F.shiftrightunsigned("unit", 64 - TIE_BITS))
     points = units.select("unit", "size", F.array(*coordinates).alias("at"), F.lit(0).alias("shard"))
-    nodes = [_Node(0, shards)]
+    nodes = [_Node(0, len(room))]
     while nodes := [node for node in nodes if node.shards > 1]:
-        _choose_cuts(points, nodes, len(names))
+        _choose_cuts(points, nodes, len(names), room)
         cuts = points.sparkSession.createDataFrame(
             [(n.first, n.dimension, n.cut, n.first + n.shards // 2) for n in nodes],
             "shard int, dimension int, cut long, right int",
@@ -101,15 +113,16 @@ def _split(units: DataFrame, names: list[str], shards: int) -> DataFrame:
     return points.select("unit", "shard")
 
 
-def _choose_cuts(points: DataFrame, nodes: list[_Node], n_dimensions: int) -> None:
-    """Set each node's widest dimension and its cut at the weighted median."""
+def _choose_cuts(points: DataFrame, nodes: list[_Node], n_dimensions: int, room: list[float]) -> None:
+    """Set each node's widest dimension and its cut at the weighted median, as far as there is room."""
     widths = [(F.max(F.get("at", F.lit(i))) - F.min(F.get("at", F.lit(i)))).alias(f"width{i}") for i in range(n_dimensions)]
     seen = {row["shard"]: row for row in points.groupBy("shard").agg(F.sum("size").alias("size"), *widths).collect()}
     for node in nodes:
         if row := seen.get(node.first):
             cells = [row[f"width{i}"] >> TIE_BITS for i in range(n_dimensions)]
             node.dimension = cells.index(max(cells))
-            node.wanted = row["size"] * (node.shards // 2) / node.shards
+            middle, end = node.first + node.shards // 2, node.first + node.shards
+            node.wanted = row["size"] * sum(room[node.first : middle]) / (sum(room[node.first : end]) or 1.0)
     searching = [node for node in nodes if node.first in seen]
     for shift in range(PLACE_BITS + TIE_BITS - STEP_BITS, -1, -STEP_BITS):
         if not searching:

@@ -45,6 +45,19 @@ def test_a_third_of_all_rows_with_one_text_is_spread(spark):
     assert max(totals) <= 1.05 * sum(totals) / 8
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    texts = [f"text {i:04} of many" for i in range(1000)]
+    rows = list(enumerate(texts + ["nearly a shard, text"] * 180 + ["half of a shard text"] * 90 + ["a quarter shard text"] * 60))
+    found = kd_tree_shards(documents(spark, rows), 5).collect()
+    check(found, rows, 5)
+    homes = defaultdict(set)
+    for row in found:
+        homes[row["text_crc32"]].add(row["shard"])
+    assert all(len(home) == 1 for home in homes.values())
+    totals = [sum(r["size"] for r in found if r["shard"] == s) for s in range(5)]
+    assert max(totals) <= 1.05 * sum(totals) / 5
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [*variants(4), (5, "repeated id"), (None, "no id"), (None, None)]
     check(kd_tree_shards(documents(spark, rows), 4).collect(), rows, 4)
