@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longstat.functions.joins import broadcast_checked
+from longstat.llm.common import stored
 from longstat.llm.conversations import format_conversations
 from longstat.llm.decontamination import benchmark_overlaps
 from longstat.llm.exact_dedup import exact_duplicates
@@ -16,7 +19,10 @@ from longstat.llm.ngram_join import near_duplicates
 from longstat.llm.packing import pack_documents
 from longstat.llm.secret_scan import secret_spans
 from longstat.llm.sharding import kd_tree_shards
+from longstat.llm.simhash import similar_fingerprints
 from longstat.llm.token_counts import token_counts
+from longstat.llm.vector_codes import encode_vectors, learn_codebooks
+from longstat.llm.whitening import whitened_embeddings
 from longstat.sources.tables import read_table
 
 SHARDS = 8
@@ -101,3 +107,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and group those whose fingerprints are close."""
+    found = similar_fingerprints(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings to their eight leading components."""
+    return whitened_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to eight bytes each, with the errors of every vector and label."""
+    embeddings = read_table(spark, folder, "embeddings")
+    codebooks = learn_codebooks(embeddings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = stored(encode_vectors(embeddings.select("vec_id", "embedding", "label"), codebooks), "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(broadcast_checked(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
