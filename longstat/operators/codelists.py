@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longstat.session import staged
 from longstat.sources.structure import dsd_codes, dsd_components, parse_structures
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ def build_codelists_frame(parsed: DataFrame) -> DataFrame:
 
 def documents_without_components(parsed: DataFrame) -> DataFrame:
     """Documents set aside by the build because they define no coded component."""
-    return (parsed.filter(F.size(F.filter("components", lambda c: c["codelist_id"].isNotNull())) == 0)
+    return (parsed.filter(F.size("components") == 0)
             .select("doc_id", "dataflow"))
 
 
@@ -76,7 +77,7 @@ def build_codelists(docs: DataFrame, target: str | None = None) -> DataFrame:
     written beside it as ``<target>_set_aside`` and ``<target>_empty_lists``,
     and their counts are logged as warnings.
     """
-    parsed = parse_structures(docs)
+    parsed = staged(parse_structures(docs), "structures")
     frame = build_codelists_frame(parsed)
     if frame.isEmpty():
         raise EmptyCodelistsError("the codelist build produced no rows; nothing written")

@@ -298,20 +298,25 @@ def label_parity(export: DataFrame, code_reference: DataFrame,
                     F.col("export_label").eqNullSafe(F.col("codelist_label")).alias("matches"))
 
 
-def release_diff(new: DataFrame, current: DataFrame) -> DataFrame:
-    """A newly landed release against the current Bronze load, per flow id.
+def release_diff(new: DataFrame, totals: DataFrame, detail: DataFrame) -> DataFrame:
+    """A newly landed release against the current totals and detail tables, per flow id.
 
     Versions change between releases, so rows pair on the flow id (the
-    dataflow without agency and version).  Only flows present in the new
-    release count.
+    dataflow without agency and version).  New rows without a waste category
+    pair with the totals, on a key without it; the others with the detail.
+    Only flows present in the new release count.
     """
-    key = ["flow_id", "freq", "wst_oper", "waste", "unit", "geo", "time_period"]
-    measures = ["obs_value", "obs_flag"]
-    new = new.withColumn("flow_id", flow_id("dataflow"))
+    key = ["flow_id", "freq", "wst_oper", "is_total", "waste", "unit", "geo", "time_period"]
+
+    def comparable(side: DataFrame, is_total: Column) -> DataFrame:
+        waste = F.when(is_total, F.lit("")).otherwise(F.col("waste"))
+        return side.withColumns({"flow_id": flow_id("dataflow"), "is_total": is_total, "waste": waste})
+
+    new = comparable(new, F.col("waste").isNull())
+    current = comparable(totals, F.lit(True)).unionByName(comparable(detail, F.lit(False)))
     flows = new.select(F.col("flow_id").alias("__f")).distinct()
-    current = (current.withColumn("flow_id", flow_id("dataflow"))
-               .join(broadcast_checked(flows), F.col("flow_id") == F.col("__f"), "left_semi"))
-    return key_counts(current, new, key, measures).groupBy("flow_id").agg(
+    current = current.join(broadcast_checked(flows), F.col("flow_id") == F.col("__f"), "left_semi")
+    return key_counts(current, new, key, ["obs_value", "obs_flag"]).groupBy("flow_id").agg(
         _total("only_raw", "keys_only_in_current"), _total("only_api", "keys_only_in_new"),
         _total("pairs", "keys_matched"), _total("obs_value_diff", "obs_value_diff"),
         _total("obs_flag_diff", "obs_flag_diff"), _total("numeric_diff", "obs_value_numeric_diff"))

@@ -21,17 +21,49 @@ def newest_files(files: DataFrame) -> DataFrame:
             .withColumn("__nth", F.row_number().over(newest)).filter(F.col("__nth") == 1).drop("__nth"))
 
 
-def adoptable_flows(rows: DataFrame) -> DataFrame:
-    """The flows whose landed rows may replace the current ones.
+def flow_checks(rows: DataFrame) -> DataFrame:
+    """Per flow of ``rows`` (Bronze rows with ``flow_id``): ``n_new_rows`` and why they may not replace the current ones.
 
-    ``rows`` are the Bronze rows of each flow's newest file, with ``flow_id``.
-    A flow is refused if it has no row, a period that is not a plain year, or a
-    repeated natural key (NULL equal to NULL).
+    ``fault`` is 'invalid period' if a period is not a plain year, else 'repeated
+    key' if a natural key occurs twice (NULL equal to NULL), else NULL.
     """
     plain_year = F.coalesce(F.col("TIME_PERIOD").rlike(YEAR_PATTERN), F.lit(False))
     keys = rows.groupBy("flow_id", *DETAIL_KEY).agg(F.count(F.lit(1)).alias("n"), F.bool_and(plain_year).alias("plain"))
-    return (keys.groupBy("flow_id").agg(F.max("n").alias("n"), F.bool_and("plain").alias("plain"))
-            .filter((F.col("n") == 1) & F.col("plain")).select("flow_id"))
+    fault = F.when(~F.bool_and("plain"), "invalid period").when(F.max("n") > 1, "repeated key")
+    return keys.groupBy("flow_id").agg(F.sum("n").alias("n_new_rows"), fault.alias("fault"))
+
+
+def adoptable_flows(rows: DataFrame) -> DataFrame:
+    """The flows whose landed rows (those of each flow's newest file) may replace the current ones."""
+    return flow_checks(rows).filter(F.col("fault").isNull()).select("flow_id")
+
+
+def adoption_report(files: DataFrame, rows: DataFrame, totals: DataFrame, detail: DataFrame) -> DataFrame:
+    """One row per flow of the landed files: whether its newest readable file may be adopted, and if not why.
+
+    ``rows`` are the Bronze rows of the ``newest_files``.  A flow is refused
+    as 'unreadable' if no file of it can be read, as 'empty' if the newest has no
+    rows, and for the faults that ``flow_checks`` finds.
+    """
+    newest = newest_files(files).select("flow_id", F.col("path").alias("source_uri"))
+    current = (by_flow(totals).select("DATAFLOW").unionByName(by_flow(detail).select("DATAFLOW"))
+               .groupBy(F.col("DATAFLOW").alias("flow_id")).agg(F.count(F.lit(1)).alias("n_current_rows")))
+    flows = files.select(flow_id("dataflow").alias("flow_id")).distinct()
+    for part in (newest, flow_checks(rows), current):
+        flows = flows.join(part, "flow_id", "left")
+    reason = (F.when(F.col("source_uri").isNull(), "unreadable").when(F.col("n_new_rows").isNull(), "empty")
+              .otherwise(F.col("fault")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return flows.select("flow_id", reason.isNull().alias("adopted"), reason.alias("reason"), "source_uri",
+                        count("n_new_rows"), count("n_current_rows"))
+
+
+def adopted_table(current: DataFrame, rows: DataFrame, adopted: DataFrame) -> DataFrame:
+    """A Bronze table in which the ``rows`` replace all it held of the ``adopted`` flows (flow_id)."""
+    flows = broadcast_checked(adopted.select(F.col("flow_id").alias("__flow")))
+    kept = current.join(flows, flow_id("DATAFLOW") == F.col("__flow"), "left_anti")
+    new = rows.join(flows, F.col("flow_id") == F.col("__flow"), "left_semi")
+    return kept.unionByName(new.select(*current.columns))
 
 
 def adopted_totals(totals: DataFrame, rows: DataFrame) -> DataFrame:

@@ -19,10 +19,11 @@ from longstat.operators import reconcile as rc
 from longstat.operators import releases
 from longstat.operators import reports as r
 from longstat.operators import silver as s
-from longstat.session import new_run_dir
+from longstat.session import new_run_dir, staged
 from longstat.plans import refresh
 from longstat.sources import extract, ingest
 from longstat.sources import landed_csv as lc
+from longstat.sources.published import publish
 from longstat.sources.structure import dsd_codes as _dsd_codes
 from longstat.sources.structure import dsd_components as _dsd_components
 from longstat.sources.structure import dsd_guard_report as _dsd_guard_report
@@ -37,15 +38,13 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _codelists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cl.build_codelists_frame(_parsed(spark, base_dir))
+    return cl.build_codelists_frame(staged(_parsed(spark, base_dir), "structures"))
 
 
 def _code_reference(spark: SparkSession, base_dir: str) -> DataFrame:
     """The label lookup, stored once: structure documents are parsed once and
     the small stored result is read by every label join."""
-    target = new_run_dir(spark, "code_reference")
-    cl.code_reference(_codelists(spark, base_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return staged(cl.code_reference(_codelists(spark, base_dir)), "code_reference")
 
 
 def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def dsd_guard_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def codelist_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document and component that use each referenced codelist first."""
-    return cl.codelist_owner(_parsed(spark, base_dir))
+    return cl.codelist_owner(staged(_parsed(spark, base_dir), "structures"))
 
 
 def build_codelists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,9 +93,7 @@ def code_lookup_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stored_codelists(spark: SparkSession, base_dir: str) -> DataFrame:
     """The codelist table built once and stored, for jobs that read it twice."""
-    target = new_run_dir(spark, "codelists")
-    _codelists(spark, base_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return staged(_codelists(spark, base_dir), "codelists")
 
 
 def codes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,10 +120,8 @@ def silver_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and store the Gold table (replacing it whole); returns the stored rows."""
-    target = new_run_dir(spark, "gold")
-    _gold(spark, base_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Build the Gold table and publish it as ``gold_country_year``, replacing it whole; returns the stored rows."""
+    return publish(_gold(spark, base_dir), "gold_country_year")
 
 
 def country_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,13 +407,20 @@ def invalid_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newly landed release against the current Bronze load, per flow."""
-    target = new_run_dir(spark, "release_rows")
     parsed = _staged_api_parse(spark, base_dir)
-    lc.api_rows(parsed.files, parsed.records).write.mode("overwrite").parquet(target)
-    new = spark.read.parquet(target)
-    current = (rc.api_side(read_table(spark, base_dir, "obs_totals"))
-               .unionByName(rc.api_side(read_table(spark, base_dir, "obs_detail"))))
-    return rc.release_diff(rc.api_side(new), current)
+    new = staged(lc.api_rows(parsed.files, parsed.records), "release_rows")
+    return rc.release_diff(*(rc.api_side(rows) for rows in (new, *_bronze(spark, base_dir))))
+
+
+def _bronze(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "obs_totals"), read_table(spark, base_dir, "obs_detail")
+
+
+def _landed_release(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All landed API files, and the rows of each flow's newest readable one."""
+    parsed = _staged_api_parse(spark, base_dir)
+    newest = releases.newest_files(parsed.files).withColumn("has_waste", F.array_contains("header", "waste"))
+    return parsed.files, staged(lc.api_rows(newest, parsed.records, "flow_id", "has_waste"), "release_rows")
 
 
 def release_impact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,17 +429,32 @@ def release_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     Each flow's newest readable file stands for it.  Flows that fail the load
     guards (no rows, odd periods, repeated keys) keep their current rows.
     """
-    parsed = _staged_api_parse(spark, base_dir)
-    files = releases.newest_files(parsed.files).withColumn("has_waste", F.array_contains("header", "waste"))
-    target = new_run_dir(spark, "release_rows")
-    lc.api_rows(files, parsed.records, "flow_id", "has_waste").write.parquet(target)
+    _, rows = _landed_release(spark, base_dir)
     totals = read_table(spark, base_dir, "obs_totals")
     lookups = [read_table(spark, base_dir, name) for name in ("countries", "anomaly_notes")]
-    after = releases.adopted_totals(totals, spark.read.parquet(target))
+    after = releases.adopted_totals(totals, rows)
     return releases.release_impact(g.gold_country_year(releases.by_flow(totals), *lookups),
                                    g.gold_country_year(after, *lookups))
 
 
+def adopt_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put the newly landed release into Bronze, rebuild Gold on it, and report each flow's outcome.
+
+    Flows that fail the load guards keep their current rows and do not stop the
+    others.  Publishes the tables ``obs_totals``, ``obs_detail`` and
+    ``gold_country_year`` in the current database; a rerun leaves them as they are.
+    """
+    totals, detail = _bronze(spark, base_dir)
+    files, rows = _landed_release(spark, base_dir)
+    report = staged(releases.adoption_report(files, rows, totals, detail), "adoption")
+    adopted = report.filter("adopted")
+    published = publish(releases.adopted_table(totals, rows.filter("NOT has_waste"), adopted), "obs_totals")
+    publish(releases.adopted_table(detail, rows.filter("has_waste"), adopted), "obs_detail")
+    lookups = [read_table(spark, base_dir, name) for name in ("countries", "anomaly_notes")]
+    publish(g.gold_country_year(published, *lookups), "gold_country_year")
+    return report
+
+
 def superseded_gold_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold indicators that show a superseded observation instead of the latest one."""
     totals = read_table(spark, base_dir, "obs_totals")
@@ -449,9 +466,7 @@ def superseded_gold_values(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- extract and refresh
 
 def _stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = new_run_dir(spark, "gold")
-    _gold(spark, base_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return staged(_gold(spark, base_dir), "gold")
 
 
 def write_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -42,3 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame that is read more than once under the checkpoint root, and read it back."""
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

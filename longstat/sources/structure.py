@@ -1,155 +1,110 @@
 """SDMX structure documents (XML held in a table column).
 
-Each document is parsed once, in the task that holds it, by Spark's built-in
-``from_xml`` under a declared schema: codes stay strings (``01`` is not a
-number) and names keep their exact text.  Element prefixes differ between
-documents (``s:``/``c:`` or ``str:``/``com:``): elements of the structure,
-common and message namespaces are matched by local name (``ignoreNamespace``)
-after elements of any other namespace are renamed out of the way, so the
-match follows each document's namespace declarations, not fixed prefixes.
-``Ref`` carries no namespace at all.
-
-Everything after the parse is row-local array work (``explode``,
-``filter``, ``get``), so no step here shuffles.
+Prefixes say nothing in XML: any document may bind them as it likes, or not use
+them at all.  So each document is read once, in the task that holds it, by a
+parser that resolves names by the declarations in scope.  It keeps what the
+codelist build needs, coded components and labelled codes, as arrays;
+everything after that is row-local array work, so no step here shuffles.
 """
 
 from __future__ import annotations
 
+import logging
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_REF = "LocalRepresentation: STRUCT<Enumeration: STRUCT<Ref: STRUCT<_id: STRING>>>"
-_COMPONENTS = f"ARRAY<STRUCT<_id: STRING, {_REF}>>"
-
-# The parts of a structure message that the codelist build reads.
-STRUCTURE_SCHEMA = (
-    "Structures STRUCT<"
-    "Codelists: STRUCT<Codelist: ARRAY<STRUCT<_id: STRING, Code: ARRAY<STRUCT<_id: STRING, "
-    "Name: ARRAY<STRUCT<_VALUE: STRING, _lang: STRING>>>>>>>, "
-    "DataStructures: STRUCT<DataStructure: ARRAY<STRUCT<_id: STRING, "
-    f"DataStructureComponents: STRUCT<DimensionList: STRUCT<Dimension: {_COMPONENTS}, "
-    f"TimeDimension: {_COMPONENTS}>, AttributeList: STRUCT<Attribute: {_COMPONENTS}>>>>>>"
-)
-
-XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
-
-# Namespaces whose elements the parse reads (structure, common, message).
-STRUCTURE_NS = "urn:example:sdmx:structure"
-COMMON_NS = "urn:example:sdmx:common"
-MESSAGE_NS = "urn:example:sdmx:message"
+log = logging.getLogger(__name__)
 
+STRUCTURE = "{urn:example:sdmx:structure}"
+COMMON = "{urn:example:sdmx:common}"
+LANGUAGE = "{http://www.w3.org/XML/1998/namespace}lang"
+COMPONENT_KINDS = ("Dimension", "TimeDimension", "Attribute")
 
-def _bound_prefix(xml, uri: str):
-    return F.regexp_extract(xml, r'xmlns:([A-Za-z_][\w.-]*)\s*=\s*"' + uri.replace(".", r"\.") + '"', 1)
+COMPONENT = pa.struct([("id", pa.string()), ("kind", pa.string()), ("codelist_id", pa.string())])
+CODELIST = pa.struct([("id", pa.string()), ("codes", pa.list_(pa.struct([("code", pa.string()), ("label", pa.string())])))])
+PARSED = ("doc_id bigint, dataflow string, fetched_at timestamp, "
+          "components array<struct<id: string, kind: string, codelist_id: string>>, "
+          "codelists array<struct<id: string, codes: array<struct<code: string, label: string>>>>")
 
 
-def keep_known_namespaces(xml):
-    """Rename elements whose prefix is bound to another namespace, so that the
-    local-name parse below only sees structure, common and message elements.
-
-    The prefixes are read from each document's own declarations, so documents
-    using ``s:``/``c:`` and ``str:``/``com:`` both parse; an element such as
-    ``x:Codelist`` in a foreign namespace becomes ``x_other_Codelist`` and is
-    ignored.
-    """
-    known = F.concat_ws("|", *[F.concat(_bound_prefix(xml, ns), F.lit(":"))
-                               for ns in (STRUCTURE_NS, COMMON_NS, MESSAGE_NS)])
-    pattern = F.concat(F.lit("<(/?)(?!(?:"), known, F.lit(r"|xml:))([A-Za-z_][\w.-]*):"))
-    return F.regexp_replace(xml, pattern, F.lit("<$1$2_other_"))
-
 def parse_structures(docs: DataFrame) -> DataFrame:
-    """``doc_id, dataflow, fetched_at, codelists, components`` per document.
+    """``doc_id, dataflow, fetched_at, components, codelists`` per document.
 
-    ``codelists`` is the array of Codelist elements; ``components`` lists every
-    Dimension, TimeDimension and Attribute as (kind, id, codelist_id) in the
-    order the message schema places them.
+    ``components`` lists each coded Dimension, TimeDimension and Attribute;
+    ``codelists`` each Codelist that has an id, with its labelled codes.  A document that
+    is NULL or not well-formed has neither.
     """
-    m = F.from_xml(keep_known_namespaces(F.col("xml")), STRUCTURE_SCHEMA, XML_OPTIONS)
-    parsed = docs.select("doc_id", "dataflow", "fetched_at", m.alias("__m"))
-    dsc = F.flatten(F.transform(
-        F.coalesce(F.col("__m.Structures.DataStructures.DataStructure"), F.array()),
-        lambda ds: F.concat(
-            F.transform(F.coalesce(ds["DataStructureComponents"]["DimensionList"]["Dimension"],
-                                   F.array()),
-                        lambda c: F.struct(F.lit("Dimension").alias("kind"), c["_id"].alias("id"),
-                                           c["LocalRepresentation"]["Enumeration"]["Ref"]["_id"]
-                                           .alias("codelist_id"))),
-            F.transform(F.coalesce(ds["DataStructureComponents"]["DimensionList"]["TimeDimension"],
-                                   F.array()),
-                        lambda c: F.struct(F.lit("TimeDimension").alias("kind"), c["_id"].alias("id"),
-                                           c["LocalRepresentation"]["Enumeration"]["Ref"]["_id"]
-                                           .alias("codelist_id"))),
-            F.transform(F.coalesce(ds["DataStructureComponents"]["AttributeList"]["Attribute"],
-                                   F.array()),
-                        lambda c: F.struct(F.lit("Attribute").alias("kind"), c["_id"].alias("id"),
-                                           c["LocalRepresentation"]["Enumeration"]["Ref"]["_id"]
-                                           .alias("codelist_id"))),
-        )))
-    return parsed.select(
-        "doc_id", "dataflow", "fetched_at",
-        F.coalesce(F.col("__m.Structures.Codelists.Codelist"), F.array()).alias("codelists"),
-        dsc.alias("components"),
-    )
-
-
-def _code_label(code):
-    """English name, else the first name in any language."""
-    names = F.coalesce(code["Name"], F.array())
-    english = F.get(F.filter(names, lambda n: n["_lang"] == F.lit("en")), 0)
-    return F.coalesce(english["_VALUE"], F.get(names, 0)["_VALUE"])
-
 
-def _labelled_codes(codelist):
-    """Codes of one Codelist element with an id and a label, as (code, label) structs."""
-    coded = F.transform(F.coalesce(codelist["Code"], F.array()),
-                        lambda c: F.struct(c["_id"].alias("code"), _code_label(c).alias("label")))
-    return F.filter(coded, lambda c: c["code"].isNotNull() & c["label"].isNotNull())
-
-
-def _effective_components(components):
-    """Coded components, a repeated id keeping its last definition (row-local)."""
-    last = F.filter(
-        components,
-        lambda c, i: c["id"].isNotNull() & ~F.exists(
-            F.slice(components, i + 2, F.size(components)), lambda d: d["id"] == c["id"]))
-    return F.filter(last, lambda c: c["codelist_id"].isNotNull())
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = [_read(text.as_py()) for text in batch.column(3)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([p[0] for p in parsed], pa.list_(COMPONENT)),
+                 pa.array([p[1] for p in parsed], pa.list_(CODELIST))],
+                ["doc_id", "dataflow", "fetched_at", "components", "codelists"])
+
+    return docs.select("doc_id", "dataflow", "fetched_at", "xml").mapInArrow(parse, PARSED)
+
+
+def _read(xml: str | None) -> tuple[list[dict], list[dict]]:
+    try:
+        root = ET.fromstring(xml or "<none/>")
+    except ET.ParseError as error:
+        log.warning("a structure document is not well-formed: %s", error)
+        return [], []
+    kinds = {STRUCTURE + kind: kind for kind in COMPONENT_KINDS}
+    components: dict[str, dict] = {}
+    for element in root.iter():
+        if element.tag in kinds and (name := element.get("id")) is not None and (codelist := _enumeration(element)) is not None:
+            components[name] = {"id": name, "kind": kinds[element.tag], "codelist_id": codelist}  # the last definition wins
+    lists = [{"id": element.get("id"), "codes": _labelled_codes(element)}
+             for element in root.iter(STRUCTURE + "Codelist") if element.get("id") is not None]
+    return list(components.values()), lists
+
+
+def _enumeration(component: ET.Element) -> str | None:
+    """The codelist that a component's enumeration refers to."""
+    references = (ref.get("id") for enumeration in component.iter(STRUCTURE + "Enumeration") for ref in enumeration.iter("Ref"))
+    return next((codelist for codelist in references if codelist is not None), None)
+
+
+def _labelled_codes(codelist: ET.Element) -> list[dict]:
+    """Codes with an id and a name: the first English one, else the first in any language."""
+    codes = []
+    for code in codelist.iter(STRUCTURE + "Code"):
+        names = code.findall(COMMON + "Name")
+        if code.get("id") is not None and names:
+            name = next((n for n in names if n.get(LANGUAGE) == "en"), names[0])
+            codes.append({"code": code.get("id"), "label": name.text or ""})
+    return codes
 
 
 def dsd_components(parsed: DataFrame) -> DataFrame:
     """Coded components per document: ``doc_id, dataflow, component_id, component_kind, codelist_id``.
 
-    Components without an enumeration give no row; a component id repeated in
-    one document keeps its last definition.
+    Components without an enumeration give no row; of several coded ones with
+    one id, the document's last counts.
     """
-    return (parsed.select("doc_id", "dataflow",
-                          F.explode(_effective_components(F.col("components"))).alias("__c"))
-            .select("doc_id", "dataflow", F.col("__c.id").alias("component_id"),
-                    F.col("__c.kind").alias("component_kind"),
-                    F.col("__c.codelist_id").alias("codelist_id")))
+    return parsed.select("doc_id", "dataflow", F.explode("components").alias("c")).select(
+        "doc_id", "dataflow", F.col("c.id").alias("component_id"), F.col("c.kind").alias("component_kind"), "c.codelist_id")
 
 
 def dsd_codes(parsed: DataFrame) -> DataFrame:
     """Every labelled code of every codelist: ``doc_id, dataflow, codelist_id, code, label``."""
-    lists = (parsed.select("doc_id", "dataflow", F.explode("codelists").alias("__cl"))
-             .filter(F.col("__cl._id").isNotNull()))
-    return (lists.select("doc_id", "dataflow", F.col("__cl._id").alias("codelist_id"),
-                         F.explode(_labelled_codes(F.col("__cl"))).alias("__code"))
-            .select("doc_id", "dataflow", "codelist_id", F.col("__code.code").alias("code"),
-                    F.col("__code.label").alias("label")))
+    return (parsed.select("doc_id", "dataflow", F.explode("codelists").alias("list"))
+            .select("doc_id", "dataflow", F.col("list.id").alias("codelist_id"), F.explode("list.codes").alias("c"))
+            .select("doc_id", "dataflow", "codelist_id", "c.code", "c.label"))
 
 
 def dsd_guard_report(parsed: DataFrame) -> DataFrame:
     """Per document, the counts behind the codelist build guards (row-local, no shuffle)."""
-    with_ids = F.filter("codelists", lambda cl: cl["_id"].isNotNull())
-    n_codes = F.aggregate(F.transform(with_ids, lambda cl: F.size(_labelled_codes(cl))),
-                          F.lit(0), lambda acc, n: acc + n)
-    empty = F.array_sort(F.transform(
-        F.filter(with_ids, lambda cl: F.size(_labelled_codes(cl)) == 0), lambda cl: cl["_id"]))
-    n_components = F.size(_effective_components(F.col("components")))
-    base = parsed.select("doc_id", "dataflow",
-                         F.size(with_ids).cast("bigint").alias("n_codelists"),
-                         n_codes.cast("bigint").alias("n_codes"),
-                         empty.alias("empty_codelists"),
-                         n_components.cast("bigint").alias("n_components"))
-    return base.select("doc_id", "dataflow", "n_components", "n_codelists", "n_codes",
-                      (F.col("n_components") > 0).alias("has_components"), "empty_codelists")
+    n_codes = F.aggregate("codelists", F.lit(0), lambda n, codelist: n + F.size(codelist["codes"]))
+    empty = F.transform(F.filter("codelists", lambda codelist: F.size(codelist["codes"]) == 0), lambda codelist: codelist["id"])
+    return parsed.select(
+        "doc_id", "dataflow", F.size("components").cast("bigint").alias("n_components"),
+        F.size("codelists").cast("bigint").alias("n_codelists"), n_codes.cast("bigint").alias("n_codes"),
+        (F.size("components") > 0).alias("has_components"), F.array_sort(empty).alias("empty_codelists"))

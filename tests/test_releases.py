@@ -80,30 +80,38 @@ def test_domestic_rates_leave_exports_out(spark):
 
 
 def test_release_diff_counts_the_pairs_of_repeated_keys(spark):
-    key = lambda year, geo="AA": ("A", "RCY", "W", "T", geo, year)
-    current = [("X:F(1)", *key("2000"), v, f, None) for v, f in product(["1", "1.0", "2"], [None, "e"])]
-    current += [("X:F(1)", *key("2001"), "1", None, None), ("X:F(1)", *key("2002", None), "1", None, None),
-                ("X:GONE(1)", *key("2000"), "1", None, None)]
-    new = [("X:F(2)", *key("2000"), v, None, None) for v in ("1", "1", "3", None)]
-    new += [("X:F(2)", *key("2002", None), "1", None, None)]
+    key = lambda year, waste="W": ("A", "RCY", waste, "T", "AA", year)
+    values = [(v, f, None) for v, f in product(["1", "1.0", "2"], [None, "e"])]
+    totals = [("X:F(1)", *key("2000", None), *v) for v in values] + [("X:F(1)", *key("2003", None), "1", None, None)]
+    detail = [("X:F(1)", *key("2000"), *v) for v in values[:3]] + [("X:F(1)", *key("2001"), "1", None, None)]
+    detail += [("X:F(1)", *key("2002", None), "1", None, None), ("X:GONE(1)", *key("2000"), "1", None, None)]
+    new = [("X:F(2)", *key("2000", waste), v, None, None) for v in ("1", "1", "3", None) for waste in (None, "W")]
+    new += [("X:F(2)", *key("2002", None), "1", None, None), ("X:F(2)", *key(None), "1", None, None)]
     schema = ", ".join(f"{name} string" for name in [*rc.KEY, *rc.MEASURES.values()])
 
     want = Counter()
-    sides = defaultdict(lambda: ([], []))
-    for side, rows in enumerate((current, new)):
-        for row in rows:
-            sides[row[0][2:-3], row[1:7]][side].append(row[7:9])
     number = lambda text: None if text is None else float(text)
-    for (flow, parts), (old, fresh) in sides.items():
-        pairs = [] if None in parts else list(product(old, fresh))
-        if flow == "F":
-            want.update(current=0 if pairs else len(old), new=0 if pairs else len(fresh), matched=len(pairs),
+    for current, fresh in ((totals, [row for row in new if row[3] is None]), (detail, [row for row in new if row[3]])):
+        sides = defaultdict(lambda: ([], []))
+        for side, rows in enumerate((current, fresh)):
+            for row in rows:
+                if row[0] != "X:GONE(1)":
+                    sides[row[1:7]][side].append(row[7:9])
+        for parts, (old, landed) in sides.items():
+            missing = None in parts[:2] + parts[3:] or (current is detail and parts[2] is None)
+            pairs = [] if missing else list(product(old, landed))
+            want.update(current=0 if pairs else len(old), new=0 if pairs else len(landed), matched=len(pairs),
                         value=sum(x[0] != y[0] for x, y in pairs), flag=sum(x[1] != y[1] for x, y in pairs),
                         numeric=sum(number(x[0]) != number(y[0]) for x, y in pairs))
-    found = rc.release_diff(spark.createDataFrame(new, schema), spark.createDataFrame(current, schema))
+    found = rc.release_diff(*(spark.createDataFrame(rows, schema) for rows in (new, totals, detail)))
     assert [tuple(row) for row in found.collect()] == [("F", *want.values())]
 
 
+def test_release_diff_pairs_totals_on_the_given_tables(spark, sf001):
+    found = jobs.release_diff(spark, sf001).collect()
+    assert found and all(row["keys_matched"] > 0 for row in found)
+
+
 def test_a_failed_dataset_raises(spark):
     schema = "dataset string, passed boolean"
     rc.require_reconciled(spark.createDataFrame([("totals", True)], schema))

@@ -126,6 +126,41 @@ def test_foreign_namespace_elements_are_ignored(spark):
     assert codes == [("UNIT", "T", "Tonne")]
 
 
+# Made-up documents that say the same with other declarations: single quotes, a default
+# namespace, a second prefix for one namespace, a prefix bound anew further down.
+SAME = [
+    """<m:S xmlns:m='urn:example:sdmx:message' xmlns:s='urn:example:sdmx:structure' xmlns:c='urn:example:sdmx:common'>
+<s:Codelist id='U'><s:Code id='T'><c:Name xml:lang='en'>t</c:Name></s:Code></s:Codelist>
+<s:Dimension id='unit'><s:Enumeration><Ref id='U'/></s:Enumeration></s:Dimension></m:S>""",
+    """<S xmlns="urn:example:sdmx:structure" xmlns:c="urn:example:sdmx:common">
+<Codelist id="U"><Code id="T"><c:Name xml:lang="en">t</c:Name></Code></Codelist>
+<Dimension id="unit"><Enumeration><Ref xmlns="" id="U"/></Enumeration></Dimension></S>""",
+    """<a:S xmlns:a="urn:example:sdmx:structure" xmlns:b="urn:example:sdmx:structure" xmlns:c="urn:example:sdmx:common">
+<a:Codelist id="U"><b:Code id="T"><c:Name xml:lang="en">t</c:Name></b:Code></a:Codelist>
+<b:Dimension id="unit"><a:Enumeration><Ref id="U"/></a:Enumeration></b:Dimension></a:S>""",
+    """<a:S xmlns:a="urn:example:other"><a:Codelist id="WRONG"/><x xmlns="urn:example:other"><Codelist id="WRONG"/></x>
+<a:L xmlns:a="urn:example:sdmx:structure"><a:Codelist id="U"><a:Code id="T"><Name xmlns="urn:example:sdmx:common" xml:lang="en">t</Name>
+</a:Code></a:Codelist><a:Dimension id="unit"><a:Enumeration><Ref id="U"/></a:Enumeration></a:Dimension></a:L></a:S>""",
+]
+
+
+def test_declarations_decide_not_prefixes(spark):
+    parsed = parse_structures(_docs(spark, SAME))
+    assert sorted(tuple(x)[2:] for x in dsd_codes(parsed).collect()) == [("U", "T", "t")] * len(SAME)
+    assert sorted(tuple(x)[2:] for x in dsd_components(parsed).collect()) == [("unit", "Dimension", "U")] * len(SAME)
+
+
+def test_repeated_components_empty_names_and_broken_documents(spark):
+    document = """<S xmlns="urn:example:sdmx:structure" xmlns:c="urn:example:sdmx:common"><Codelist id="U">
+<Code id="T"><c:Name xml:lang="de">Tonne</c:Name><c:Name xml:lang="en"/></Code></Codelist>
+<Attribute id="a"><Enumeration><Ref xmlns="" id="U"/></Enumeration></Attribute>
+<Dimension id="a"><Enumeration><Ref xmlns="" id="V"/></Enumeration></Dimension><Dimension id="a"/></S>"""
+    parsed = parse_structures(_docs(spark, [document, None, "<S><unclosed>", ""]))
+    assert [tuple(x)[2:] for x in dsd_codes(parsed).collect()] == [("U", "T", "")]
+    assert [tuple(x)[2:] for x in dsd_components(parsed).collect()] == [("a", "Dimension", "V")]
+    assert [x["n_codelists"] for x in dsd_guard_report(parsed).orderBy("doc_id").collect()] == [1, 0, 0, 0]
+
+
 def test_empty_build_fails_before_writing(spark, tmp_path):
     target = tmp_path / "codelists"
     with pytest.raises(cl.EmptyCodelistsError):

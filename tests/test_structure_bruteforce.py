@@ -36,9 +36,9 @@ def brute(docs):
                 names = code.findall(C + "Name")
                 english = [n for n in names if n.get(LANG) == "en"]
                 pick = english[0] if english else (names[0] if names else None)
-                if code.get("id") is None or pick is None or pick.text is None:
+                if code.get("id") is None or pick is None:
                     continue
-                codes.append((doc_id, dataflow, lst.get("id"), code.get("id"), pick.text))
+                codes.append((doc_id, dataflow, lst.get("id"), code.get("id"), pick.text or ""))
                 got += 1
             n_codes += got
             if got == 0:
@@ -47,7 +47,6 @@ def brute(docs):
         for el in root.iter():
             if el.tag in (S + "Dimension", S + "TimeDimension", S + "Attribute") and el.get("id"):
                 refs = [r.get("id") for e in el.iter(S + "Enumeration") for r in e.findall("Ref") if r.get("id")]
-                found.pop(el.get("id"), None)
                 if refs:
                     found[el.get("id")] = (el.tag[len(S):], refs[0])
         for cid, (kind, ref) in found.items():
