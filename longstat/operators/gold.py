@@ -62,6 +62,14 @@ GOLD_SCHEMA = (
 )
 
 SERIES = ["dataflow", "country_code_eurostat"]
+FLAG_ROLLUPS = ["any_estimated", "any_imputed", "any_low_reliability"]
+
+# Columns of the groups that Gold is judged from
+GROUP_SCHEMA = (
+    "dataflow string, country_code_eurostat string, year bigint, reuse_recycling_rate double, "
+    "reuse_recovery_rate double, elv_count bigint, elv_weight_tonnes double, any_estimated boolean, "
+    "any_imputed boolean, any_low_reliability boolean"
+)
 
 
 def pivot_indicators(bronze_totals: DataFrame) -> DataFrame:
@@ -144,20 +152,32 @@ def classify_anomalies(df: DataFrame, notes: DataFrame) -> DataFrame:
     return joined.withColumn("anomaly_type", anomaly_type).withColumn("anomaly_note", anomaly_note)
 
 
-def gold_groups(bronze_totals: DataFrame, countries: DataFrame) -> DataFrame:
-    """Pivoted country-year groups with country attributes and previous rates."""
-    wide = pivot_indicators(bronze_totals)
-    wide = attach_countries(wide, countries)
-    return with_previous(wide)
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """One row per group of several sets of ``pivot_indicators`` rows.
+
+    Indicators are maxima and flags are ORs, so sets merge in any order, and
+    merging one twice changes nothing.
+    """
+    values = [F.max(name).alias(name) for name in INDICATORS]
+    flags = [F.bool_or(name).alias(name) for name in FLAG_ROLLUPS]
+    return groups.groupBy(*SERIES, "year").agg(*values, *flags)
 
 
-def gold_country_year(bronze_totals: DataFrame, countries: DataFrame, notes: DataFrame,
-                      recycling_target: float = RECYCLING_TARGET,
-                      recovery_target: float = RECOVERY_TARGET,
-                      ceiling: float = RATE_CEILING, swing: float = RATE_SWING) -> DataFrame:
-    """The 19-column Gold table, one row per (dataflow, geo, year) and matching note."""
-    df = gold_groups(bronze_totals, countries)
+def judge_groups(groups: DataFrame, countries: DataFrame, notes: DataFrame,
+                 recycling_target: float = RECYCLING_TARGET,
+                 recovery_target: float = RECOVERY_TARGET,
+                 ceiling: float = RATE_CEILING, swing: float = RATE_SWING) -> DataFrame:
+    """Gold rows of ``pivot_indicators`` groups; each series must be complete, since years are compared."""
+    df = with_previous(attach_countries(groups, countries))
     df = evaluate_targets(df, recycling_target, recovery_target)
     df = flag_anomalies(df, ceiling, swing)
     df = classify_anomalies(df, notes)
     return df.select(*GOLD_COLUMNS)
+
+
+def gold_country_year(bronze_totals: DataFrame, countries: DataFrame, notes: DataFrame, **limits: float) -> DataFrame:
+    """The 19-column Gold table, one row per (dataflow, geo, year) and matching note.
+
+    ``limits`` are the targets and anomaly limits of ``judge_groups``.
+    """
+    return judge_groups(pivot_indicators(bronze_totals), countries, notes, **limits)

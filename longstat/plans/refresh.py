@@ -4,13 +4,18 @@
 order; every output replaces its target whole, so a stopped run is simply
 run again and a rerun changes nothing.
 
-``refresh_gold`` keeps a stored Gold table partitioned by dataflow.  Each
-dataflow's Bronze rows are summarised by an order-independent fingerprint
-(row count and the sum of a 64-bit hash of every row); only dataflows whose
-fingerprint changed are recomputed, and only their Gold partitions are
-replaced (dynamic partition overwrite), so other dataflows' files stay
-byte-identical.  The previous-rate window never crosses dataflows, so a
-per-dataflow recompute equals a full rebuild.
+``refresh_gold`` and ``fold_into_gold`` keep a stored Gold table.  Beside it
+lie its groups: maxima and flags per country and year, before anything is judged.
+Both tables are partitioned by dataflow, and only the partitions of dataflows that
+changed are replaced (dynamic partition overwrite), so other dataflows' files stay
+byte-identical.  Years are only compared within a dataflow, so this equals a
+full rebuild.
+
+* ``fold_into_gold`` takes newly arrived rows and merges them into the groups;
+  no earlier observation is read again.
+* ``refresh_gold`` takes the whole Bronze table, where rows may also have gone.
+  A fingerprint of each dataflow's rows (their number and a sum of 64-bit
+  hashes) tells which to rebuild.
 """
 
 from __future__ import annotations
@@ -22,9 +27,19 @@ from pyspark.sql import functions as F
 
 from longstat.functions.joins import broadcast_checked
 from longstat.operators import codelists as cl
-from longstat.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_country_year
+from longstat.operators.gold import (
+    GOLD_COLUMNS,
+    GOLD_SCHEMA,
+    GROUP_SCHEMA,
+    gold_country_year,
+    judge_groups,
+    merge_groups,
+    pivot_indicators,
+)
+from longstat.session import staged
 from longstat.sources import ingest
 from longstat.sources.extract import write_extract
+from longstat.sources.published import content_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -101,42 +116,62 @@ def read_gold(spark: SparkSession, state_dir: str) -> DataFrame:
     return gold.select(*GOLD_COLUMNS)
 
 
-def recompute_dataflows(bronze_totals: DataFrame, dataflows: DataFrame, countries: DataFrame,
-                        notes: DataFrame, state_dir: str) -> int:
-    """Rebuild the Gold partitions of the given dataflows from all their Bronze rows.
+def _replace(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of the dataflows that the rows belong to."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dataflow").parquet(path))
 
-    ``dataflows`` has one ``dataflow`` column; the Bronze rows of those
-    dataflows are selected by a semi-join and only their partitions of the
-    stored Gold table are replaced.
+
+def _of_dataflows(table: DataFrame, dataflows: DataFrame) -> DataFrame:
+    return table.join(broadcast_checked(dataflows.select("dataflow").distinct()), "dataflow", "left_semi")
+
+
+def _read_groups(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(GROUP_SCHEMA).parquet(f"{state_dir}/groups")
+
+
+def fold_into_gold(new_totals: DataFrame, countries: DataFrame, notes: DataFrame, state_dir: str) -> None:
+    """Merge newly arrived Bronze totals rows into the stored groups and judge their dataflows again.
+
+    Folding the same rows twice changes nothing, so a stopped run is run again.
     """
-    n = dataflows.count()
-    if n:
-        keys = dataflows.select(F.col("dataflow").alias("DATAFLOW")).distinct()
-        affected = bronze_totals.join(broadcast_checked(keys), "DATAFLOW", "left_semi")
-        gold = gold_country_year(affected, countries, notes)
-        (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("dataflow").parquet(f"{state_dir}/gold"))
-        log.info("refreshed Gold for %d dataflows", n)
-    return n
+    spark = new_totals.sparkSession
+    new = staged(pivot_indicators(new_totals), "new_groups")
+    if _path_exists(spark, f"{state_dir}/groups"):
+        new = new.unionByName(_of_dataflows(_read_groups(spark, state_dir), new))
+    merged = staged(merge_groups(new), "merged_groups")
+    _replace(merged, f"{state_dir}/groups")
+    _replace(judge_groups(merged, countries, notes), f"{state_dir}/gold")
 
 
 def refresh_gold(bronze_totals: DataFrame, countries: DataFrame, notes: DataFrame,
                  state_dir: str) -> int:
-    """Recompute Gold only for dataflows whose Bronze rows changed; returns how many changed.
+    """Recompute Gold for dataflows whose Bronze rows changed; returns how many changed.
 
-    ``state_dir`` holds ``gold`` (partitioned by dataflow), ``fingerprints``
-    and the ``changed`` list of the last refresh.  The changed dataflows are
-    stored, then semi-joined to Bronze, so no list passes through the driver.
+    If the countries or notes changed, all dataflows are judged again from their
+    stored groups.  ``state_dir`` holds ``groups`` and ``gold``, the
+    ``fingerprints`` they were built from and the ``changed`` list of the last
+    refresh.  The changed dataflows are stored, then semi-joined to Bronze, so no
+    list passes through the driver.
     """
     spark = bronze_totals.sparkSession
     fp_path = f"{state_dir}/fingerprints"
-    current = dataflow_fingerprints(bronze_totals)
+    lookups = "/".join(content_fingerprint(lookup) for lookup in (countries, notes))
+    current = dataflow_fingerprints(bronze_totals).withColumn("lookups", F.lit(lookups))
     current.write.mode("overwrite").parquet(fp_path + "_next")
     current = spark.read.parquet(fp_path + "_next")
     stored = spark.read.parquet(fp_path) if _path_exists(spark, fp_path) else None
     changed_dataflows(current, stored).write.mode("overwrite").parquet(f"{state_dir}/changed")
     changed = spark.read.parquet(f"{state_dir}/changed")
-    n_changed = recompute_dataflows(bronze_totals, changed, countries, notes, state_dir)
+    n_changed = changed.count()
+    if n_changed:
+        bronze = _of_dataflows(bronze_totals.withColumnRenamed("DATAFLOW", "dataflow"), changed)
+        _replace(pivot_indicators(bronze), f"{state_dir}/groups")
+    same_lookups = stored is not None and stored.where(F.col("lookups") != lookups).isEmpty()
+    if n_changed or not same_lookups:
+        judged = _of_dataflows(_read_groups(spark, state_dir), changed if same_lookups else current)
+        _replace(judge_groups(judged, countries, notes), f"{state_dir}/gold")
+    log.info("refreshed Gold for %d dataflows%s", n_changed, "" if same_lookups else " and judged all by new lookups")
     if stored is not None:
         n_changed += stored.join(current, "dataflow", "left_anti").count()
     # the fingerprints are replaced last: a refresh stopped before this point recomputes again

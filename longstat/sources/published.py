@@ -25,8 +25,7 @@ def publish(frame: DataFrame, name: str) -> DataFrame:
     location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     content = Observation()
     frame.observe(content, *_content(frame)).write.parquet(location)
-    known = [frame.schema.json(), *(str(value) for _, value in sorted(content.get.items()))]
-    version = f"{name}_{hashlib.sha256(' '.join(known).encode()).hexdigest()[:16]}"
+    version = f"{name}_{_digest(frame, content.get)}"
     if spark.catalog.tableExists(f"`{database}`.`{version}`"):
         _remove_own(frame, location)
     else:
@@ -35,6 +34,16 @@ def publish(frame: DataFrame, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{version}`")
 
 
+def content_fingerprint(frame: DataFrame) -> str:
+    """16 hex digits that tell whether a table holds the same rows, in whatever order."""
+    return _digest(frame, frame.agg(*_content(frame)).first().asDict())
+
+
+def _digest(frame: DataFrame, content: dict) -> str:
+    known = [frame.schema.json(), *(str(value) for _, value in sorted(content.items()))]
+    return hashlib.sha256(" ".join(known).encode()).hexdigest()[:16]
+
+
 def _content(frame: DataFrame) -> list[Column]:
     """The number of rows and two sums of row hashes, whatever the order; NULLs count by their place."""
     columns = [F.col(f"`{name}`") for name in frame.columns]

@@ -1,41 +1,26 @@
 """Keep Gold current while Bronze totals rows arrive as a stream.
 
-Each micro-batch is first appended to a Bronze store partitioned by dataflow
-and batch id (the batch's own partitions are replaced whole on replay).  The
-dataflows the batch touches are then rebuilt from all their stored rows -
-partition pruning reads only those dataflows - and only their Gold
-partitions are replaced, so a
-late row for an earlier year or a revised value changes its own group and the
-next group's previous-rate comparison.  Replaying a batch after a restart
-rewrites the same folder and recomputes the same partitions, so nothing is
-lost or counted twice.
+Each micro-batch is folded into the stored groups of its dataflows, which are
+then judged again: a late row for an earlier year or a revised value changes its
+own group and the next year's comparison, and no earlier observation is read.
+Groups hold maxima and ORs, so replaying a batch after a restart changes
+nothing: no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from longstat.plans.refresh import read_gold, recompute_dataflows
+from longstat.plans.refresh import fold_into_gold, read_gold
 
 
 def start_gold_refresh(totals_stream: DataFrame, countries: DataFrame, notes: DataFrame,
                        state_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining ``state_dir/gold`` from a stream of Bronze totals rows."""
 
-    schema = StructType(totals_stream.schema.fields + [StructField("batch_id", LongType())])
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("DATAFLOW", "batch_id").parquet(f"{state_dir}/bronze"))
-        bronze = spark.read.schema(schema).parquet(f"{state_dir}/bronze")
-        touched = (bronze.filter(F.col("batch_id") == batch_id)
-                   .select(F.col("DATAFLOW").alias("dataflow")).distinct())
-        recompute_dataflows(bronze.drop("batch_id"), touched, countries, notes, state_dir)
+        fold_into_gold(batch, countries, notes, state_dir)
 
     writer = totals_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

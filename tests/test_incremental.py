@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from longstat.operators.gold import gold_country_year
-from longstat.plans.refresh import dataflow_fingerprints, read_gold, refresh_gold
+from longstat.plans.refresh import dataflow_fingerprints, fold_into_gold, read_gold, refresh_gold
 
 
 def _digests(state: str) -> dict[str, str]:
@@ -50,3 +50,30 @@ def test_only_changed_dataflows_are_rewritten(spark, sf001, tmp_path):
     assert read_gold(spark, state).where(F.col("dataflow") == flows[1]).count() == 0
     a, b = (spark.createDataFrame([("F", *row)], "DATAFLOW string, x string, y string") for row in (("5", None), (None, "5")))
     assert dataflow_fingerprints(a).collect() != dataflow_fingerprints(b).collect()
+
+
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_changed_notes_and_countries_reach_gold(spark, sf001, tmp_path):
+    totals, countries, notes = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("obs_totals", "countries", "anomaly_notes"))
+    state = str(tmp_path / "state")
+    refresh_gold(totals, countries, notes, state)
+    assert read_gold(spark, state).where("anomaly_type = 'documented'").count()
+    renamed = countries.withColumn("country_name", F.upper("country_name"))
+    for lookups in ((countries, notes.limit(0)), (renamed, notes)):
+        assert refresh_gold(totals, *lookups, state) == 0
+        assert same_rows(read_gold(spark, state), gold_country_year(totals, *lookups))
+
+
+def test_late_and_replayed_rows_fold_into_gold(spark, sf001, tmp_path):
+    totals, countries, notes = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("obs_totals", "countries", "anomaly_notes"))
+    state = str(tmp_path / "state")
+    part = F.pmod(F.xxhash64(*totals.columns), F.lit(3))
+    for arrived in (0, 1, 1, 2, 0):  # in no order of years, two of them again
+        fold_into_gold(totals.where(part == arrived), countries, notes, state)
+    assert same_rows(read_gold(spark, state), gold_country_year(totals, countries, notes))
+    before = _digests(state)
+    fold_into_gold(totals.limit(0), countries, notes, state)
+    assert _digests(state) == before
