@@ -1,117 +1,106 @@
 """Removal of lines that repeat earlier lines of the corpus, small edits included.
 
-Lines are sets of five-word shingles; an exact similarity join over the distinct
-sets finds those of which at least 80 % agree, and the later line goes.  The
-join orders shingles by rarity, pairs lines on rare prefixes only and filters by
-length and position before a pair is verified on the full sets.
-
-The sets are built by numpy over whole blocks of text; everything that
-moves between tasks is joined and grouped by Spark.
+Lines are sets of words, and an exact similarity join over the distinct sets
+finds those of which at least 80 % agree; the later line goes.  Words are ordered
+by rarity, so lines that are similar share one of their few rarest ones.  Lines
+with such a word meet in one task, where filters on length, position and a sketch
+of the whole set leave few pairs; those are verified on their full sets.
+
+Hashing and pairing work on arrays within tasks; Spark deals out the work and
+joins, groups and stores what moves between tasks.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from longstat.functions.joins import is_small
+from longstat.functions.joins import broadcast_checked, is_small
 from longstat.llm.common import stored
-from longstat.llm.prefix_join import SIMILAR, close_pairs, may_be_similar, shared_elements, similar_pairs
+from longstat.llm.prefix_join import SIMILAR, similar_pairs
 
-WORDS = 5  # per shingle
-CLASS_BITS = 16  # shingles are counted in 2**16 classes, whose counts order them by rarity
-HASH_BITS = 56  # of a shingle; its rarity lies above them
-BLOCK_BYTES = 1 << 19  # of text that numpy works on at a time; longer texts are a block each
+CLASS_BITS = 18  # words are counted in 2**18 classes, whose counts order them by rarity
+SLICES = 256  # of the counts, summed apart
+HASH_BITS = 56  # of a word; its rarity lies above them
+PIECE_BYTES = 1 << 20  # of a text that are split into words at a time
+BLOCK_WORDS = 1 << 20  # after which lines are handed on
 BROADCAST_LINES = 4_000_000  # line numbers sent to every task, 4 bytes each
 
-LINE_FEED, SPACE = 10, 32
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+BLANK = re.compile(rb"[ \t-\r]")
 MIX = np.uint64(0xD6E8FEB86659FD93)
+PAIRS = "a struct<doc_id: long, line: int>, b struct<doc_id: long, line: int>"
 
 
 class Lines(NamedTuple):
-    """Lines that have words: row of the text, number in it, and shingles from ``starts`` up to the next start."""
+    """Lines that have words: row of the text, number in it, and sorted distinct words from ``starts`` up to the next start."""
 
     rows: np.ndarray
     numbers: np.ndarray
     starts: np.ndarray
-    shingles: np.ndarray
+    words: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.words))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines to remove: doc_id and lines, the sorted numbers (from 0) of a document's lines.
 
-    Lines end at a line feed and words at spaces; case does not count.  Lines
-    are ordered by doc_id, then number.  A line goes if an earlier one has the
-    same shingles or is similar to it, whether or not that one stays.  Lines of
-    fewer than five words are one shingle, so they repeat only as a whole.
+    Lines end at a line feed and words at ASCII white space; case does not
+    count.  Lines are ordered by doc_id, then number.  A line goes if an earlier
+    one has the same set of words or a similar one, whether or not that one stays.
     Blank lines stay.  Rows that repeat a doc_id share their line numbers; rows
     without doc_id or text have no lines.
     """
-    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
+    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     rarity = documents.sparkSession.sparkContext.broadcast(_rarity(texts))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch):
-                lines = _sets(_shingled(block.column("text")), rarity.value)
-                if not len(lines.rows):
-                    continue
-                sizes = np.diff(lines.starts, append=len(lines.shingles))
-                kept = sizes - -(-sizes * SIMILAR // 100) + 1
-                bits = np.left_shift(np.uint64(1), lines.shingles.view(np.uint64) & np.uint64(63))
+            for lines in _line_sets(batch.column(1), rarity.value):
+                sizes = lines.sizes()
+                bits = np.left_shift(np.uint64(1), lines.words.view(np.uint64) & np.uint64(63))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        block.column("doc_id").take(pa.array(lines.rows)),
+                        batch.column(0).take(pa.array(lines.rows)),
                         pa.array(lines.numbers.astype(np.int32)),
                         *(pa.array(key.view(np.int64)) for key in _keys(lines)),
-                        pa.array(sizes),
+                        pa.array(sizes.astype(np.int32)),
                         pa.array(np.bitwise_xor.reduceat(bits, lines.starts).view(np.int64)),
-                        _lists(lines.shingles, lines.starts, kept),
+                        _lists(lines.words, lines.starts, sizes - -(-sizes * SIMILAR // 100) + 1),
                     ],
                     ["doc_id", "line", "key", "key2", "size", "sketch", "prefix"],
                 )
 
     lines = stored(
-        texts.mapInArrow(prefixes, "doc_id long, line int, key long, key2 long, size long, sketch long, prefix array<long>"),
-        "lines",
+        texts.mapInArrow(prefixes, "doc_id long, line int, key long, key2 long, size int, sketch long, prefix array<long>"), "lines"
     )
-    at = F.struct("doc_id", "line")
-    sets = lines.groupBy("key", "key2").agg(F.min(F.struct(at.alias("id"), "size", "prefix")).alias("of")).select("of.*")
-    sketches = lines.select(at.alias("id"), "size", F.array("sketch").alias("sketch"))
-    shared = stored(shared_elements(sets), "shared-shingles")
-
-    # first every line against the hub it shares most with, then those that stay against all earlier ones
-    hub = F.col("hub.id")
-    first = (
-        shared.where((hub != F.col("id")) & may_be_similar(F.col("size"), F.col("pos"), F.col("hub.size"), F.col("hub.pos")))
-        .groupBy("id", hub.alias("hub"))
-        .count()
-        .groupBy("id")
-        .agg(F.max(F.struct("count", "hub")).alias("most"))
-        .select(F.greatest("id", "most.hub").alias("a"), F.least("id", "most.hub").alias("b"))
-    )
-    first = stored(close_pairs(first.distinct(), sketches).distinct(), "candidates")
-    gone = _similar(first, texts, rarity)
-    shared = shared.drop("hub")
-    x, y = shared.join(gone, "id", "left_anti").alias("x"), shared.alias("y")
-    earlier = (
-        (F.col("x.element") == F.col("y.element"))
-        & (F.col("y.id") < F.col("x.id"))
-        & may_be_similar(F.col("x.size"), F.col("x.pos"), F.col("y.size"), F.col("y.pos"))
-    )
-    rest = x.join(y, earlier).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    rest = stored(close_pairs(rest.join(first, ["a", "b"], "left_anti"), sketches).distinct(), "candidates")
-    gone = gone.union(_similar(rest, texts, rarity)).distinct()
+    first = F.min(F.struct("doc_id", "line", "size", "sketch", "prefix")).alias("of")
+    sets = lines.groupBy("key", "key2").agg(first).select("of.*")
+    rows = sets.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"))
 
-    firsts = lines.groupBy("key", "key2").agg(F.min(at).alias("id")).join(gone, "id", "left_anti").select("id.*")
+    # first each line with one that looks similar, then those that are not, with all that do
+    first = stored(rows.repartition("element").mapInArrow(_any_pairs, PAIRS).distinct(), "candidates")
+    gone = _similar(first, texts, rarity)
+    undecided = first.select(F.col("a").alias("id")).distinct().join(gone, "id", "left_anti")
+    undecided = stored(undecided.select("id.*", F.lit(True).alias("undecided")), "undecided-lines")
+    if not undecided.isEmpty():
+        marked = sets.join(broadcast_checked(undecided), ["doc_id", "line"], "left")
+        elements = stored(marked.where("undecided").select(F.explode("prefix").alias("element")).distinct(), "undecided-words")
+        rest = marked.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"), "undecided")
+        rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition("element")
+        rest = stored(rest.mapInArrow(_all_pairs, PAIRS).distinct().join(first, ["a", "b"], "left_anti"), "candidates")
+        gone = gone.union(_similar(rest, texts, rarity)).distinct()
+
+    firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("id")).join(gone, "id", "left_anti").select("id.*")
     return (
         lines.select("doc_id", "line")
         .join(firsts, ["doc_id", "line"], "left_anti")
@@ -142,16 +131,14 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
     def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch):
-                lines, wanted = _shingled(block.column("text")), block.column("wanted")
-                rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-                lines = _sets(_only(lines, rows << 32 | wanted.flatten().to_numpy()), rarity.value)
-                sizes = np.diff(lines.starts, append=len(lines.shingles))
+            wanted = batch.column(2)
+            chosen = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
+            for lines in _line_sets(batch.column(1), rarity.value, chosen):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        block.column("doc_id").take(pa.array(lines.rows)),
+                        batch.column(0).take(pa.array(lines.rows)),
                         pa.array(lines.numbers.astype(np.int32)),
-                        _lists(lines.shingles, lines.starts, sizes),
+                        _lists(lines.words, lines.starts, lines.sizes()),
                     ],
                     ["doc_id", "line", "elements"],
                 )
@@ -159,141 +146,137 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
     wanted = ids.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
     wanted = F.broadcast(wanted) if is_small(ids, BROADCAST_LINES) else wanted
-    sets = texts.join(wanted, "doc_id").mapInArrow(wanted_sets, "doc_id long, line int, elements array<long>")
+    sets = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    sets = sets.mapInArrow(wanted_sets, "doc_id long, line int, elements array<long>")
     sets = stored(sets.select(F.struct("doc_id", "line").alias("id"), "elements"), "line-sets")
     return stored(similar_pairs(pairs, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """How common the shingles of each class are, on a logarithmic scale from 0 to 126."""
+def _any_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row, an earlier line that may be similar, if one with the same word does."""
+    if found := list(batches):
+        rows = pa.Table.from_batches(found)
+        yield _close_pairs(rows, np.ones(len(rows), bool), every=False)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CLASS_BITS, np.int64)
-        for batch in batches:
-            for block in _blocks(batch):
-                counts += np.bincount(_classes(_shingled(block.column("text")).shingles), minlength=1 << CLASS_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << CLASS_BITS)), pa.array(counts)], ["class", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    table = np.zeros(1 << CLASS_BITS, np.int64)
-    for row in counts.collect():
-        table[row["class"]] = min(126, 4 * np.log2(row["n"] + 1))
-    return table
-
-
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about BLOCK_BYTES of text."""
-    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(ends):
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-        yield batch.slice(start, end - start)
-        start = end
 
+def _all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of an undecided line, all earlier lines that may be similar."""
+    if found := list(batches):
+        rows = pa.Table.from_batches(found)
+        yield _close_pairs(rows, rows.column("undecided").is_valid().to_numpy(), every=True)
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of BASE and of its inverse, modulo 2**64."""
-    powers = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(1 << bits, np.uint64(base))
-        steps[0] = 1
-        powers.append(np.multiply.accumulate(steps))
-    return powers[0], powers[1]
 
+def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBatch:
+    """Pairs (a, b) of lines that share a word and pass all filters; a is among ``later``, b is earlier.
 
-@cache
-def _letters() -> np.ndarray:
-    """A number for each byte; white space has none, so it adds nothing to the word before it."""
-    letters = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
-    letters[[LINE_FEED, SPACE]] = 0
-    return letters
+    Rows are sorted by word and size, and each looks at its neighbours on either
+    side until the word changes or the sizes differ too much.
+    """
+    columns = [rows.column(name).to_numpy() for name in ("element", "size", "doc_id", "line", "pos", "sketch")]
+    order = np.lexsort((columns[1], columns[0]))
+    element, size, doc_id, line, pos, sketch = (column[order] for column in columns)
+    size, left = size.astype(np.int64), size - pos  # from the shared word on, the shorter rest bounds what is common
+    open_rows, found = np.flatnonzero(later[order]), [np.zeros((2, 0), np.int64)]
+    for side in (-1, 1):
+        at, distance = open_rows, 0
+        while len(at):
+            distance += side
+            at = at[(at + distance >= 0) & (at + distance < len(element))]
+            to = at + distance
+            near = (element[at] == element[to]) & (np.minimum(size[at], size[to]) * 100 >= np.maximum(size[at], size[to]) * SIMILAR)
+            at, to = at[near], to[near]
+            both = size[at] + size[to]
+            bits = np.bitwise_count(sketch[at] ^ sketch[to])  # each word that only one line has flips one
+            close = (np.minimum(left[at], left[to]) * (100 + SIMILAR) >= both * SIMILAR) & (bits * (100 + SIMILAR) <= both * (100 - SIMILAR))
+            close &= (doc_id[to] < doc_id[at]) | ((doc_id[to] == doc_id[at]) & (line[to] < line[at]))
+            found.append(np.stack([at[close], to[close]]))
+            at = at if every else at[~close]
+        open_rows = open_rows if every else np.setdiff1d(open_rows, np.concatenate(found, 1)[0])
+    ids = [pa.StructArray.from_arrays([pa.array(doc_id[i]), pa.array(line[i])], ["doc_id", "line"]) for i in np.concatenate(found, 1)]
+    return pa.RecordBatch.from_arrays(ids, ["a", "b"])
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * MIX
-    return values ^ (values >> np.uint64(29))
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """How common the words of each class are, on a logarithmic scale from 0 to 126."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CLASS_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                for _, words in _words(text.as_py()):
+                    np.add.at(counts, _classes(words), 1)
+        parts = [part.astype("<i8").tobytes() for part in np.split(counts, SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py(), "<i8") for part in table.column("counts"))
+        scaled = np.minimum(126, 4 * np.log2(total + 1)).astype(np.uint8)
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "scaled": pa.array([scaled.tobytes()], pa.binary())})
+
+    slices = texts.select("text").mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, scaled binary")
+    table = b"".join(row["scaled"] for row in slices.orderBy("slice").collect())
+    return np.frombuffer(table or bytes(1 << CLASS_BITS), np.uint8).astype(np.int64)
+
+
+def _classes(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+
+
+def _words(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text's words as hashes, each with the number of its line, a piece of the text at a time."""
+    data = text.lower().encode("utf-8", "replace")
+    start = number = 0
+    while start < len(data):
+        blank = BLANK.search(data, start + PIECE_BYTES)
+        end = blank.start() if blank else len(data)
+        lines = [line.split() for line in data[start:end].split(b"\n")]
+        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, sizes.sum())
+        yield np.repeat(np.arange(number, number + len(lines)), sizes), words
+        number += len(lines) - 1  # the next piece goes on with the last line
+        start = end
 
-def _shingled(texts: pa.Array) -> Lines:
-    """The lines of the texts with a hash for every run of five words, or for all of fewer."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    feeds = np.flatnonzero(data == LINE_FEED)
-    upto = np.searchsorted(feeds, offsets)
-    n_lines = np.diff(upto) + 1
-    rows = np.repeat(np.arange(len(texts)), n_lines)
-    numbers = np.arange(len(rows)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
-    line_starts = np.sort(np.concatenate([offsets[:-1], feeds + 1]))
-
-    blank = (data == SPACE) | (data == LINE_FEED)
-    begins = ~blank
-    begins[1:] &= blank[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edges] = ~blank[edges]
-    begins = np.flatnonzero(begins)
-    if not len(begins):
-        none = np.zeros(0, np.int64)
-        return Lines(none, none, none, none.view(np.uint64))
-    powers, inverses = _powers(max(19, len(data).bit_length()))
-    words = _mixed(np.add.reduceat(_letters()[data] * powers[: len(data)], begins) * inverses[begins])
-
-    firsts = np.searchsorted(begins, line_starts)
-    n_words = np.diff(firsts, append=len(begins))
-    used = n_words > 0
-    rows, numbers, firsts, n_words = rows[used], numbers[used], firsts[used], n_words[used]
-    hashes = np.zeros(len(words), np.uint64)
-    n = max(0, len(words) - WORDS + 1)
-    for i in range(WORDS):
-        hashes[:n] = _mixed(hashes[:n] ^ words[i : i + n]) if n else hashes[:n]
-    for length in range(1, WORDS):
-        at = firsts[n_words == length]
-        short = np.full(len(at), np.uint64(length))
-        for i in range(length):
-            short = _mixed(short ^ words[at + i])
-        hashes[at] = short
-    sizes = np.maximum(n_words - WORDS + 1, 1)
-    starts = np.cumsum(sizes) - sizes
-    return Lines(rows, numbers, starts, hashes[np.repeat(firsts - starts, sizes) + np.arange(sizes.sum())])
-
-
-def _only(lines: Lines, wanted: np.ndarray) -> Lines:
-    """The lines whose row (upper half) and number are among ``wanted``."""
-    chosen = np.isin(lines.rows << 32 | lines.numbers, wanted)
-    sizes = np.diff(lines.starts, append=len(lines.shingles))
-    shingles, sizes = lines.shingles[np.repeat(chosen, sizes)], sizes[chosen]
-    return Lines(lines.rows[chosen], lines.numbers[chosen], np.cumsum(sizes) - sizes, shingles)
-
-
-def _classes(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-
-
-def _sets(lines: Lines, rarity: np.ndarray) -> Lines:
-    """The lines with distinct shingles, as numbers that order them by rarity, ties by hash."""
-    if not len(lines.rows):
-        return lines
-    numbers = rarity[_classes(lines.shingles)] << HASH_BITS | (lines.shingles & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
-    for start, end in zip(lines.starts.tolist(), [*lines.starts[1:].tolist(), len(numbers)], strict=True):
+
+def _line_sets(texts: pa.Array, rarity: np.ndarray, chosen: np.ndarray | None = None) -> Iterator[Lines]:
+    """The lines that have words, or those ``chosen`` by row (upper half) and number, in blocks of whole texts."""
+    at, words, n = [], [], 0
+    for row, text in enumerate(texts):
+        for numbers, found in _words(text.as_py()):
+            place = row << 32 | numbers
+            if chosen is not None:
+                wanted = np.isin(place, chosen)
+                place, found = place[wanted], found[wanted]
+            at.append(place)
+            words.append(found)
+            n += len(found)
+        if n > BLOCK_WORDS or (n and row == len(texts) - 1):
+            yield _sets(np.concatenate(at), np.concatenate(words), rarity)
+            at, words, n = [], [], 0
+
+
+def _sets(at: np.ndarray, words: np.ndarray, rarity: np.ndarray) -> Lines:
+    """Lines of distinct words, as numbers that order them by rarity, ties by hash."""
+    numbers = rarity[_classes(words)] << HASH_BITS | (words & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(numbers)], strict=True):
         numbers[start:end].sort()
-    new = np.ones(len(numbers), bool)
-    new[1:] = numbers[1:] != numbers[:-1]
-    new[lines.starts] = True
-    sizes = np.add.reduceat(new.astype(np.int64), lines.starts)
-    return Lines(lines.rows, lines.numbers, np.cumsum(sizes) - sizes, numbers[new])
+    new = np.diff(numbers, prepend=-1) != 0
+    new[starts] = True
+    sizes = np.add.reduceat(new.astype(np.int64), starts)
+    return Lines(at[starts] >> 32, at[starts] & 0xFFFFFFFF, np.cumsum(sizes) - sizes, numbers[new])
 
 
 def _keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     """Two hashes of each line's set, the same for the same set."""
-    once = _mixed(lines.shingles.view(np.uint64))
+    once = _mixed(lines.words.view(np.uint64))
     return np.add.reduceat(once, lines.starts), np.add.reduceat(_mixed(once + MIX), lines.starts)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * MIX
+    return values ^ (values >> np.uint64(29))
+
+
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """For each start, a list of the first ``sizes`` values from there."""
     ends = np.cumsum(sizes)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
+import xxhash
+
+from longstat.llm import line_dedup
 from longstat.llm.components import connected_components
 from longstat.llm.line_dedup import repeated_lines, without_repeated_lines
 from longstat.llm.ngram_join import near_duplicates, one_per_group
@@ -62,7 +66,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_later_similar_lines_go(spark):
     rows = [(i, None if t is None else t.replace(" ", "\n", i % 3)) for i, t in variants(17) + crowd(18)]
-    sets = {(i, n): shingles([w for w in line.lower().split(" ") if w]) for i, t in rows if t for n, line in enumerate(t.split("\n"))}
+    sets = {(i, n): frozenset(line.lower().encode().split()) for i, t in rows if t for n, line in enumerate(t.split("\n"))}
     gone: dict[int, list[int]] = {}
     for (i, n), s in sorted(sets.items()):
         if any(similar(s, other) for at, other in sets.items() if at < (i, n)):
@@ -80,6 +84,23 @@ def test_later_similar_lines_go(spark):
     assert without_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_edited_lines_and_other_white_space(spark):
+    line = words(random.Random(19), 60)
+    line = list(dict.fromkeys(line))[:20]
+    texts = ["\n".join(["first", " ".join(line)]), " ".join([*line[:9], "replaced", *line[10:]]), "\t".join(line) + "\r\nnew here", "First\r\n\r\nlast"]
+    found = without_repeated_lines(documents(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 2: "new here", 3: "\r\nlast"}
+
+
+@pytest.mark.parametrize("piece", [1, 10, 1000])
+def test_long_texts_are_split_in_pieces(monkeypatch, piece):
+    rng = random.Random(piece)
+    text = "".join(w + rng.choice([" ", "\n", "\r\n", "\t ", "\n\n"]) for w in words(rng, 500))
+    monkeypatch.setattr(line_dedup, "PIECE_BYTES", piece)
+    found = [(n, w) for numbers, hashes in line_dedup._words(text) for n, w in zip(numbers.tolist(), hashes.tolist(), strict=True)]
+    assert found == [(n, xxhash.xxh3_64_intdigest(w)) for n, line in enumerate(text.encode().split(b"\n")) for w in line.split()]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (300, 301)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
