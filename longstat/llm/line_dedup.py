@@ -36,7 +36,7 @@ BROADCAST_LINES = 4_000_000  # line numbers sent to every task, 4 bytes each
 
 BLANK = re.compile(rb"[ \t-\r]")
 MIX = np.uint64(0xD6E8FEB86659FD93)
-PAIRS = "a struct<doc_id: long, line: int>, b struct<doc_id: long, line: int>"
+PAIRS = "a struct<doc_id: long, line: int>, b struct<doc_id: long, line: int>, bits int"
 
 
 class Lines(NamedTuple):
@@ -88,7 +88,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rows = sets.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"))
 
     # first each line with one that looks similar, then those that are not, with all that do
-    first = stored(rows.repartition("element").mapInArrow(_any_pairs, PAIRS).distinct(), "candidates")
+    first = rows.repartition("element").mapInArrow(_any_pairs, PAIRS).groupBy("a").agg(F.min(F.struct("bits", "b")).alias("closest"))
+    first = stored(first.select("a", "closest.b"), "candidates")
     gone = _similar(first, texts, rarity)
     undecided = first.select(F.col("a").alias("id")).distinct().join(gone, "id", "left_anti")
     undecided = stored(undecided.select("id.*", F.lit(True).alias("undecided")), "undecided-lines")
@@ -97,7 +98,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         elements = stored(marked.where("undecided").select(F.explode("prefix").alias("element")).distinct(), "undecided-words")
         rest = marked.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"), "undecided")
         rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition("element")
-        rest = stored(rest.mapInArrow(_all_pairs, PAIRS).distinct().join(first, ["a", "b"], "left_anti"), "candidates")
+        rest = stored(rest.mapInArrow(_all_pairs, PAIRS).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "candidates")
         gone = gone.union(_similar(rest, texts, rarity)).distinct()
 
     firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("id")).join(gone, "id", "left_anti").select("id.*")
@@ -131,9 +132,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
     def wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column(2)
-            chosen = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
-            for lines in _line_sets(batch.column(1), rarity.value, chosen):
+            for lines in _line_sets(batch.column(1), rarity.value, batch.column(2)):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(lines.rows)),
@@ -167,16 +166,16 @@ def _all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBatch:
-    """Pairs (a, b) of lines that share a word and pass all filters; a is among ``later``, b is earlier.
+    """Pairs (a, b) of lines that share a word and pass all filters, with the bits in which their sketches differ.
 
-    Rows are sorted by word and size, and each looks at its neighbours on either
+    a is among ``later``, b is earlier.  Rows are sorted by word and size, and each looks at its neighbours on either
     side until the word changes or the sizes differ too much.
     """
     columns = [rows.column(name).to_numpy() for name in ("element", "size", "doc_id", "line", "pos", "sketch")]
     order = np.lexsort((columns[1], columns[0]))
     element, size, doc_id, line, pos, sketch = (column[order] for column in columns)
     size, left = size.astype(np.int64), size - pos  # from the shared word on, the shorter rest bounds what is common
-    open_rows, found = np.flatnonzero(later[order]), [np.zeros((2, 0), np.int64)]
+    open_rows, found = np.flatnonzero(later[order]), [np.zeros((3, 0), np.int64)]
     for side in (-1, 1):
         at, distance = open_rows, 0
         while len(at):
@@ -186,14 +185,15 @@ def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBat
             near = (element[at] == element[to]) & (np.minimum(size[at], size[to]) * 100 >= np.maximum(size[at], size[to]) * SIMILAR)
             at, to = at[near], to[near]
             both = size[at] + size[to]
-            bits = np.bitwise_count(sketch[at] ^ sketch[to])  # each word that only one line has flips one
+            bits = np.bitwise_count((sketch[at] ^ sketch[to]).view(np.uint64)).astype(np.int64)  # each word that only one line has flips one
             close = (np.minimum(left[at], left[to]) * (100 + SIMILAR) >= both * SIMILAR) & (bits * (100 + SIMILAR) <= both * (100 - SIMILAR))
             close &= (doc_id[to] < doc_id[at]) | ((doc_id[to] == doc_id[at]) & (line[to] < line[at]))
-            found.append(np.stack([at[close], to[close]]))
+            found.append(np.stack([at[close], to[close], bits[close]]))
             at = at if every else at[~close]
         open_rows = open_rows if every else np.setdiff1d(open_rows, np.concatenate(found, 1)[0])
-    ids = [pa.StructArray.from_arrays([pa.array(doc_id[i]), pa.array(line[i])], ["doc_id", "line"]) for i in np.concatenate(found, 1)]
-    return pa.RecordBatch.from_arrays(ids, ["a", "b"])
+    *pair, bits = np.concatenate(found, 1)
+    ids = [pa.StructArray.from_arrays([pa.array(doc_id[i]), pa.array(line[i])], ["doc_id", "line"]) for i in pair]
+    return pa.RecordBatch.from_arrays([*ids, pa.array(bits.astype(np.int32))], ["a", "b", "bits"])
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:
@@ -237,16 +237,15 @@ def _words(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start = end
 
 
-def _line_sets(texts: pa.Array, rarity: np.ndarray, chosen: np.ndarray | None = None) -> Iterator[Lines]:
-    """The lines that have words, or those ``chosen`` by row (upper half) and number, in blocks of whole texts."""
+def _line_sets(texts: pa.Array, rarity: np.ndarray, chosen: pa.ListArray | None = None) -> Iterator[Lines]:
+    """The lines that have words, or of each text those with the ``chosen`` numbers, in blocks of whole texts."""
     at, words, n = [], [], 0
     for row, text in enumerate(texts):
         for numbers, found in _words(text.as_py()):
-            place = row << 32 | numbers
             if chosen is not None:
-                wanted = np.isin(place, chosen)
-                place, found = place[wanted], found[wanted]
-            at.append(place)
+                wanted = np.isin(numbers, chosen[row].values.to_numpy())
+                numbers, found = numbers[wanted], found[wanted]
+            at.append(row << 32 | numbers)
             words.append(found)
             n += len(found)
         if n > BLOCK_WORDS or (n and row == len(texts) - 1):

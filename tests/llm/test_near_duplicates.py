@@ -92,6 +92,16 @@ def test_edited_lines_and_other_white_space(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 2: "new here", 3: "\r\nlast"}
 
 
+def test_pairs_of_similar_lines_pass_the_filters(spark):
+    rng = random.Random(20)
+    texts = [edited(rng, " ".join(words(rng, n)), 0) for n in (9, 12, 30, 200) for _ in range(25)]
+    texts += [edited(rng, text, rng.choice([1, 1, len(text.split()) // 10])) for text in texts * 3]
+    sets = [frozenset(text.encode().split()) for text in texts]
+    gone = {i for i, s in enumerate(sets) if any(similar(s, other) for other in sets[:i])}
+    found = repeated_lines(documents(spark, [(0, "\n".join(texts))])).collect()
+    assert len(gone) > 200 and set(found[0]["lines"]) == gone
+
+
 @pytest.mark.parametrize("piece", [1, 10, 1000])
 def test_long_texts_are_split_in_pieces(monkeypatch, piece):
     rng = random.Random(piece)
