@@ -60,8 +60,11 @@ class CrossParser:
         weights = [np.log2(max(len(text), len(counts)) + 2) for text in joined.values()]
         return cls(list(joined), codes, width, steps, weights)
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """The nearest language and a score: half for a tie with the second, towards 1 with the distance."""
+    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
+        """The nearest language and a score: half for a tie with the second, towards 1 with the distance.
+
+        A text without letters is ``und``.  If no language was learned, others have None.
+        """
         letters = [_letters((text or "").lower(), self.codes) for text in texts]
         lanes = np.array([-(-len(x) // STRIDE) for x in letters], np.int64)
         first = np.concatenate([[0], np.cumsum(lanes)])
@@ -78,6 +81,9 @@ class CrossParser:
             if not x.any():
                 found.append((UNDETERMINED, 0.0))
                 continue
+            if not self.languages:
+                found.append((None, 0.0))
+                continue
             best, second = (*np.sort(cost)[:2], np.inf)[:2]
             score = 1.0 if np.isinf(second) else float(second / (best + second))
             found.append((self.languages[int(cost.argmin())], score))
@@ -145,13 +151,13 @@ def learn_languages(labelled: DataFrame) -> CrossParser:
     Takes a passage of ``SAMPLE_CHARS`` characters from about
     ``SAMPLE_DOCUMENTS`` distinct texts per language, or from all if it has
     fewer, chosen and placed by a hash of the text.  Rows without a letter or
-    lang are left out.
+    lang are left out; if none is left, the parser knows no language.
     """
     rows = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
     distinct = F.count_distinct(F.xxhash64("text")).alias("n")
     sizes = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(distinct).collect()}
     if not sizes:
-        raise ValueError("no labelled document to learn a language from")
+        return CrossParser.learn({})
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCUMENTS / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
@@ -168,7 +174,8 @@ def learn_languages(labelled: DataFrame) -> CrossParser:
 def identify_language(documents: DataFrame, parser: CrossParser) -> DataFrame:
     """Add lang_pred and score (0 to 1) to every row, judged by its whole text.
 
-    A text that is NULL or has no letter is ``und`` with score 0.  All other
+    A text that is NULL or has no letter is ``und`` with score 0; any other is NULL
+    with score 0 if the parser knows no language.  All other
     columns are passed through; columns of these two names are replaced.
     """
     added = {"lang_pred": "string", "score": "double"}
@@ -178,7 +185,7 @@ def identify_language(documents: DataFrame, parser: CrossParser) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = shared.value
         for batch in batches:
-            found: list[tuple[str, float]] = []
+            found: list[tuple[str | None, float]] = []
             texts, letters = [], 0
             for value in batch.column("text"):
                 texts.append(value.as_py())

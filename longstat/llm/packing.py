@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from longstat.llm.common import stored
 
@@ -48,7 +49,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(_ids(encoding, content, text.as_py() or ""), end_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
@@ -165,6 +166,18 @@ class _Places:
         return self.sequence[at] + nth, self.offset[at] + within * length
 
 
+def _ids(encoding: tiktoken.Encoding, content: str, text: str) -> np.ndarray | list[int]:
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern gives up at about a million blanks in a row
+        return _tokenizer(content).encode(text, add_special_tokens=False).ids
+
+
+@cache
+def _tokenizer(content: str) -> Tokenizer:
+    return Tokenizer.from_str(content)
+
+
 @cache
 def _encoding(content: str) -> tiktoken.Encoding:
     """The tokenizer of a JSON file, run by the faster of the two libraries that read its vocabulary.

@@ -10,6 +10,7 @@ their alphabet can carry.  The lines of a wrapped key share their context.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -86,6 +87,7 @@ class NoveltyTest:
         A sensitive word near one line of a wrapped key counts for all its lines.
         """
         found = []
+        known = _merged(known)
         for lines in _wrapped(text):
             if not any(SENSITIVE.search(text, max(0, s - CONTEXT), s) or SENSITIVE.search(text, e, e + CONTEXT) for s, e in lines):
                 continue
@@ -111,8 +113,20 @@ class NoveltyTest:
         return len(self.compressor.compress(data))
 
 
-def _touched(start: int, end: int, known: list[Span]) -> bool:
-    return any(start < k_end and k_start < end for _, k_start, k_end in known)
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that spans, sorted by start, cover, without overlaps."""
+    merged: list[tuple[int, int]] = []
+    for _, start, end in spans:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _touched(start: int, end: int, merged: list[tuple[int, int]]) -> bool:
+    before = bisect_left(merged, (end,)) - 1  # the last that starts before the end
+    return before >= 0 and merged[before][1] > start
 
 
 def _wrapped(text: str) -> list[list[tuple[int, int]]]:

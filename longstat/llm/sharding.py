@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from longstat.functions.joins import broadcast_checked
+from longstat.functions.ordering import with_position
 from longstat.llm.common import stored, text_or_empty
 
 PLACE_BITS, TIE_BITS, STEP_BITS = 20, 40, 12  # of a coordinate: place on the dimension, tie-break; refined at a time
@@ -43,20 +45,22 @@ def kd_tree_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...
     gaps.  A NULL text counts as empty; NULL metadata lies before all values.
     """
     text = text_or_empty()
-    places = [_place(documents, name).alias(f"place{i}") for i, name in enumerate(dimensions)]
     size = F.octet_length(text).cast("long") + 1
+    names = [f"place{i}" for i in range(len(dimensions) + 1)]
     points = stored(
         documents.select(
             "doc_id",
             size.alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
             F.xxhash64(text, size).alias("text_key"),
-            *places,
-            F.log2(size).alias(f"place{len(places)}"),
+            *(F.col(dimension).alias(name) for name, dimension in zip(names, dimensions, strict=False)),
+            F.log2(size).alias(names[-1]),
         ),
         "shard-points",
     )
-    names = [f"place{i}" for i in range(len(dimensions) + 1)]
+    for name in names[:-1]:
+        points = _placed(points, name)
+    points = stored(points, "shard-points")
     total = points.agg(F.sum("size")).first()[0] or 0
     groups = points.groupBy("text_key").agg(F.sum("size").alias("bytes"))
     large = groups.where(F.col("bytes") > total / shards * LARGE).orderBy(F.desc("bytes"), "text_key").collect()
@@ -77,12 +81,15 @@ def kd_tree_shards(documents: DataFrame, shards: int, dimensions: tuple[str, ...
     return _with_slots(points.join(placed, "unit").select(*kept).union(whole.select(*kept)))
 
 
-def _place(documents: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order; text counts by its first six bytes."""
-    if dict(documents.dtypes)[name] == "string":
-        digits = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
+def _placed(points: DataFrame, name: str) -> DataFrame:
+    """Turn a column into numbers that keep its order: text into its rank among the distinct values; NULL is -1."""
+    if dict(points.dtypes)[name] != "string":
+        return points.withColumn(name, F.coalesce(F.col(name).cast("double"), F.lit(-1.0)))
+    values = points.select(F.col(name).alias("value")).where("value IS NOT NULL").distinct()
+    values = stored(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "shard-places")
+    ranks = with_position(values, ["part", "value"], bucket=["part"], name="rank").select("value", "rank")
+    ranked = points.join(broadcast_checked(ranks), F.col(name) == F.col("value"), "left")
+    return ranked.withColumn(name, F.coalesce(F.col("rank").cast("double"), F.lit(-1.0))).drop("value", "rank")
 
 
 def _split(units: DataFrame, names: list[str], room: list[float]) -> DataFrame:

@@ -58,6 +58,18 @@ def test_groups_that_fit_into_a_shard_stay_whole(spark):
     assert max(totals) <= 1.05 * sum(totals) / 5
 
 
+def test_sources_stay_together_whatever_their_names(spark):
+    rows = [(i, f"text {i:04}", f"https://example.org/{i % 8}", "en") for i in range(1600)]
+    rows.append((1600, "text none", None, "en"))
+    found = kd_tree_shards(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 4).collect()
+    sources = defaultdict(set)
+    for row in found:
+        sources[row["shard"]].add(rows[row["doc_id"]][2])
+    # the tree cuts at medians: near the borders between sources, so a shard holds its two and bits of its neighbours'
+    assert all(len(held) <= 4 for held in sources.values())
+    assert sorted(s for held in sources.values() for s in held if s and "/0" in s) == ["https://example.org/0"]
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [*variants(4), (5, "repeated id"), (None, "no id"), (None, None)]
     check(kd_tree_shards(documents(spark, rows), 4).collect(), rows, 4)

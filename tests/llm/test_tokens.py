@@ -47,7 +47,7 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
 
 def test_packed_pieces_hold_all_tokens(spark):
     capacity = 128
-    rows = [*variants(6), (5, "repeated id"), (None, "no id")]
+    rows = [*variants(6), (5, "repeated id"), (None, "no id"), (6000, "a" + " " * 1_100_000 + "b")]
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
     expected = Counter()
     for doc_id, text in rows:
