@@ -23,9 +23,14 @@ from longstat.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that have a language; it fills in where the label is missing."""
-    found = identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Keep documents that have a language; it fills in where the label is missing.
+
+    If no document is labelled, all that have a letter stay.
+    """
+    aside = {name: f"given {name}" for name in docs.columns if name.lower() in ("lang_pred", "score")}
+    found = identify_language(docs.withColumnsRenamed(aside), learn_languages(docs))
+    kept = found.where(~F.col("lang_pred").eqNullSafe(UNDETERMINED)).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return kept.select(*(F.col(f"`{aside.get(name, name)}`").alias(name) for name in docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
