@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from longstat.functions.joins import broadcast_checked, is_small
 from longstat.llm.common import stored
-from longstat.llm.prefix_join import SIMILAR, similar_pairs
+from longstat.llm.prefix_join import SIMILAR, close_pairs, similar_pairs
 
 CLASS_BITS = 18  # words are counted in 2**18 classes, whose counts order them by rarity
 SLICES = 256  # of the counts, summed apart
 HASH_BITS = 56  # of a word; its rarity lies above them
+SKETCH_BITS = 512  # that stand for a line in the last filter before full sets are moved
 PIECE_BYTES = 1 << 20  # of a text that are split into words at a time
 BLOCK_WORDS = 1 << 20  # after which lines are handed on
 BROADCAST_LINES = 4_000_000  # line numbers sent to every task, 4 bytes each
@@ -83,15 +84,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(
         texts.mapInArrow(prefixes, "doc_id long, line int, key long, key2 long, size int, sketch long, prefix array<long>"), "lines"
     )
-    first = F.min(F.struct("doc_id", "line", "size", "sketch", "prefix")).alias("of")
-    sets = lines.groupBy("key", "key2").agg(first).select("of.*")
+    # lines with equal sets: all but the first go, and only the first is compared with others
+    repeated = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    repeated = stored(repeated.where("n > 1").select("key", "key2", "first"), "repeated-sets")
+    copies = lines.join(broadcast_checked(repeated), ["key", "key2"]).where(F.struct("doc_id", "line") != F.col("first"))
+    copies = stored(copies.select("doc_id", "line"), "copied-lines")
+    sets = lines.drop("key", "key2").join(broadcast_checked(copies), ["doc_id", "line"], "left_anti")
     rows = sets.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"))
 
-    # first each line with one that looks similar, then those that are not, with all that do
+    # then each line with one that looks similar, and those that are not, with all that do
     first = rows.repartition("element").mapInArrow(_any_pairs, PAIRS).groupBy("a").agg(F.min(F.struct("bits", "b")).alias("closest"))
     first = stored(first.select("a", "closest.b"), "candidates")
     gone = _similar(first, texts, rarity)
-    undecided = first.select(F.col("a").alias("id")).distinct().join(gone, "id", "left_anti")
+    undecided = first.select(F.col("a").alias("id")).join(gone, "id", "left_anti")
     undecided = stored(undecided.select("id.*", F.lit(True).alias("undecided")), "undecided-lines")
     if not undecided.isEmpty():
         marked = sets.join(broadcast_checked(undecided), ["doc_id", "line"], "left")
@@ -99,15 +104,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         rest = marked.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"), "undecided")
         rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition("element")
         rest = stored(rest.mapInArrow(_all_pairs, PAIRS).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "candidates")
-        gone = gone.union(_similar(rest, texts, rarity)).distinct()
-
-    firsts = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("id")).join(gone, "id", "left_anti").select("id.*")
-    return (
-        lines.select("doc_id", "line")
-        .join(firsts, ["doc_id", "line"], "left_anti")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    )
+        gone = gone.union(_similar(rest, texts, rarity))
+    return copies.union(gone.select("id.*")).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -138,17 +136,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
                         batch.column(0).take(pa.array(lines.rows)),
                         pa.array(lines.numbers.astype(np.int32)),
                         _lists(lines.words, lines.starts, lines.sizes()),
+                        _sketches(lines),
                     ],
-                    ["doc_id", "line", "elements"],
+                    ["doc_id", "line", "elements", "sketch"],
                 )
 
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id.*"), "line-ids")
     wanted = ids.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
     wanted = F.broadcast(wanted) if is_small(ids, BROADCAST_LINES) else wanted
     sets = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-    sets = sets.mapInArrow(wanted_sets, "doc_id long, line int, elements array<long>")
-    sets = stored(sets.select(F.struct("doc_id", "line").alias("id"), "elements"), "line-sets")
-    return stored(similar_pairs(pairs, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")
+    sets = sets.mapInArrow(wanted_sets, "doc_id long, line int, elements array<long>, sketch array<long>")
+    sets = stored(sets.select(F.struct("doc_id", "line").alias("id"), "elements", "sketch"), "line-sets")
+    close = close_pairs(pairs, sets.select("id", F.size("elements").alias("size"), "sketch"))
+    return stored(similar_pairs(close, sets).select(F.col("a").alias("id")).distinct(), "similar-lines")
 
 
 def _any_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,6 +276,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _sketches(lines: Lines) -> pa.ListArray:
+    """For each line, bits that say whether an odd number of its words falls on each; long lines need more than 64."""
+    line = np.repeat(np.arange(len(lines.starts)), lines.sizes())
+    bits = np.zeros((len(lines.starts), SKETCH_BITS), np.uint8)
+    np.bitwise_xor.at(bits, (line, lines.words & (SKETCH_BITS - 1)), 1)
+    packed = np.packbits(bits, 1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(packed) + 1, dtype=np.int32) * packed.shape[1], pa.array(packed.ravel()))
+
+
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """For each start, a list of the first ``sizes`` values from there."""
     ends = np.cumsum(sizes)
