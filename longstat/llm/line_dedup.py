@@ -30,6 +30,7 @@ from longstat.llm.prefix_join import SIMILAR, close_pairs, similar_pairs
 CLASS_BITS = 18  # words are counted in 2**18 classes, whose counts order them by rarity
 SLICES = 256  # of the counts, summed apart
 HASH_BITS = 56  # of a word; its rarity lies above them
+SKETCH, SHORT = ("sketch", "sketch1", "sketch2", "sketch3"), 60  # lines of more words need more than 64 bits to differ
 SKETCH_BITS = 512  # that stand for a line in the last filter before full sets are moved
 PIECE_BYTES = 1 << 20  # of a text that are split into words at a time
 BLOCK_WORDS = 1 << 20  # after which lines are handed on
@@ -68,21 +69,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for lines in _line_sets(batch.column(1), rarity.value):
                 sizes = lines.sizes()
-                bits = np.left_shift(np.uint64(1), lines.words.view(np.uint64) & np.uint64(63))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(lines.rows)),
                         pa.array(lines.numbers.astype(np.int32)),
                         *(pa.array(key.view(np.int64)) for key in _keys(lines)),
                         pa.array(sizes.astype(np.int32)),
-                        pa.array(np.bitwise_xor.reduceat(bits, lines.starts).view(np.int64)),
+                        *(pa.array(part.view(np.int64)) for part in _short_sketches(lines, sizes)),
                         _lists(lines.words, lines.starts, sizes - -(-sizes * SIMILAR // 100) + 1),
                     ],
-                    ["doc_id", "line", "key", "key2", "size", "sketch", "prefix"],
+                    ["doc_id", "line", "key", "key2", "size", *SKETCH, "prefix"],
                 )
 
     lines = stored(
-        texts.mapInArrow(prefixes, "doc_id long, line int, key long, key2 long, size int, sketch long, prefix array<long>"), "lines"
+        texts.mapInArrow(prefixes, f"doc_id long, line int, key long, key2 long, size int, {' long, '.join(SKETCH)} long, prefix array<long>"),
+        "lines",
     )
     # lines with equal sets: all but the first go, and only the first is compared with others
     repeated = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
@@ -90,18 +91,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     copies = lines.join(broadcast_checked(repeated), ["key", "key2"]).where(F.struct("doc_id", "line") != F.col("first"))
     copies = stored(copies.select("doc_id", "line"), "copied-lines")
     sets = lines.drop("key", "key2").join(broadcast_checked(copies), ["doc_id", "line"], "left_anti")
-    rows = sets.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"))
+    rows = sets.select("doc_id", "line", "size", *SKETCH, F.posexplode("prefix").alias("pos", "element"))
 
-    # then each line with one that looks similar, and those that are not, with all that do
-    first = rows.repartition("element").mapInArrow(_any_pairs, PAIRS).groupBy("a").agg(F.min(F.struct("bits", "b")).alias("closest"))
-    first = stored(first.select("a", "closest.b"), "candidates")
+    # then each line with the two that look most similar, and if they are not, with all that do
+    first = rows.repartition("element").mapInArrow(_any_pairs, PAIRS).groupBy("a")
+    first = first.agg(F.slice(F.sort_array(F.collect_set(F.struct("bits", "b"))), 1, 2).alias("closest"))
+    first = stored(first.select("a", F.explode("closest.b").alias("b")), "candidates")
     gone = _similar(first, texts, rarity)
-    undecided = first.select(F.col("a").alias("id")).join(gone, "id", "left_anti")
+    undecided = first.select(F.col("a").alias("id")).distinct().join(gone, "id", "left_anti")
     undecided = stored(undecided.select("id.*", F.lit(True).alias("undecided")), "undecided-lines")
     if not undecided.isEmpty():
         marked = sets.join(broadcast_checked(undecided), ["doc_id", "line"], "left")
         elements = stored(marked.where("undecided").select(F.explode("prefix").alias("element")).distinct(), "undecided-words")
-        rest = marked.select("doc_id", "line", "size", "sketch", F.posexplode("prefix").alias("pos", "element"), "undecided")
+        rest = marked.select("doc_id", "line", "size", *SKETCH, F.posexplode("prefix").alias("pos", "element"), "undecided")
         rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition("element")
         rest = stored(rest.mapInArrow(_all_pairs, PAIRS).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "candidates")
         gone = gone.union(_similar(rest, texts, rarity))
@@ -171,9 +173,11 @@ def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBat
     a is among ``later``, b is earlier.  Rows are sorted by word and size, and each looks at its neighbours on either
     side until the word changes or the sizes differ too much.
     """
-    columns = [rows.column(name).to_numpy() for name in ("element", "size", "doc_id", "line", "pos", "sketch")]
+    columns = [rows.column(name).to_numpy() for name in ("element", "size", "doc_id", "line", "pos", *SKETCH)]
     order = np.lexsort((columns[1], columns[0]))
-    element, size, doc_id, line, pos, sketch = (column[order] for column in columns)
+    element, size, doc_id, line, pos, *sketch = (column[order] for column in columns)
+    sketch = np.stack(sketch).view(np.uint64)
+    folded = np.bitwise_xor.reduce(sketch, 0)
     size, left = size.astype(np.int64), size - pos  # from the shared word on, the shorter rest bounds what is common
     open_rows, found = np.flatnonzero(later[order]), [np.zeros((3, 0), np.int64)]
     for side in (-1, 1):
@@ -185,7 +189,9 @@ def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBat
             near = (element[at] == element[to]) & (np.minimum(size[at], size[to]) * 100 >= np.maximum(size[at], size[to]) * SIMILAR)
             at, to = at[near], to[near]
             both = size[at] + size[to]
-            bits = np.bitwise_count((sketch[at] ^ sketch[to]).view(np.uint64)).astype(np.int64)  # each word that only one line has flips one
+            bits = np.bitwise_count(folded[at] ^ folded[to]).astype(np.int64)  # each word that only one line has flips one
+            long = np.flatnonzero(np.minimum(size[at], size[to]) > SHORT)
+            bits[long] = np.bitwise_count(sketch[:, at[long]] ^ sketch[:, to[long]]).sum(0, np.int64)
             close = (np.minimum(left[at], left[to]) * (100 + SIMILAR) >= both * SIMILAR) & (bits * (100 + SIMILAR) <= both * (100 - SIMILAR))
             close &= (doc_id[to] < doc_id[at]) | ((doc_id[to] == doc_id[at]) & (line[to] < line[at]))
             found.append(np.stack([at[close], to[close], bits[close]]))
@@ -276,6 +282,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _short_sketches(lines: Lines, sizes: np.ndarray) -> np.ndarray:
+    """Four times 64 bits for each line, as in ``_sketches``; those of short lines are folded into the first."""
+    bits = np.left_shift(np.uint64(1), lines.words.view(np.uint64) & np.uint64(63))
+    part = np.where(np.repeat(sizes, sizes) > SHORT, lines.words >> 6 & 3, 0)
+    return np.stack([np.bitwise_xor.reduceat(np.where(part == i, bits, np.uint64(0)), lines.starts) for i in range(len(SKETCH))])
+
+
 def _sketches(lines: Lines) -> pa.ListArray:
     """For each line, bits that say whether an odd number of its words falls on each; long lines need more than 64."""
     line = np.repeat(np.arange(len(lines.starts)), lines.sizes())
