@@ -19,11 +19,17 @@ from longstat.operators import reconcile as rc
 from longstat.operators import releases
 from longstat.operators import reports as r
 from longstat.operators import silver as s
+from longstat.operators import timelines
+from longstat.operators.repairs import repair_log
+from longstat.operators.repairs import repair_observations as _repair_observations
+from longstat.operators.structure_changes import code_changes
+from longstat.operators.structure_changes import structure_changes as _structure_changes
 from longstat.session import new_run_dir, staged
 from longstat.plans import refresh
 from longstat.sources import extract, ingest
 from longstat.sources import landed_csv as lc
-from longstat.sources.published import publish
+from longstat.sources.labelled_export import labelled_rows, write_labelled_files
+from longstat.sources.published import database_location, publish
 from longstat.sources.structure import dsd_codes as _dsd_codes
 from longstat.sources.structure import dsd_components as _dsd_components
 from longstat.sources.structure import dsd_guard_report as _dsd_guard_report
@@ -103,6 +109,12 @@ def codes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
                             read_table(spark, base_dir, "obs_detail")])
 
 
+def structure_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes that a newer fetch of a dataflow's structure added, removed or relabelled, and their use."""
+    changes = code_changes(staged(_parsed(spark, base_dir), "structures"))
+    return _structure_changes(staged(changes, "code_changes"), list(_bronze(spark, base_dir)))
+
+
 # --------------------------------------------------------------------------- silver / gold
 
 def silver_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,6 +221,21 @@ def annotation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.annotation_check(read_table(spark, base_dir, "anomaly_notes"), _gold(spark, base_dir))
 
 
+def gold_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both Gold rates as they stood after every load, with the period each was current."""
+    return timelines.gold_vintages(read_table(spark, base_dir, "obs_totals"))
+
+
+def backlog_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running account of untreated vehicle tonnage per country, and the excess years it explains."""
+    return timelines.backlog_ledger(read_table(spark, base_dir, "obs_detail"))
+
+
+def target_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's recycling trend and the year in which it reaches the target."""
+    return timelines.target_outlook(_gold(spark, base_dir))
+
+
 # --------------------------------------------------------------------------- audits
 
 def _obs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -243,6 +270,14 @@ def series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.series_gaps(read_table(spark, base_dir, "obs_totals"))
 
 
+def repair_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish ``repaired_observations``, and each distinct repair as ``observation_repairs``; Bronze stays as it is."""
+    tables = {name: read_table(spark, base_dir, name) for name in ("obs_totals", "obs_detail")}
+    countries = read_table(spark, base_dir, "countries")
+    publish(repair_log(tables, countries), "observation_repairs")
+    return publish(_repair_observations(tables, countries), "repaired_observations")
+
+
 def late_loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per dataflow that arrived after its first load."""
     return a.late_loaded_rows(_obs(spark, base_dir))
@@ -481,6 +516,16 @@ def read_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract.read_extract(spark, path)
 
 
+def write_labelled_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the latest observations as labelled CSV files under ``labelled_export`` in the current database's folder.
+
+    Returns the rows of the files; a rerun leaves the files as they are.
+    """
+    rows = staged(labelled_rows(a.latest_observations(_obs(spark, base_dir)), _code_reference(spark, base_dir)), "labelled_rows")
+    write_labelled_files(rows, f"{database_location(spark)}/labelled_export")
+    return rows.drop("table_name")
+
+
 def refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole refresh in dependency order; one row per produced table."""
     return refresh.refresh_run(spark, read_table(spark, base_dir, "landed_files"),

@@ -11,10 +11,15 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def database_location(spark: SparkSession) -> str:
+    """The folder of the current database, which the cluster shares."""
+    return spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/")
+
+
 def publish(frame: DataFrame, name: str) -> DataFrame:
     """Make the frame the content of table ``name`` in the current database; returns the stored table.
 
@@ -22,7 +27,7 @@ def publish(frame: DataFrame, name: str) -> DataFrame:
     """
     spark = frame.sparkSession
     database = spark.catalog.currentDatabase()
-    location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    location = f"{database_location(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     content = Observation()
     frame.observe(content, *_content(frame)).write.parquet(location)
     version = f"{name}_{_digest(frame, content.get)}"
