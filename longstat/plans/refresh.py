@@ -1,8 +1,8 @@
 """Refresh jobs: the whole run, and incremental Gold maintenance.
 
 ``refresh_run`` runs ingest, codelists, Gold and the extract in dependency
-order; every output replaces its target whole, so a stopped run is simply
-run again and a rerun changes nothing.
+order; every output replaces its target whole.  A stopped run is run again and
+resumes where it stopped; a rerun changes nothing.
 
 ``refresh_gold`` and ``fold_into_gold`` keep a stored Gold table.  Beside it
 lie its groups: maxima and flags per country and year, before anything is judged.
@@ -21,8 +21,9 @@ full rebuild.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from longstat.functions.joins import broadcast_checked
@@ -36,7 +37,7 @@ from longstat.operators.gold import (
     merge_groups,
     pivot_indicators,
 )
-from longstat.session import staged
+from longstat.session import staged, write_counted
 from longstat.sources import ingest
 from longstat.sources.extract import write_extract
 from longstat.sources.published import content_fingerprint
@@ -51,29 +52,63 @@ def refresh_run(spark: SparkSession, landed: DataFrame, structure_docs: DataFram
     Guards run before any write: an empty codelist build stops the run
     before Bronze is touched.  Rejected landed files are quarantined and the
     run goes on.
+
+    A ledger in ``out_dir`` tells which steps finished, and on which inputs.  A
+    stopped run resumes at the step where it stopped, and a step whose inputs
+    are unchanged is not repeated.  Landed files are known by all their columns but
+    the body, since a changed file lands anew.
     """
-    codelists = cl.build_codelists(structure_docs, f"{out_dir}/codelists")
-    api = ingest.ingest_api_files(landed.filter(F.col("file_format") == "sdmx_csv"),
-                                  f"{out_dir}/bronze_api", f"{out_dir}/quarantine_api",
-                                  f"{out_dir}/header_drift", staging=f"{out_dir}/staging_api")
-    export = ingest.ingest_labelled_exports(landed.filter(F.col("file_format") == "labelled_csv"),
-                                            f"{out_dir}/bronze_export", f"{out_dir}/quarantine_export",
-                                            staging=f"{out_dir}/staging_export")
     gold_path = f"{out_dir}/gold"
-    gold_country_year(obs_totals, countries, notes).write.mode("overwrite").parquet(gold_path)
-    gold = spark.read.parquet(gold_path)
-    extract = write_extract(gold, f"{out_dir}/extract")
-    lists = codelists.agg(F.count_distinct("codelist_id")).first()[0]
-    report = [
-        ("bronze_api", api.rows.count(), None),
-        ("bronze_export", export.rows.count(), None),
-        ("codelists", codelists.count(), lists),
-        ("gold", gold.count(), None),
-        ("extract", extract.count(), None),
-    ]
+
+    def codelists() -> tuple[int, int]:
+        built = cl.build_codelists(structure_docs, f"{out_dir}/codelists")
+        return tuple(built.agg(F.count(F.lit(1)), F.count_distinct("codelist_id")).first())
+
+    def bronze_api() -> tuple[int, None]:
+        files = landed.filter(F.col("file_format") == "sdmx_csv")
+        return ingest.ingest_api_files(files, f"{out_dir}/bronze_api", f"{out_dir}/quarantine_api",
+                                       f"{out_dir}/header_drift", staging=f"{out_dir}/staging_api").n_rows, None
+
+    def bronze_export() -> tuple[int, None]:
+        files = landed.filter(F.col("file_format") == "labelled_csv")
+        return ingest.ingest_labelled_exports(files, f"{out_dir}/bronze_export", f"{out_dir}/quarantine_export",
+                                              staging=f"{out_dir}/staging_export").n_rows, None
+
+    def gold() -> tuple[int, None]:
+        return write_counted(gold_country_year(obs_totals, countries, notes), gold_path), None
+
+    def extract() -> tuple[int, None]:
+        written = Observation()
+        write_extract(spark.read.parquet(gold_path), f"{out_dir}/extract", written)
+        return written.get["lines"] - 1, None  # without the header
+
+    of_files = content_fingerprint(landed.drop("body"))
+    of_gold = "/".join(map(content_fingerprint, (obs_totals, countries, notes)))
+    steps = [(codelists, content_fingerprint(structure_docs)), (bronze_api, of_files), (bronze_export, of_files),
+             (gold, of_gold), (extract, of_gold)]
+    report = [(step.__name__, *_finished(spark, out_dir, step, inputs)) for step, inputs in steps]
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_lists bigint")
 
 
+def _finished(spark: SparkSession, out_dir: str, step: Callable[[], tuple[int, int | None]], inputs: str) -> tuple[int, int | None]:
+    """The counts of a step, which is run unless the ledger says that it finished on the same inputs."""
+    entry = f"{out_dir}/ledger/{step.__name__}"
+
+    def note(inputs: str | None, counts: tuple[int | None, int | None]) -> None:
+        row = spark.createDataFrame([(inputs, *counts)], "inputs string, n_rows bigint, n_lists bigint")
+        row.coalesce(1).write.mode("overwrite").parquet(entry)
+
+    if _path_exists(spark, f"{entry}/_SUCCESS") and _path_exists(spark, f"{out_dir}/{step.__name__}"):
+        known = spark.read.parquet(entry).first()
+        if known["inputs"] == inputs:
+            log.info("%s is up to date", step.__name__)
+            return known["n_rows"], known["n_lists"]
+    note(None, (None, None))  # from here on its output belongs to no known inputs
+    counts = step()
+    note(inputs, counts)
+    return counts
+
+
 def dataflow_fingerprints(bronze: DataFrame) -> DataFrame:
     """Per dataflow: row count and the sum of a 64-bit hash of each whole row.
 

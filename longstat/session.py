@@ -12,7 +12,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -49,3 +50,10 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_counted(frame: DataFrame, path: str) -> int:
+    """Write a frame in place of what the path held; returns its number of rows, counted meanwhile."""
+    written = Observation()
+    frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]

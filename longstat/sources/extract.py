@@ -8,7 +8,7 @@ task.  The read declares the Gold schema instead of inferring it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,13 +27,18 @@ def extract_rows(gold: DataFrame) -> DataFrame:
     return ranked.select("position", *GOLD_COLUMNS)
 
 
-def write_extract(gold: DataFrame, path: str) -> DataFrame:
-    """Write the extract CSV (replacing the previous one) and return its rows with positions."""
+def write_extract(gold: DataFrame, path: str, written: Observation | None = None) -> DataFrame:
+    """Write the extract CSV (replacing the previous one) and return its rows with positions.
+
+    ``written`` takes the number of ``lines``, the header included.
+    """
     rows = extract_rows(gold)
     texts = rows.select("position", *(F.col(c).cast("string") for c in GOLD_COLUMNS))
     header = rows.sparkSession.range(1).select(F.lit(0).alias("position"), *(F.lit(c).alias(c) for c in GOLD_COLUMNS))
-    (header.union(texts).orderBy("position").select(*GOLD_COLUMNS)
-         .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    lines = header.union(texts).orderBy("position").select(*GOLD_COLUMNS)
+    if written is not None:
+        lines = lines.observe(written, F.count(F.lit(1)).alias("lines"))
+    lines.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return rows
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstat.functions.values import YEAR_PATTERN
+from longstat.session import write_counted
 from longstat.sources import landed_csv as lc
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 @dataclass
 class IngestResult:
     rows: DataFrame
+    n_rows: int
     quarantine: DataFrame
     header_drift: DataFrame | None = None
 
@@ -81,13 +83,13 @@ def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: s
                      drift_target: str | None = None, staging: str | None = None) -> IngestResult:
     """Codes-only files into Bronze (fields mapped by header name) with lineage."""
     parsed = parse_landed(landed, staging or bronze_target + "_parsed")
-    rows = _write(lc.api_rows(parsed.files, parsed.records), bronze_target)
+    n_rows = write_counted(lc.api_rows(parsed.files, parsed.records), bronze_target)
     quarantine = _write(lc.rejected(parsed.files), quarantine_target)
     drift = _write(lc.header_drift(parsed.files), drift_target) if drift_target else None
     n_bad = quarantine.count()
     if n_bad:
         log.warning("%d landed files rejected; see %s", n_bad, quarantine_target)
-    return IngestResult(rows, quarantine, drift)
+    return IngestResult(landed.sparkSession.read.parquet(bronze_target), n_rows, quarantine, drift)
 
 
 def ingest_labelled_exports(landed: DataFrame, bronze_target: str, quarantine_target: str,
@@ -96,11 +98,11 @@ def ingest_labelled_exports(landed: DataFrame, bronze_target: str, quarantine_ta
     parsed = parse_landed(landed, staging or bronze_target + "_parsed")
     files = lc.labelled_status(parsed.files)
     quarantine = _write(lc.rejected(files), quarantine_target)
-    rows = _write(lc.labelled_rows(files, parsed.records), bronze_target)
+    n_rows = write_counted(lc.labelled_rows(files, parsed.records), bronze_target)
     n_bad = quarantine.count()
     if n_bad:
         log.warning("%d labelled exports rejected; see %s", n_bad, quarantine_target)
-    return IngestResult(rows, quarantine)
+    return IngestResult(landed.sparkSession.read.parquet(bronze_target), n_rows, quarantine)
 
 
 def invalid_periods(api_rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from longstat.plans import jobs
 
 
@@ -29,3 +31,42 @@ def test_refresh_rerun_changes_nothing(spark, sf001, tmp_path):
     assert first == second
     assert sorted(gold_1) == sorted(spark.read.parquet(out + "/gold").collect())
     assert sorted(bronze_1) == sorted(spark.read.parquet(out + "/bronze_api").collect())
+
+
+def test_stopped_refresh_resumes(spark, sf001, tmp_path, monkeypatch):
+    from longstat.plans import refresh
+    from longstat.sources.tables import read_table
+
+    tables = {t: read_table(spark, sf001, t) for t in ("landed_files", "structure_docs", "obs_totals", "countries", "anomaly_notes")}
+    out = str(tmp_path / "refresh")
+    ran = []
+
+    def spied(module, name, fails=False):
+        original = getattr(module, name)
+
+        def call(*args, **kwargs):
+            ran.append(name)
+            if fails:
+                raise RuntimeError("stopped")
+            return original(*args, **kwargs)
+        return call
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "gold_country_year", spied(refresh, "gold_country_year", fails=True))
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.refresh_run(spark, *tables.values(), out)
+
+    ran.clear()
+    for module, name in ((refresh.cl, "build_codelists"), (refresh.ingest, "ingest_api_files"),
+                         (refresh.ingest, "ingest_labelled_exports"), (refresh, "gold_country_year"), (refresh, "write_extract")):
+        monkeypatch.setattr(module, name, spied(module, name))
+    resumed = refresh.refresh_run(spark, *tables.values(), out).collect()
+    assert ran == ["gold_country_year", "write_extract"]
+    for row in resumed[:-1]:
+        assert row["n_rows"] == spark.read.parquet(f"{out}/{row['table_name']}").count() > 0
+
+    ran.clear()
+    tables["anomaly_notes"] = tables["anomaly_notes"].limit(0)  # Gold must follow its changed input
+    changed = refresh.refresh_run(spark, *tables.values(), out).collect()
+    assert ran == ["gold_country_year", "write_extract"] and changed[:3] == resumed[:3]
+    assert spark.read.parquet(f"{out}/gold").where("anomaly_type = 'documented'").isEmpty()
