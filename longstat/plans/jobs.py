@@ -20,6 +20,7 @@ from longstat.operators import releases
 from longstat.operators import reports as r
 from longstat.operators import silver as s
 from longstat.operators import timelines
+from longstat.operators.history import history_report, publish_by_key
 from longstat.operators.repairs import repair_log
 from longstat.operators.repairs import repair_observations as _repair_observations
 from longstat.operators.structure_changes import code_changes
@@ -293,6 +294,12 @@ def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.revision_history(_obs(spark, base_dir))
 
 
+def observation_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish both observation tables by natural key, as ``<table>_by_key``, and report how much history each holds."""
+    tables = zip(("obs_totals", "obs_detail"), _bronze(spark, base_dir), strict=True)
+    return history_report({name: publish_by_key(table, f"{name}_by_key") for name, table in tables})
+
+
 def latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze rows of each key's latest load, repeats dropped."""
     return a.latest_observations(_obs(spark, base_dir))

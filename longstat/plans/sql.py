@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from longstat.operators import audits_sql, reconcile_sql, timelines_sql
+    from longstat.operators import audits_sql, history_sql, reconcile_sql, timelines_sql
 
     out: dict[str, str] = {}
-    for module in (audits_sql, reconcile_sql, timelines_sql):
+    for module in (audits_sql, history_sql, reconcile_sql, timelines_sql):
         out.update(module.SQL_BY_QUERY)
     return out

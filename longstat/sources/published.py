@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,31 @@ def database_location(spark: SparkSession) -> str:
     return spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/")
 
 
-def publish(frame: DataFrame, name: str) -> DataFrame:
+def publish(frame: DataFrame, name: str, key: Sequence[str] = (), buckets: int = 1) -> DataFrame:
     """Make the frame the content of table ``name`` in the current database; returns the stored table.
 
     The frame is computed and written once; its fingerprint is gathered meanwhile.
+    With a ``key``, rows are stored in ``buckets`` by it, one sorted file each, so
+    that grouping or joining the returned table by the key needs no shuffle.
     """
     spark = frame.sparkSession
     database = spark.catalog.currentDatabase()
-    location = f"{database_location(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    location, written = f"{database_location(spark)}/{name}-{run}", f"`{database}`.`{name}_{run}`"
     content = Observation()
-    frame.observe(content, *_content(frame)).write.parquet(location)
-    version = f"{name}_{_digest(frame, content.get)}"
+    observed = (frame.repartition(buckets, *key) if key else frame).observe(content, *_content(frame))
+    if key:
+        observed.write.bucketBy(buckets, *key).sortBy(*key).option("path", location).saveAsTable(written, format="parquet")
+    else:
+        observed.write.parquet(location)
+    layout = {"~layout": (buckets, *key)} if key else {}
+    version = f"{name}_{_digest(frame, content.get | layout)}"
     if spark.catalog.tableExists(f"`{database}`.`{version}`"):
+        if key:
+            spark.sql(f"DROP TABLE {written}")
         _remove_own(frame, location)
+    elif key:
+        spark.sql(f"ALTER TABLE {written} RENAME TO `{database}`.`{version}`")
     else:
         spark.catalog.createTable(f"`{database}`.`{version}`", path=location, source="parquet", schema=frame.schema)
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM `{database}`.`{version}`")
