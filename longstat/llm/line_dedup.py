@@ -127,6 +127,26 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def removal_report(documents: DataFrame, by: str = "source") -> DataFrame:
+    """What ``without_repeated_lines`` would take out, per value of ``by`` (NULL is one of them).
+
+    Bytes are those of the removed lines in UTF-8, line ends left out.  Documents
+    without text have no lines.
+    """
+    lines = F.split("text", "\n")
+    of_gone = F.transform("lines", lambda i: F.octet_length(F.get(lines, i)).cast("long"))
+    joined = documents.select("doc_id", "text", F.col(by).alias("by")).join(repeated_lines(documents), "doc_id", "left")
+    count = lambda value: F.coalesce(F.sum(F.coalesce(value.cast("long"), F.lit(0))), F.lit(0))
+    return joined.groupBy(F.col("by").alias(by)).agg(
+        F.count("*").alias("n_documents"),
+        count(F.col("lines").isNotNull()).alias("n_changed_documents"),
+        count(F.when(F.col("text").isNotNull(), F.size(lines))).alias("n_lines"),
+        count(F.when(F.col("lines").isNotNull(), F.size("lines"))).alias("n_removed_lines"),
+        count(F.octet_length("text")).alias("n_bytes"),
+        count(F.aggregate(of_gone, F.lit(0).cast("long"), lambda total, n: total + n)).alias("n_removed_bytes"),
+    )
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     """The later lines (a) of the pairs that are similar, as id."""
 

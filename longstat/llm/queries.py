@@ -14,7 +14,7 @@ from longstat.llm.conversations import format_conversations
 from longstat.llm.decontamination import benchmark_overlaps
 from longstat.llm.exact_dedup import exact_duplicates
 from longstat.llm.language import held_out, identify_language, learn_languages
-from longstat.llm.line_dedup import without_repeated_lines
+from longstat.llm.line_dedup import removal_report, without_repeated_lines
 from longstat.llm.ngram_join import near_duplicates
 from longstat.llm.packing import pack_documents
 from longstat.llm.secret_scan import secret_spans
@@ -78,6 +78,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_lines(read_table(spark, folder, "documents"))
 
 
+def repeated_lines_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines and bytes of each source repeat earlier lines, to judge the removal before running it."""
+    return removal_report(read_table(spark, folder, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain passages of benchmark items."""
     return benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
