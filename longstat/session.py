@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,15 @@ def write_counted(frame: DataFrame, path: str) -> int:
     written = Observation()
     frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return written.get["rows"]
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 16) -> Iterator[None]:
+    """What runs meanwhile reads Parquet files a few rows at a time, so that a task holds few large rows at once."""
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longstat.functions.values import YEAR_PATTERN
-from longstat.session import write_counted
+from longstat.session import small_batches, write_counted
 from longstat.sources import landed_csv as lc
 
 log = logging.getLogger(__name__)
@@ -49,34 +49,24 @@ def spread(landed: DataFrame) -> DataFrame:
     return landed
 
 
-def stage_parse(landed: DataFrame, staging: str) -> DataFrame:
-    """Split every landed file into raw records once and store them with the header.
-
-    Reading the stored split back cuts the lineage: the record arrays are
-    computed once, and later filters and explodes work on stored columns
-    rather than on re-derived regular-expression results.
-    """
-    return _write(lc.parse_files(spread(landed)), staging)
-
-
 @dataclass
 class ParsedFiles:
-    files: DataFrame      # per file: status (final), header, raw records
+    files: DataFrame      # per file: status, header, number of records
     records: DataFrame    # per data record: file_id, pos, fields
 
 
 def parse_landed(landed: DataFrame, staging: str) -> ParsedFiles:
-    """The staged parse: files split into records, the width check, the final status.
+    """Split every landed file into records once and store them, and the list of files beside them.
 
     Records are stored as rows and split into fields by whoever reads
     ``records``.  Those of rejected files are among them; joining the readable
     files leaves them out.
     """
-    files = stage_parse(landed, staging + "/files")
-    records = _write(lc.raw_records(files), staging + "/records")
-    failures = _write(lc.width_failures(records), staging + "/width_failures")
+    with small_batches(landed.sparkSession):  # since a row holds a whole file
+        stored = _write(lc.split_bodies(spread(landed)), staging + "/records")
+    files = _write(lc.parsed_files(stored), staging + "/files")
     fields = lc.split_fields(F.col("record")).alias("fields")
-    return ParsedFiles(lc.final_status(files, failures), records.select("file_id", "pos", fields))
+    return ParsedFiles(files, stored.filter(F.col("pos") > 0).select("file_id", "pos", fields))
 
 
 def ingest_api_files(landed: DataFrame, bronze_target: str, quarantine_target: str,

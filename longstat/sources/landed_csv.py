@@ -70,44 +70,48 @@ def _nullify(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def parse_files(landed: DataFrame) -> DataFrame:
-    """Landed files with their parse: ``file_id, path, dataflow, landed_at, file_format, status,
-    header, rows``.
-
-    ``status`` is NULL for a readable file, else the reason it is rejected;
-    ``rows`` holds the data records as raw text (``split_fields`` splits one).  Each step
-    is its own projection: the optimiser keeps an expensive array that later
-    steps read several times as one computed column instead of inlining it.
+def split_bodies(landed: DataFrame) -> DataFrame:
+    """One row per record of every landed file: ``file_id, pos, record, size, width``, and on its first ``file``.
+
+    ``pos`` 0 is the header, ``record`` the raw text (``split_fields`` splits it),
+    ``size`` its length with the line break and ``width`` its number of fields.
+    ``file`` holds what is known of the file as a whole.  Records leave the parse as
+    rows, so no task holds the records of more than one file.
     """
-    meta = ["file_id", "path", "dataflow", "landed_at", "file_format"]
-    s1 = landed.select(*meta, F.col("body").isNull().alias("__null"),
-                       F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "").alias("__text"))
-    s2 = s1.select(*meta, "__null", F.length("__text").alias("__len"),
-                   F.col("__text").rlike(r"^\s*\z").alias("__blank"),
-                   F.regexp_extract_all("__text", F.lit(RECORD_PATTERN), 0).alias("__pieces"))
-    s3 = s2.select(*meta, "__null", "__len", "__blank",
-                   F.aggregate("__pieces", F.lit(0), lambda acc, p: acc + F.length(p)).alias("__covered"),
-                   F.transform(F.filter("__pieces", lambda p: p != F.lit("")),  # the end of the text matches once more
-                               lambda p: F.regexp_replace(p, r"\r?\n\z", "")).alias("__records"))
-    s4 = s3.select(*meta, "__null", "__len", "__blank", "__covered",
-                   F.coalesce(split_fields(F.get("__records", 0)), F.array().cast("array<string>")).alias("header"),
-                   F.slice("__records", 2, F.greatest(F.size("__records") - 1, F.lit(0))).alias("rows"))
-    status = (F.when(F.col("__null") | F.col("__blank"), F.lit("empty body"))
-               .when(F.col("__covered") != F.col("__len"), F.lit("malformed quoting")))
-    return s4.select(*meta, status.alias("status"), "header", "rows")
+    meta = ["path", "dataflow", "landed_at", "file_format"]
+    text = F.regexp_replace(F.coalesce("body", F.lit("")), "^\ufeff", "")
+    texts = landed.select("file_id", *meta, text.alias("__text"))
+    of_file = F.struct(*meta, F.length("__text").alias("length"), F.col("__text").rlike(r"^\s*\z").alias("blank"))
+    # the outer form, since for the plain one the optimiser parses each body once more to see whether it has records
+    pieces = (texts.select("file_id", of_file.alias("__file"), "__text")
+              .select("file_id", "__file", F.posexplode_outer(F.regexp_extract_all("__text", F.lit(RECORD_PATTERN), F.lit(0)))
+                      .alias("pos", "__piece"))
+              .filter((F.col("pos") == 0) | (F.col("__piece") != "")))  # the end of the text matches once more
+    records = pieces.select("file_id", "__file", "pos", F.length("__piece").alias("size"),
+                            F.regexp_replace("__piece", r"\r?\n\z", "").alias("record"))
+    return records.select("file_id", "pos", "record", "size", F.size(split_fields(F.col("record"))).alias("width"),
+                          F.when(F.col("pos") == 0, F.col("__file")).alias("file"))
 
 
 WIDTH_REASON = "record width differs from header"
 
 
-def raw_records(files: DataFrame) -> DataFrame:
-    """One row per data record of a readable file: ``file_id, pos, record, width`` (its header's).
+def parsed_files(records: DataFrame) -> DataFrame:
+    """The files of ``split_bodies``: ``file_id, path, dataflow, landed_at, file_format, status, header, n_rows``.
 
-    Stored and read back, the records of a single huge file spread over tasks
-    like those of many small ones.
+    ``status`` is NULL for a readable file, else the reason it is rejected; ``n_rows``
+    counts the records after the header.
     """
-    return (files.filter(F.col("status").isNull())
-            .select("file_id", F.size("header").alias("width"), F.posexplode("rows").alias("pos", "record")))
+    totals = records.groupBy("file_id").agg(
+        F.sum("size").alias("covered"), F.count(F.lit(1)).alias("n"),
+        F.min("width").alias("narrowest"), F.max("width").alias("widest"))
+    status = (F.when(F.col("file.blank"), F.lit("empty body"))
+               .when(F.col("covered") != F.col("file.length"), F.lit("malformed quoting"))
+               .when(F.col("narrowest") != F.col("widest"), F.lit(WIDTH_REASON)))
+    headers = records.filter(F.col("pos") == 0).select("file_id", "file", split_fields(F.col("record")).alias("header"))
+    return headers.join(totals, "file_id").select(
+        "file_id", "file.path", "file.dataflow", "file.landed_at", "file.file_format", status.alias("status"),
+        "header", (F.col("n") - 1).alias("n_rows"))
 
 
 def width_failures(records: DataFrame) -> DataFrame:
@@ -189,7 +193,7 @@ def header_drift(parsed: DataFrame) -> DataFrame:
         (~empty & (header == expected)).alias("header_matches"),
         F.filter(expected, lambda c: ~F.array_contains(header, c)).alias("missing_columns"),
         F.filter(header, lambda c: ~F.array_contains(expected, c)).alias("extra_columns"),
-        F.when(empty, F.lit(0)).otherwise(F.size("rows")).cast("bigint").alias("n_data_rows"),
+        F.when(empty, F.lit(0)).otherwise(F.col("n_rows")).cast("bigint").alias("n_data_rows"),
         empty.alias("is_empty"))
 
 

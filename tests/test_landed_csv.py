@@ -167,3 +167,13 @@ def test_drift_duplicates_and_periods_match_brute_force(spark, folder, tmp_path)
     got_periods = {(r["source_uri"], r["dataflow"], r["time_period"]): r["n_rows"]
                    for r in jobs.invalid_periods(spark, base).collect()}
     assert got_periods == dict(periods)
+
+
+def test_no_stored_row_holds_a_whole_file(spark, tmp_path):
+    body = "DATAFLOW,TIME_PERIOD\n" + "F:X(1.0),2019\n" * 5000
+    landed = spark.createDataFrame([(1, "p1", "F:X(1.0)", "sdmx_csv", dt.datetime(2026, 1, 1), len(body), body)], SCHEMA)
+    parsed = ingest.parse_landed(landed, str(tmp_path / "parsed"))
+    assert parsed.records.count() == 5000
+    for folder in (tmp_path / "parsed").iterdir():
+        rows = spark.read.parquet(str(folder)).selectExpr("length(to_json(struct(*))) AS size")
+        assert rows.where("size > 1000").isEmpty(), folder.name
