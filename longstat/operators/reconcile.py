@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from longstat.functions.dealing import dealt_by_key
 from longstat.functions.joins import broadcast_checked
 from longstat.functions.values import flow_id, strict_year, typed_value
 
@@ -107,13 +108,13 @@ def key_counts(raw: DataFrame, api: DataFrame, key: Sequence[str], measures: Seq
 
     Returns the key, ``only_raw``, ``only_api``, ``pairs``, ``<measure>_diff`` and
     ``numeric_diff`` (obs_value as a number).  A key with a NULL part never pairs.
-    Equal rows collapse where they are read; what is left is dealt out by key once.
+    Rows are dealt out by key once; equal ones then collapse before any are compared.
     """
     columns = [*key, *measures]
     sides = (raw.select(*columns, F.lit(1).alias("r"), F.lit(0).alias("a"))
              .unionByName(api.select(*columns, F.lit(0).alias("r"), F.lit(1).alias("a"))))
-    groups = (sides.groupBy(*columns).agg(F.sum("r").alias("r"), F.sum("a").alias("a"))
-              .repartition(*key).withColumn("numeric", typed_value("obs_value")))
+    groups = (dealt_by_key(sides, key).groupBy(*columns).agg(F.sum("r").alias("r"), F.sum("a").alias("a"))
+              .withColumn("numeric", typed_value("obs_value")))
     compared = [*measures, "numeric"]
     equal = {f"{m}_equal": F.col("r") * F.sum("a").over(Window.partitionBy(*key, m)) for m in compared}
     keys = groups.withColumns(equal).groupBy(*key).agg(
