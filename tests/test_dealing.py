@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from longstat.functions import dealing
-from longstat.operators import reconcile
+from longstat.operators import audits, reconcile
 from longstat.operators.audits import OBS_COLUMNS
 from longstat.sources.tables import TOTALS_KEY
 
@@ -31,6 +31,12 @@ def test_a_table_of_many_rows_goes_to_many_tasks(totals):
     assert dealing.dealt_by_key(totals, TOTALS_KEY).rdd.getNumPartitions() == 37
 
 
+@pytest.mark.parametrize("audit", [audits.latest_observations])
+def test_rows_are_shuffled_once(totals, audit):
+    (shuffle,) = shuffles(audit({"obs_totals": totals}))
+    assert ", 37)" in shuffle
+
+
 def test_two_loads_are_compared_after_one_shuffle(totals):
     side = reconcile.api_side(totals)
     (shuffle,) = shuffles(reconcile.key_counts(side, side, reconcile.TOTALS_KEY, ["obs_value", "obs_flag"]))
