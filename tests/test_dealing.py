@@ -37,6 +37,11 @@ def test_rows_are_shuffled_once(totals, audit):
     assert ", 37)" in shuffle
 
 
+def test_keys_are_counted_in_tasks_of_bounded_size(totals):
+    (shuffle,) = shuffles(audits.key_uniqueness({"obs_totals": (totals, TOTALS_KEY)}))
+    assert ", 37)" in shuffle
+
+
 def test_two_loads_are_compared_after_one_shuffle(totals):
     side = reconcile.api_side(totals)
     (shuffle,) = shuffles(reconcile.key_counts(side, side, reconcile.TOTALS_KEY, ["obs_value", "obs_flag"]))
