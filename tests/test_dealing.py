@@ -42,6 +42,10 @@ def test_keys_are_counted_in_tasks_of_bounded_size(totals):
     assert ", 37)" in shuffle
 
 
+def test_late_rows_are_counted_in_tasks_of_bounded_size(totals):
+    assert any(", 37)" in shuffle for shuffle in shuffles(audits.late_loaded_rows({"obs_totals": totals})))
+
+
 def test_two_loads_are_compared_after_one_shuffle(totals):
     side = reconcile.api_side(totals)
     (shuffle,) = shuffles(reconcile.key_counts(side, side, reconcile.TOTALS_KEY, ["obs_value", "obs_flag"]))
