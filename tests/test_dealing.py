@@ -31,7 +31,7 @@ def test_a_table_of_many_rows_goes_to_many_tasks(totals):
     assert dealing.dealt_by_key(totals, TOTALS_KEY).rdd.getNumPartitions() == 37
 
 
-@pytest.mark.parametrize("audit", [audits.latest_observations])
+@pytest.mark.parametrize("audit", [audits.latest_observations, audits.revision_history])
 def test_rows_are_shuffled_once(totals, audit):
     (shuffle,) = shuffles(audit({"obs_totals": totals}))
     assert ", 37)" in shuffle
