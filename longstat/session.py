@@ -64,9 +64,22 @@ def write_counted(frame: DataFrame, path: str) -> int:
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 16) -> Iterator[None]:
     """What runs meanwhile reads Parquet files a few rows at a time, so that a task holds few large rows at once."""
-    name = "spark.sql.parquet.columnarReaderBatchSize"
+    with _setting(spark, "spark.sql.parquet.columnarReaderBatchSize", rows):
+        yield
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in one partition per core at most, each of which costs files in every batch."""
+    name = "spark.sql.shuffle.partitions"
+    with _setting(spark, name, min(int(spark.conf.get(name)), spark.sparkContext.defaultParallelism)):
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, rows)
+    spark.conf.set(name, value)
     try:
         yield
     finally:

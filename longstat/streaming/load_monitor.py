@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from longstat.functions.joins import broadcast_checked
 from longstat.functions.values import NUMBER_PATTERN
+from longstat.session import small_state
 
 
 def load_counters(detail_stream: DataFrame, countries: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def start_load_monitor(detail_stream: DataFrame, countries: DataFrame, sink_dir:
     writer = (load_counters(detail_stream, countries).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with small_state(detail_stream.sparkSession):  # one row per dataflow
+        return writer.start()
 
 
 def read_counters(spark: SparkSession, sink_dir: str) -> DataFrame:
