@@ -36,17 +36,13 @@ def _write(df: DataFrame, target: str) -> DataFrame:
 
 
 def spread(landed: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
+    """Deal the landed files out before they are parsed.
 
-    Landed files are large rows, so a small table may arrive in fewer input
-    splits than there are cores; it is then redistributed by file id.  A big
-    table already has more splits than cores and is parsed where it is read.
+    Many bodies may be stored in one piece that only a single task can read,
+    and that fills much of its memory.  Such tasks only pass the files on;
+    others parse them, one file at a time.
     """
-    spark = landed.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores, "file_id")
-    return landed
+    return landed.repartition("file_id")
 
 
 @dataclass

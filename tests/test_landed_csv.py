@@ -177,3 +177,12 @@ def test_no_stored_row_holds_a_whole_file(spark, tmp_path):
     for folder in (tmp_path / "parsed").iterdir():
         rows = spark.read.parquet(str(folder)).selectExpr("length(to_json(struct(*))) AS size")
         assert rows.where("size > 1000").isEmpty(), folder.name
+
+
+def test_files_stored_in_one_piece_are_parsed_by_several_tasks(spark):
+    # bodies made up for the test, large enough that tasks are not merged
+    body = "array_join(transform(sequence(1, 10000), i -> sha2(concat(id, ' ', i), 256)), '') AS body"
+    stored = spark.range(0, 320, 1, 10).filter("id < 32").selectExpr("id AS file_id", body)
+    assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    tasks = ingest.spread(stored).select("file_id", "body").rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(tasks) == 32 and max(tasks) < 32
