@@ -26,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from longstat.functions.dealing import dealt_by_key
 from longstat.functions.joins import broadcast_checked
 from longstat.operators import codelists as cl
 from longstat.operators.gold import (
@@ -151,6 +152,15 @@ def read_gold(spark: SparkSession, state_dir: str) -> DataFrame:
     return gold.select(*GOLD_COLUMNS)
 
 
+def _by_dataflow(groups: DataFrame, name: str) -> DataFrame:
+    """The groups, stored once and dealt out so that each dataflow's rows are in one task.
+
+    Otherwise every task would write a file for every dataflow.  A dataflow has one
+    group per country and year, so none is large.
+    """
+    return dealt_by_key(staged(groups, name), ["dataflow"])
+
+
 def _replace(rows: DataFrame, path: str) -> None:
     """Replace the partitions of the dataflows that the rows belong to."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -171,10 +181,11 @@ def fold_into_gold(new_totals: DataFrame, countries: DataFrame, notes: DataFrame
     Folding the same rows twice changes nothing, so a stopped run is run again.
     """
     spark = new_totals.sparkSession
-    new = staged(pivot_indicators(new_totals), "new_groups")
+    groups = pivot_indicators(new_totals)
     if _path_exists(spark, f"{state_dir}/groups"):
-        new = new.unionByName(_of_dataflows(_read_groups(spark, state_dir), new))
-    merged = staged(merge_groups(new), "merged_groups")
+        arrived = new_totals.select(F.col("DATAFLOW").alias("dataflow"))
+        groups = merge_groups(groups.unionByName(_of_dataflows(_read_groups(spark, state_dir), arrived)))
+    merged = _by_dataflow(groups, "merged_groups")
     _replace(merged, f"{state_dir}/groups")
     _replace(judge_groups(merged, countries, notes), f"{state_dir}/gold")
 
@@ -199,13 +210,15 @@ def refresh_gold(bronze_totals: DataFrame, countries: DataFrame, notes: DataFram
     changed_dataflows(current, stored).write.mode("overwrite").parquet(f"{state_dir}/changed")
     changed = spark.read.parquet(f"{state_dir}/changed")
     n_changed = changed.count()
+    same_lookups = stored is None or stored.where(F.col("lookups") != lookups).isEmpty()
     if n_changed:
         bronze = _of_dataflows(bronze_totals.withColumnRenamed("DATAFLOW", "dataflow"), changed)
-        _replace(pivot_indicators(bronze), f"{state_dir}/groups")
-    same_lookups = stored is not None and stored.where(F.col("lookups") != lookups).isEmpty()
+        groups = _by_dataflow(pivot_indicators(bronze), "changed_groups")
+        _replace(groups, f"{state_dir}/groups")
+    if not same_lookups:
+        groups = _by_dataflow(_of_dataflows(_read_groups(spark, state_dir), current), "all_groups")
     if n_changed or not same_lookups:
-        judged = _of_dataflows(_read_groups(spark, state_dir), changed if same_lookups else current)
-        _replace(judge_groups(judged, countries, notes), f"{state_dir}/gold")
+        _replace(judge_groups(groups, countries, notes), f"{state_dir}/gold")
     log.info("refreshed Gold for %d dataflows%s", n_changed, "" if same_lookups else " and judged all by new lookups")
     if stored is not None:
         n_changed += stored.join(current, "dataflow", "left_anti").count()

@@ -77,3 +77,17 @@ def test_late_and_replayed_rows_fold_into_gold(spark, sf001, tmp_path):
     before = _digests(state)
     fold_into_gold(totals.limit(0), countries, notes, state)
     assert _digests(state) == before
+
+
+def test_each_dataflow_is_stored_in_one_file(spark, sf001, tmp_path):
+    totals, countries, notes = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("obs_totals", "countries", "anomaly_notes"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # so that small tables have many tasks, as large ones do
+    try:
+        refresh_gold(totals, countries, notes, str(tmp_path / "refreshed"))
+        fold_into_gold(totals, countries, notes, str(tmp_path / "folded"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    n_flows = totals.select("DATAFLOW").distinct().count()
+    for state in ("refreshed", "folded"):
+        for table in ("groups", "gold"):
+            assert len(glob.glob(str(tmp_path / state / table / "dataflow=*" / "*.parquet"))) == n_flows
