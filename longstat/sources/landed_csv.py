@@ -66,6 +66,17 @@ def split_fields(record: Column) -> Column:
         F.split(record, ",", -1))
 
 
+def record_width(record: Column) -> Column:
+    """How many fields ``split_fields`` finds; a record without quotes is not split for it."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(","), F.lit("")))
+    return F.when(record.contains('"'), F.size(split_fields(record))).otherwise(commas + 1)
+
+
+def _without_line_break(piece: Column) -> Column:
+    line_break = F.when(piece.endswith("\r\n"), 2).when(piece.endswith("\n"), 1).otherwise(0)
+    return piece.substr(F.lit(1), F.length(piece) - line_break)
+
+
 def _nullify(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
@@ -88,8 +99,8 @@ def split_bodies(landed: DataFrame) -> DataFrame:
                       .alias("pos", "__piece"))
               .filter((F.col("pos") == 0) | (F.col("__piece") != "")))  # the end of the text matches once more
     records = pieces.select("file_id", "__file", "pos", F.length("__piece").alias("size"),
-                            F.regexp_replace("__piece", r"\r?\n\z", "").alias("record"))
-    return records.select("file_id", "pos", "record", "size", F.size(split_fields(F.col("record"))).alias("width"),
+                            _without_line_break(F.col("__piece")).alias("record"))
+    return records.select("file_id", "pos", "record", "size", record_width(F.col("record")).alias("width"),
                           F.when(F.col("pos") == 0, F.col("__file")).alias("file"))
 
 

@@ -10,8 +10,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from longstat.sources import ingest
+from longstat.sources import ingest, landed_csv
 
 from .conftest import data_dir
 
@@ -186,3 +187,11 @@ def test_files_stored_in_one_piece_are_parsed_by_several_tasks(spark):
     assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     tasks = ingest.spread(stored).select("file_id", "body").rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert sum(tasks) == 32 and max(tasks) < 32
+
+
+def test_widths_are_counted_without_splitting_plain_records(spark):
+    records = ["", ",", "a", "a,b,", ",,é", '"a,b",c', '"say ""x,y""\n",', "a\rb,c"]
+    frame = spark.createDataFrame([(record,) for record in records], "record string")
+    split = landed_csv.split_fields(frame.record)
+    counted = frame.select(landed_csv.record_width(frame.record).alias("width"), F.size(split).alias("n")).collect()
+    assert [row.width for row in counted] == [row.n for row in counted] == [1, 2, 1, 3, 3, 2, 2, 2]
