@@ -20,9 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from longstat.functions.dealing import ROWS_PER_TASK
 from longstat.functions.joins import broadcast_checked, is_small
 from longstat.llm.common import stored
 from longstat.llm.prefix_join import SIMILAR, close_pairs, similar_pairs
@@ -34,6 +35,7 @@ SKETCH, SHORT = ("sketch", "sketch1", "sketch2", "sketch3"), 60  # lines of more
 SKETCH_BITS = 512  # that stand for a line in the last filter before full sets are moved
 PIECE_BYTES = 1 << 20  # of a text that are split into words at a time
 BLOCK_WORDS = 1 << 20  # after which lines are handed on
+BLOCK_PAIRS = 1 << 20  # after which pairs are handed on
 BROADCAST_LINES = 4_000_000  # line numbers sent to every task, 4 bytes each
 
 BLANK = re.compile(rb"[ \t-\r]")
@@ -81,10 +83,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                     ["doc_id", "line", "key", "key2", "size", *SKETCH, "prefix"],
                 )
 
-    lines = stored(
-        texts.mapInArrow(prefixes, f"doc_id long, line int, key long, key2 long, size int, {' long, '.join(SKETCH)} long, prefix array<long>"),
-        "lines",
-    )
+    lines = texts.mapInArrow(prefixes, f"doc_id long, line int, key long, key2 long, size int, {' long, '.join(SKETCH)} long, prefix array<long>")
+    counted = Observation()
+    lines = stored(lines.observe(counted, F.sum(F.size("prefix")).alias("rows")), "lines")
+    # a task holds all its rows at once, so their number must not grow with the corpus
+    tasks = max(-(-(counted.get["rows"] or 0) // ROWS_PER_TASK), documents.sparkSession.sparkContext.defaultParallelism)
     # lines with equal sets: all but the first go, and only the first is compared with others
     repeated = lines.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     repeated = stored(repeated.where("n > 1").select("key", "key2", "first"), "repeated-sets")
@@ -94,7 +97,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     rows = sets.select("doc_id", "line", "size", *SKETCH, F.posexplode("prefix").alias("pos", "element"))
 
     # then each line with the two that look most similar, and if they are not, with all that do
-    first = rows.repartition("element").mapInArrow(_any_pairs, PAIRS).groupBy("a")
+    first = rows.repartition(tasks, "element").mapInArrow(_any_pairs, PAIRS).groupBy("a")
     first = first.agg(F.slice(F.sort_array(F.collect_set(F.struct("bits", "b"))), 1, 2).alias("closest"))
     first = stored(first.select("a", F.explode("closest.b").alias("b")), "candidates")
     gone = _similar(first, texts, rarity)
@@ -104,7 +107,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         marked = sets.join(broadcast_checked(undecided), ["doc_id", "line"], "left")
         elements = stored(marked.where("undecided").select(F.explode("prefix").alias("element")).distinct(), "undecided-words")
         rest = marked.select("doc_id", "line", "size", *SKETCH, F.posexplode("prefix").alias("pos", "element"), "undecided")
-        rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition("element")
+        rest = rest.join(broadcast_checked(elements), "element", "left_semi").repartition(tasks, "element")
         rest = stored(rest.mapInArrow(_all_pairs, PAIRS).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "candidates")
         gone = gone.union(_similar(rest, texts, rarity))
     return copies.union(gone.select("id.*")).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
@@ -177,21 +180,21 @@ def _any_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each row, an earlier line that may be similar, if one with the same word does."""
     if found := list(batches):
         rows = pa.Table.from_batches(found)
-        yield _close_pairs(rows, np.ones(len(rows), bool), every=False)
+        yield from _close_pairs(rows, np.ones(len(rows), bool), every=False)
 
 
 def _all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each row of an undecided line, all earlier lines that may be similar."""
     if found := list(batches):
         rows = pa.Table.from_batches(found)
-        yield _close_pairs(rows, rows.column("undecided").is_valid().to_numpy(), every=True)
+        yield from _close_pairs(rows, rows.column("undecided").is_valid().to_numpy(), every=True)
 
 
-def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBatch:
+def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of lines that share a word and pass all filters, with the bits in which their sketches differ.
 
     a is among ``later``, b is earlier.  Rows are sorted by word and size, and each looks at its neighbours on either
-    side until the word changes or the sizes differ too much.
+    side until the word changes or the sizes differ too much.  Pairs leave in blocks, since a common word gives many.
     """
     columns = [rows.column(name).to_numpy() for name in ("element", "size", "doc_id", "line", "pos", *SKETCH)]
     order = np.lexsort((columns[1], columns[0]))
@@ -199,7 +202,13 @@ def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBat
     sketch = np.stack(sketch).view(np.uint64)
     folded = np.bitwise_xor.reduce(sketch, 0)
     size, left = size.astype(np.int64), size - pos  # from the shared word on, the shorter rest bounds what is common
-    open_rows, found = np.flatnonzero(later[order]), [np.zeros((3, 0), np.int64)]
+    open_rows, paired, found, n = np.flatnonzero(later[order]), np.zeros(len(element), bool), [], 0
+
+    def block() -> pa.RecordBatch:
+        *pair, bits = np.concatenate(found, 1)
+        ids = [pa.StructArray.from_arrays([pa.array(doc_id[i]), pa.array(line[i])], ["doc_id", "line"]) for i in pair]
+        return pa.RecordBatch.from_arrays([*ids, pa.array(bits.astype(np.int32))], ["a", "b", "bits"])
+
     for side in (-1, 1):
         at, distance = open_rows, 0
         while len(at):
@@ -215,11 +224,15 @@ def _close_pairs(rows: pa.Table, later: np.ndarray, every: bool) -> pa.RecordBat
             close = (np.minimum(left[at], left[to]) * (100 + SIMILAR) >= both * SIMILAR) & (bits * (100 + SIMILAR) <= both * (100 - SIMILAR))
             close &= (doc_id[to] < doc_id[at]) | ((doc_id[to] == doc_id[at]) & (line[to] < line[at]))
             found.append(np.stack([at[close], to[close], bits[close]]))
+            n += found[-1].shape[1]
+            if n >= BLOCK_PAIRS:
+                yield block()
+                found, n = [], 0
+            paired[at[close]] = True
             at = at if every else at[~close]
-        open_rows = open_rows if every else np.setdiff1d(open_rows, np.concatenate(found, 1)[0])
-    *pair, bits = np.concatenate(found, 1)
-    ids = [pa.StructArray.from_arrays([pa.array(doc_id[i]), pa.array(line[i])], ["doc_id", "line"]) for i in pair]
-    return pa.RecordBatch.from_arrays([*ids, pa.array(bits.astype(np.int32))], ["a", "b", "bits"])
+        open_rows = open_rows if every else open_rows[~paired[open_rows]]
+    if n:
+        yield block()
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:

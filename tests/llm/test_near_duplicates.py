@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -115,3 +116,29 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (301, 300), (300, 301)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100), 300: 300, 301: 300}
+
+
+def test_pairs_under_a_common_word_leave_in_blocks(monkeypatch):
+    n = 40
+    same = {"line": pa.int32(), "size": pa.int32(), "pos": pa.int32(), "element": pa.int64(), **dict.fromkeys(line_dedup.SKETCH, pa.int64())}
+    columns = {name: pa.array([5 if name == "size" else 0] * n, kind) for name, kind in same.items()}
+    rows = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(n), pa.int64()), **columns, "undecided": pa.array([True] * n)})
+    monkeypatch.setattr(line_dedup, "BLOCK_PAIRS", 100)
+    blocks = list(line_dedup._all_pairs(iter([rows])))
+    found = sorted((row["a"]["doc_id"], row["b"]["doc_id"]) for block in blocks for row in block.to_pylist())
+    assert found == [(a, b) for a in range(n) for b in range(a)]
+    assert max(len(block) for block in blocks) < 100 + n
+    closest = [row["a"]["doc_id"] for block in line_dedup._any_pairs(iter([rows])) for row in block.to_pylist()]
+    assert sorted(closest) == list(range(1, n))
+
+
+def test_lines_are_compared_by_as_many_tasks_as_their_words_need(spark, monkeypatch):
+    rng = random.Random(17)
+    table = documents(spark, [(i, "\n".join(" ".join(words(rng, 12)) for _ in range(4))) for i in range(40)] + [(90, "a b c d e f"), (91, "A b c d e f")])
+    expected = sorted(repeated_lines(table).collect())
+    dealt, frame = [], type(table)
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, n, *by: dealt.append(n) or repartition(self, n, *by))
+    monkeypatch.setattr(line_dedup, "ROWS_PER_TASK", 20)
+    assert sorted(repeated_lines(table).collect()) == expected
+    assert expected and min(dealt) >= 160 * 3 // 20
